@@ -1,0 +1,28 @@
+"""Every job with reference SQL returns the rows its SQL states, on clean and on odd tables."""
+
+import pytest
+
+from parcelmart.plans import jobs, reference_sql
+from tests.helpers import assert_rows_match, data_dir, duck_rows
+
+# Jobs whose row order is part of the result.
+ORDERED = {
+    "monthly_sales", "monthly_trend", "revenue_vs_risk", "satisfaction_report", "seller_shortlist",
+    "top_sellers", "worst_shipping_sellers", "delivery_revenue_risk", "product_delivery",
+    "read_collection", "limit_documents", "cursor_order",
+}
+
+
+def job_for(name):
+    return getattr(jobs, name + "_job", None) or getattr(jobs, name)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+def test_job_matches_reference_sql(spark, name, dataset):
+    root = data_dir(dataset)
+    df = job_for(name)(spark, root)
+    actual = df.collect()
+    cols, expected = duck_rows(reference_sql.BY_QUERY[name], root)
+    assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
+    assert_rows_match(actual, expected, ordered=name in ORDERED, label=f"{name}@{dataset}")
