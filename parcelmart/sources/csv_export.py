@@ -139,14 +139,17 @@ def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> Da
     """Replace each collection ``collections_root/<name>`` with one JSON document per row.
 
     Every document holds all of the row's columns (NULLs written as explicit
-    nulls, timestamps with microseconds) plus a unique ``_id``; an empty input
-    still clears the collection. Returns documents written per collection.
+    nulls, timestamps with microseconds) and a document key ``_id``: the
+    row's own ``_id`` when the table has one (as an export of a document
+    store does), else a new unique id. An empty input still clears the
+    collection. Returns documents written per collection.
     """
     counts, spark = [], None
     for name, df in tables.items():
         spark = df.sparkSession
         obs = Observation()
-        docs = df.select(object_id().alias("_id"), *df.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+        keyed = df if "_id" in df.columns else df.select(object_id().alias("_id"), *df.columns)
+        docs = keyed.observe(obs, F.count(F.lit(1)).alias("rows"))
         docs.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(fs.join(collections_root, name))
         counts.append((name, int(obs.get["rows"])))
     if spark is None:
