@@ -8,7 +8,7 @@ partitioning or row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.functions.delivery import day_hours, is_late, is_on_time, mean_days
@@ -142,13 +142,22 @@ def _state_outcome_revenue(joined: DataFrame) -> DataFrame:
     )
 
 
-def _top_states(per_state_outcome: DataFrame, k: int) -> DataFrame:
-    """The ``k`` states of greatest revenue (ties by state, NULL last) from a small grouped result."""
-    per_state = per_state_outcome.groupBy("customer_state").agg(F.sum("revenue").alias("state_revenue"))
+def _in_top_states(per_state_outcome: DataFrame, k: int) -> DataFrame:
+    """Rows of the ``k`` states of greatest revenue (ties by state, NULL last); a NULL state can
+    hold a slot but is never kept, since equality with NULL never holds.
+
+    Ranking runs on the (state, outcome) rollup, whose size is bounded by the
+    number of state codes times the six outcomes, so the fact is scanned once
+    and only that small result meets in the ranking window.
+    """
+    with_state_revenue = per_state_outcome.withColumn(
+        "_state_revenue", F.sum("revenue").over(Window.partitionBy("customer_state"))
+    )
+    rank = F.dense_rank().over(Window.orderBy(F.desc("_state_revenue"), F.asc_nulls_last("customer_state")))
     return (
-        per_state.orderBy(F.desc("state_revenue"), F.asc_nulls_last("customer_state"))
-        .limit(k)
-        .select("customer_state")
+        with_state_revenue.withColumn("_rank", rank)
+        .where((F.col("_rank") <= k) & F.col("customer_state").isNotNull())
+        .drop("_state_revenue", "_rank")
     )
 
 
@@ -156,25 +165,18 @@ def delivery_revenue_risk(fact: DataFrame, customers: DataFrame, k: int = 10) ->
     """Orders and revenue per outcome in the ``k`` highest-revenue (non-NULL) customer states.
 
     The fact is rolled up to (state, outcome) first; ranking and the top-k
-    filter then run on that small result, and the top list (at most ``k``
-    rows) is broadcast.
+    filter then run on that small result.
     """
     joined = fact.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
     grouped = _state_outcome_revenue(joined.where(F.col("customer_state").isNotNull()))
-    top = _top_states(grouped, k)
-    return (
-        grouped.join(F.broadcast(top), "customer_state", "left_semi")
-        .orderBy(F.desc("revenue"), "customer_state", "delivery_status")
-    )
+    return _in_top_states(grouped, k).orderBy(F.desc("revenue"), "customer_state", "delivery_status")
 
 
 def delivery_sunburst(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """As :func:`delivery_revenue_risk`, but a missing customer gives a NULL state that can
-    take a top-``k`` slot and then match nothing (plain equality), leaving ``k - 1`` states."""
+    take a top-``k`` slot and then match nothing, leaving ``k - 1`` states."""
     joined = fact.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-    grouped = _state_outcome_revenue(joined)
-    top = _top_states(grouped, k)
-    return grouped.join(F.broadcast(top), "customer_state", "left_semi")
+    return _in_top_states(_state_outcome_revenue(joined), k)
 
 
 def seller_performance(items: DataFrame, stages: DataFrame) -> DataFrame:

@@ -96,7 +96,11 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 )
 
 
-def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+REPORT_SCHEMA = "model string, column_name string, test string, failures bigint, passed boolean"
+
+
+def failing_rows(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows (or values) that fail ``check``; its failure count is their number."""
     df = tables[check.model]
     if check.test == "not_null":
         failing = check_not_null(df, check.column)
@@ -108,7 +112,15 @@ def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
         failing = check_accepted_values(df, check.column, check.values)
     else:
         raise ValueError(f"unknown test {check.test!r}")
-    return failing.agg(F.count(F.lit(1)).alias("failures")).select(
+    return failing
+
+
+def count_failures(check: Check, tables: Mapping[str, DataFrame]) -> int:
+    return failing_rows(check, tables).count()
+
+
+def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    return failing_rows(check, tables).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.model).alias("model"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.test).alias("test"),

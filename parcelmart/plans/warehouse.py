@@ -10,7 +10,8 @@ starts from a short lineage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from parcelmart.operators.delivery import order_delivery_stages
 from parcelmart.sources import fs
 from parcelmart.sources.tables import read_table, write_table
 
+# Independent tables are built by this many concurrent Spark jobs.
+DEFAULT_THREADS = 8
+
 WAREHOUSE = "warehouse"
 REPORTING = "reporting"
 AUDIT = "audit"
@@ -47,6 +51,13 @@ def write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_all(models: Mapping[str, DataFrame], path_of: Callable[[str], str], threads: int) -> dict[str, int]:
+    """Write independent tables concurrently (one Spark job each); rows written per table."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(write_counted, df, path_of(name)) for name, df in models.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def register_staging_views(raw: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
     """Staging and intermediate models as temporary views (``<prefix><name>``)."""
     views = {
@@ -63,7 +74,9 @@ def register_staging_views(raw: Mapping[str, DataFrame], prefix: str = "") -> di
     return views
 
 
-def build_core(spark: SparkSession, views: Mapping[str, DataFrame], root: str) -> dict[str, int]:
+def build_core(
+    spark: SparkSession, views: Mapping[str, DataFrame], root: str, threads: int = DEFAULT_THREADS
+) -> dict[str, int]:
     models = {
         "dim_customer": core.dim_customer(views["stg_customers"]),
         "dim_seller": core.dim_seller(views["stg_sellers"]),
@@ -73,14 +86,16 @@ def build_core(spark: SparkSession, views: Mapping[str, DataFrame], root: str) -
             views["int_order_delivery_stages"], views["stg_order_items"], views["stg_order_reviews"]
         ),
     }
-    return {name: write_counted(df, table_location(root, WAREHOUSE, name)) for name, df in models.items()}
+    return write_all(models, lambda name: table_location(root, WAREHOUSE, name), threads)
 
 
 def read_core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, table_location(root, WAREHOUSE, name)) for name in CORE_TABLES}
 
 
-def build_marts(spark: SparkSession, views: Mapping[str, DataFrame], root: str) -> dict[str, int]:
+def build_marts(
+    spark: SparkSession, views: Mapping[str, DataFrame], root: str, threads: int = DEFAULT_THREADS
+) -> dict[str, int]:
     c = read_core(spark, root)
     fact, items = c["fact_orders"], views["stg_order_items"]
     models = {
@@ -95,7 +110,7 @@ def build_marts(spark: SparkSession, views: Mapping[str, DataFrame], root: str)
         "mart_seller_perf": marts.seller_item_outcomes(items, fact, c["dim_seller"]),
         "mart_pdt_delivery": marts.product_delivery(items, fact, c["dim_products"]),
     }
-    return {name: write_counted(df, table_location(root, REPORTING, name)) for name, df in models.items()}
+    return write_all(models, lambda name: table_location(root, REPORTING, name), threads)
 
 
 def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -105,21 +120,39 @@ def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def run_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Run the declared checks on the written tables and store the report; returns it."""
-    report = quality.quality_report(built_tables(spark, root))
+def run_checks(spark: SparkSession, root: str, threads: int = DEFAULT_THREADS) -> DataFrame:
+    """Run the declared checks on the written tables and store the report; returns it.
+
+    Each check is one small counting job; they run concurrently.
+    """
+    tables = built_tables(spark, root)
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        counts = list(pool.map(lambda c: quality.count_failures(c, tables), quality.DECLARED_CHECKS))
+    report = spark.createDataFrame(
+        [(c.model, c.column, c.test, n, n == 0) for c, n in zip(quality.DECLARED_CHECKS, counts)],
+        quality.REPORT_SCHEMA,
+    )
     path = table_location(root, AUDIT, "quality_report")
     write_table(report, path, "replace")
     return read_table(spark, path)
 
 
 def refresh_warehouse(
-    spark: SparkSession, raw: Mapping[str, DataFrame], root: str, view_prefix: str = "", checks: bool = True
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    root: str,
+    view_prefix: str = "",
+    checks: bool = True,
+    threads: int = DEFAULT_THREADS,
 ) -> DataFrame:
-    """Rebuild every model from ``raw`` under ``root``; one row per written table with its rows."""
+    """Rebuild every model from ``raw`` under ``root``; one row per written table with its rows.
+
+    Core tables are written first (concurrently), then the marts from them
+    (concurrently), then the declared checks run on what was written.
+    """
     views = register_staging_views(raw, view_prefix)
-    counts = [(WAREHOUSE, name, n) for name, n in build_core(spark, views, root).items()]
-    counts += [(REPORTING, name, n) for name, n in build_marts(spark, views, root).items()]
+    counts = [(WAREHOUSE, name, n) for name, n in build_core(spark, views, root, threads).items()]
+    counts += [(REPORTING, name, n) for name, n in build_marts(spark, views, root, threads).items()]
     if checks:
-        run_checks(spark, root)
+        run_checks(spark, root, threads)
     return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")
