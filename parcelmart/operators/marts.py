@@ -182,28 +182,37 @@ def delivery_sunburst(fact: DataFrame, customers: DataFrame, k: int = 10) -> Dat
 def seller_performance(items: DataFrame, stages: DataFrame) -> DataFrame:
     """Per seller: orders, items, money, late hand-off and late delivery rates, mean days.
 
-    Items are left-joined to the order stages, rolled up to (seller, order)
-    and then to seller. The two-step rollup replaces three distinct counts
-    (which Spark would expand into three copies of every row) and absorbs a
-    hot seller through partial aggregation.
+    Item rows are first rolled up to (seller, order, shipping limit) — the
+    late hand-off test depends only on the order's carrier time and the
+    item's limit — so the join to the order stages never carries more than a
+    few rows per order, however many lines a hot order or seller has. Each
+    joined row then counts for its item rows (a re-landed order matches once
+    per landed row, as the item-level left join would). The rollups to
+    (seller, order) and to seller replace three distinct counts, which Spark
+    would otherwise expand into three copies of every row.
     """
+    lines = items.groupBy("seller_id", "order_id", "shipping_limit_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"),
+    )
     orders = stages.select(
         "order_id", "order_delivered_carrier_at", "delivery_status", "total_delivery_days"
     )
-    joined = items.select(
-        "seller_id", "order_id", "price", "freight_value", "shipping_limit_date"
-    ).join(orders, "order_id", "left")
+    joined = lines.join(orders, "order_id", "left")
+    n = F.col("n")
     shipped = F.col("order_delivered_carrier_at").isNotNull() & F.col("shipping_limit_date").isNotNull()
+    late_shipped = shipped & (F.col("order_delivered_carrier_at") > F.col("shipping_limit_date"))
     per_order = joined.groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("items"),
+        F.sum("n").alias("items"),
         F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
-        _count_if(shipped).alias("shipped"),
-        _count_if(shipped & (F.col("order_delivered_carrier_at") > F.col("shipping_limit_date"))).alias("late_shipped"),
+        F.sum("freight").alias("freight"),
+        _sum_if(shipped, n).alias("shipped"),
+        _sum_if(late_shipped, n).alias("late_shipped"),
         F.max(is_late("delivery_status")).alias("any_late"),
         F.max(F.col("delivery_status").isNotNull()).alias("any_status"),
-        F.sum(day_hours("total_delivery_days")).alias("hours"),
-        F.count("total_delivery_days").alias("timed"),
+        F.sum(day_hours("total_delivery_days") * n).alias("hours"),
+        _sum_if(F.col("total_delivery_days").isNotNull(), n).alias("timed"),
     )
     order_key = F.col("order_id").isNotNull()
     return (
@@ -213,8 +222,8 @@ def seller_performance(items: DataFrame, stages: DataFrame) -> DataFrame:
             F.sum("items").alias("item_count"),
             F.sum("revenue").cast(MONEY).alias("total_revenue"),
             F.sum("freight").cast(MONEY).alias("total_freight"),
-            F.sum("shipped").alias("shipping_item_count"),
-            F.sum("late_shipped").alias("late_shipping_item_count"),
+            F.sum("shipped").cast("long").alias("shipping_item_count"),
+            F.sum("late_shipped").cast("long").alias("late_shipping_item_count"),
             _count_if(order_key & F.col("any_late")).alias("late_delivery_order_count"),
             _count_if(order_key & F.col("any_status")).alias("delivered_order_count"),
             mean_days(F.sum("hours"), F.sum("timed")).alias("avg_delivery_days"),
