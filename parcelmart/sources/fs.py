@@ -40,3 +40,11 @@ def qualify(spark: SparkSession, path: str) -> str:
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [r.strip("/") for r in rest])
+
+
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """Last modification time of ``path`` in milliseconds, or None if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    return int(fs.getFileStatus(p).getModificationTime())

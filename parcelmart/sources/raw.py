@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from parcelmart.sources.fs import join
+from parcelmart.sources.fs import join, modification_time
 
 # Raw tables landed from the marketplace export.
 RAW_TABLES = (
@@ -24,8 +27,27 @@ def table_path(root: str, name: str) -> str:
     return join(root, f"{name}.parquet")
 
 
+_schemas: dict[tuple[str, int], StructType] = {}
+_schemas_lock = threading.Lock()
+
+
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The raw table ``<root>/<name>.parquet``.
+
+    Its schema is inferred from the Parquet footers on first read and reused
+    while the table's modification time is unchanged, so repeated reports
+    skip footer reads when planning.
+    """
+    path = table_path(root, name)
+    key = (path, modification_time(spark, path) or 0)
+    with _schemas_lock:
+        schema = _schemas.get(key)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    with _schemas_lock:
+        _schemas[key] = df.schema
+    return df
 
 
 def read_raw_tables(spark: SparkSession, root: str, names: Iterable[str] = MODEL_INPUTS) -> dict[str, DataFrame]:
