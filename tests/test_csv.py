@@ -62,9 +62,32 @@ def test_landing_documents(spark, scratch):
     assert [(r["table_name"], r["row_count"]) for r in counts] == [("things", 3)]
     docs = read_collection_files(spark, root, "things", "_id string, k string, v int").collect()
     assert len({d["_id"] for d in docs}) == 3
-    with open(next(p for p in (os.path.join(root, "things", f) for f in os.listdir(os.path.join(root, "things")))
-                   if p.endswith(".json") and os.path.getsize(p) > 0)) as f:
-        assert '"v":null' in f.read()
+    folder = os.path.join(root, "things")
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
+    assert text.count('"v":null') == 2
     empty = spark.createDataFrame([], "k string, v int")
     assert land_documents({"things": empty}, root).collect()[0]["row_count"] == 0
     assert read_collection_files(spark, root, "things", "_id string, k string, v int").count() == 0
+
+
+def test_collections_round_trip_to_raw_tables(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from parcelmart.plans.loads import load_collections_to_raw
+
+    items = spark.createDataFrame(
+        [("o1", 1, "p", "s", dt.datetime(2018, 1, 2, 3, 4, 5, 123456), Decimal("10.50"), Decimal("0.00")),
+         ("o1", 1, "p", "s", dt.datetime(2018, 1, 2, 3, 4, 5, 123456), Decimal("10.50"), Decimal("0.00")),
+         ("o2", 2, "p", "s", None, None, Decimal("1.25"))],
+        "order_id string, order_item_id int, product_id string, seller_id string, "
+        "shipping_limit_date timestamp_ntz, price decimal(12,2), freight_value decimal(12,2)",
+    )
+    root, raw = os.path.join(scratch, "col"), os.path.join(scratch, "raw")
+    land_documents({"order_items": items}, root)
+    counts = load_collections_to_raw(spark, root, raw, load_id="42").collect()
+    assert [(r["table_name"], r["row_count"]) for r in counts] == [("order_items", 3)]
+    back = read_table(spark, os.path.join(raw, "order_items"))
+    assert back.columns[0] == "_id" and back.columns[-1] == "_csv_load_id"
+    got = sorted(tuple(r)[1:-1] for r in back.collect())
+    assert got == sorted(tuple(r) for r in items.collect())
