@@ -185,9 +185,11 @@ def seller_performance(items: DataFrame, stages: DataFrame) -> DataFrame:
     Item rows are first rolled up to (seller, order, shipping limit) — the
     late hand-off test depends only on the order's carrier time and the
     item's limit — so the join to the order stages never carries more than a
-    few rows per order, however many lines a hot order or seller has. Each
-    joined row then counts for its item rows (a re-landed order matches once
-    per landed row, as the item-level left join would). The rollups to
+    few rows per order, however many lines a hot order or seller has; landed
+    copies of an order are likewise collapsed to one row and a count. Each
+    joined row then counts for its item rows times the order's copies (a
+    re-landed order matches once per landed row, as the item-level left join
+    would). The rollups to
     (seller, order) and to seller replace three distinct counts, which Spark
     would otherwise expand into three copies of every row.
     """
@@ -196,17 +198,20 @@ def seller_performance(items: DataFrame, stages: DataFrame) -> DataFrame:
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"),
     )
-    orders = stages.select(
+    # Landed copies of an order are collapsed to one row with their count
+    # (partial aggregation absorbs any number of copies), and weigh each match.
+    orders = stages.groupBy(
         "order_id", "order_delivered_carrier_at", "delivery_status", "total_delivery_days"
-    )
+    ).agg(F.count(F.lit(1)).alias("copies"))
     joined = lines.join(orders, "order_id", "left")
-    n = F.col("n")
+    copies = F.coalesce(F.col("copies"), F.lit(1))
+    n = F.col("n") * copies
     shipped = F.col("order_delivered_carrier_at").isNotNull() & F.col("shipping_limit_date").isNotNull()
     late_shipped = shipped & (F.col("order_delivered_carrier_at") > F.col("shipping_limit_date"))
     per_order = joined.groupBy("seller_id", "order_id").agg(
-        F.sum("n").alias("items"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight").alias("freight"),
+        F.sum(n).alias("items"),
+        F.sum(F.col("price") * copies).alias("revenue"),
+        F.sum(F.col("freight") * copies).alias("freight"),
         _sum_if(shipped, n).alias("shipped"),
         _sum_if(late_shipped, n).alias("late_shipped"),
         F.max(is_late("delivery_status")).alias("any_late"),

@@ -136,3 +136,17 @@ def test_satisfaction_report_orders_unknown_last(spark):
     rows = reports.satisfaction_report(sat).collect()
     assert [r["delivery_outcome"] for r in rows] == ["Early", "1–3 days late", None]
     assert rows[1]["avg_review_score"] == 3.46 and rows[1]["avg_delivery_days"] == 10.2
+
+
+def test_relanded_order_counts_once_per_landed_row(spark):
+    raw = frames(
+        spark,
+        orders=[order("o1", _id=f"copy{i}", delivered=LATE) for i in range(3)],
+        items=[item("o1", 1, seller="A", price="10.00"), item("o1", 2, seller="A", price="5.00")],
+        sellers=[("A", "01000", "x", "SP")],
+    )
+    perf = marts.seller_performance(models.items(raw), models.stages(raw)).collect()[0]
+    assert (perf["order_count"], perf["item_count"], str(perf["total_revenue"])) == (1, 6, "45.00")
+    assert perf["late_delivery_order_count"] == 1 and perf["late_delivery_pct"] == 1.0
+    outcome = marts.seller_item_outcomes(models.items(raw), models.fact(raw), models.sellers(raw)).collect()[0]
+    assert (outcome["seller_item_count"], outcome["late_item_count"], str(outcome["seller_total_revenue"])) == (6, 6, "45.00")
