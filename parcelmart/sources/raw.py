@@ -9,7 +9,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelmart.sources.fs import join, modification_time
+from parcelmart.sources.fs import exists, join, modification_time
+from parcelmart.sources.tables import current_snapshot
 
 # Raw tables landed from the marketplace export.
 RAW_TABLES = (
@@ -32,13 +33,17 @@ _schemas_lock = threading.Lock()
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The raw table ``<root>/<name>.parquet``.
+    """The raw table ``<root>/<name>.parquet``, or the table ``<root>/<name>`` written by a load.
 
     Its schema is inferred from the Parquet footers on first read and reused
     while the table's modification time is unchanged, so repeated reports
     skip footer reads when planning.
     """
     path = table_path(root, name)
+    if not exists(spark, path):
+        snapshot = current_snapshot(spark, join(root, name))
+        if snapshot is not None:
+            path = snapshot
     key = (path, modification_time(spark, path) or 0)
     with _schemas_lock:
         schema = _schemas.get(key)
