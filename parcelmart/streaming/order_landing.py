@@ -41,8 +41,15 @@ def land_order_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Start the landing query; with ``available_now`` it processes what is there and stops."""
+    """Start the landing query; with ``available_now`` it processes what is there and stops.
+
+    ``rocksdb_state`` selects the RocksDB state store for the session before
+    the query first starts (the choice is then fixed by its checkpoint).
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = order_document_stream(spark, source_dir, max_files_per_trigger)
     writer = (
         stream.writeStream.format("parquet")
