@@ -14,7 +14,12 @@ def spark():
     s = build_session(
         "parcelmart-tests",
         master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Results must not depend on the session time zone; tests may run under another one.
+            "spark.sql.session.timeZone": os.environ.get("SESSION_TIME_ZONE", "UTC"),
+        },
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

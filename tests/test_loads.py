@@ -65,3 +65,20 @@ def test_incremental_load_inclusive_bound_without_repeats(spark, scratch):
     r3 = incremental_load(spark, second, target, "t", ["_id"])
     assert r3.rows_added == 0
     assert sorted(r["_id"] for r in read_table(spark, target).collect()) == ["a", "b", "c", "d"]
+
+
+def test_stopped_run_changes_nothing_and_next_run_resumes(spark, scratch):
+    import pytest
+
+    t = [dt.datetime(2018, 1, d) for d in range(1, 6)]
+    target = os.path.join(scratch, "inc")
+    incremental_load(spark, _df(spark, [("a", "x", 1, t[0], "1")]), target, "t", ["_id"])
+    offer = _df(spark, [("a", "x", 1, t[0], "1"), ("b", "x", 1, t[1], "1"), ("c", "x", 1, t[2], "1")])
+    # A run that dies while writing (a task raises on one row).
+    failing = offer.withColumn("v", F.when(F.col("_id") == "c", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception):
+        incremental_load(spark, failing, target, "t", ["_id"])
+    assert sorted(r["_id"] for r in read_table(spark, target).collect()) == ["a"]
+    result = incremental_load(spark, offer, target, "t", ["_id"])
+    assert result.cursor_before == t[0] and result.rows_added == 2
+    assert sorted(r["_id"] for r in read_table(spark, target).collect()) == ["a", "b", "c"]
