@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmart.sources import fs
+from parcelmart.sources.tables import current_snapshot
 
 log = logging.getLogger(__name__)
 
 DOCUMENT_KEY = "_id"
+# Landed documents carry timestamps as ISO text with microseconds.
+JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 @dataclass(frozen=True)
@@ -198,11 +201,14 @@ def scan_collection(df: DataFrame, options: ScanOptions = ScanOptions()) -> Data
 
 
 def read_collection_files(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
-    """A collection landed as JSON Lines under ``root/name``; typed by ``schema`` when given."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    """A collection landed as JSON Lines under ``root/name`` (its current snapshot when it was
+    landed by :func:`parcelmart.sources.csv_export.land_documents`); typed by ``schema`` when given."""
+    path = fs.join(root, name)
+    snapshot = current_snapshot(spark, path)
+    reader = spark.read.options(**JSON_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(fs.join(root, name))
+    return reader.json(snapshot or path)
 
 
 def read_collections(

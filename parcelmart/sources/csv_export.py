@@ -138,6 +138,10 @@ JSON_WRITE_OPTIONS = {
 def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> DataFrame:
     """Replace each collection ``collections_root/<name>`` with one JSON document per row.
 
+    A collection is a snapshot table in JSON Lines (see
+    :mod:`parcelmart.sources.tables`): replacing it writes a new snapshot, so
+    readers never see it half written and nothing is deleted.
+
     Every document holds all of the row's columns (NULLs written as explicit
     nulls, timestamps with microseconds) and a document key ``_id``: the
     row's own ``_id`` when the table has one (as an export of a document
@@ -150,7 +154,7 @@ def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> Da
         obs = Observation()
         keyed = df if "_id" in df.columns else df.select(object_id().alias("_id"), *df.columns)
         docs = keyed.observe(obs, F.count(F.lit(1)).alias("rows"))
-        docs.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(fs.join(collections_root, name))
+        write_table(docs, fs.join(collections_root, name), "replace", fmt="json", options=JSON_WRITE_OPTIONS)
         counts.append((name, int(obs.get["rows"])))
     if spark is None:
         raise ValueError("no tables to land")

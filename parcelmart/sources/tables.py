@@ -10,7 +10,7 @@ Older snapshots are kept; pruning them is left to the table owner.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +46,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return current_snapshot(spark, path) is not None
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Current snapshot of a table written by :func:`write_table`."""
     snap = current_snapshot(spark, path)
     if snap is None:
         raise FileNotFoundError(f"no committed snapshot under {path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(snap)
+    reader = spark.read.options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.format(fmt).load(snap)
 
 
 def _next_snapshot(spark: SparkSession, path: str) -> str:
@@ -114,25 +122,29 @@ def write_table(
     key: Sequence[str] | None = None,
     order_by: Sequence[str | Column] | None = None,
     partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> str:
     """Write ``df`` to the table at ``path``; returns the snapshot folder written.
 
     ``replace`` writes a new snapshot holding exactly ``df``; ``append`` adds
     ``df``'s rows to the current snapshot; ``merge`` upserts on ``key`` (see
-    :func:`merge_rows`) into a new snapshot.
+    :func:`merge_rows`) into a new snapshot. ``fmt`` and ``options`` choose
+    the file format (Parquet by default) and its writer options.
     """
     if disposition not in DISPOSITIONS:
         raise ValueError(f"disposition must be one of {DISPOSITIONS}, not {disposition!r}")
     spark = df.sparkSession
+    writer_options = dict(options or {})
     if disposition == "append":
         target = current_snapshot(spark, path) or _next_snapshot(spark, path)
-        df.write.mode("append").partitionBy(*partition_by).parquet(target)
+        df.write.mode("append").options(**writer_options).partitionBy(*partition_by).format(fmt).save(target)
         return target
     if disposition == "merge":
         if not key:
             raise ValueError("merge needs a key")
-        current = read_table(spark, path) if table_exists(spark, path) else None
+        current = read_table(spark, path, fmt=fmt) if table_exists(spark, path) else None
         df = merge_rows(current, df, key, order_by)
     target = _next_snapshot(spark, path)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    df.write.mode("errorifexists").options(**writer_options).partitionBy(*partition_by).format(fmt).save(target)
     return target

@@ -4,7 +4,7 @@ import os
 
 from parcelmart.sources.collections import read_collection_files
 from parcelmart.sources.csv_export import land_documents, load_raw_tables, read_csv_tables
-from parcelmart.sources.tables import read_table
+from parcelmart.sources.tables import current_snapshot, read_table
 
 MANIFEST = {"customers": "customers.csv", "sellers": "sellers.csv", "products": "products.csv"}
 
@@ -62,7 +62,7 @@ def test_landing_documents(spark, scratch):
     assert [(r["table_name"], r["row_count"]) for r in counts] == [("things", 3)]
     docs = read_collection_files(spark, root, "things", "_id string, k string, v int").collect()
     assert len({d["_id"] for d in docs}) == 3
-    folder = os.path.join(root, "things")
+    folder = current_snapshot(spark, os.path.join(root, "things")).removeprefix("file:")
     text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
     assert text.count('"v":null') == 2
     empty = spark.createDataFrame([], "k string, v int")
