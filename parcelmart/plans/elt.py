@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmart.plans.warehouse import DEFAULT_THREADS, refresh_warehouse
 from parcelmart.sources import fs
 from parcelmart.sources.csv_export import DEFAULT_MANIFEST, load_raw_tables, new_load_id
-from parcelmart.sources.raw import MODEL_INPUTS, read_raw_tables
+from parcelmart.sources.raw import MODEL_INPUTS, locate_raw_table, read_raw_tables
 
 
 def csv_to_warehouse(
@@ -28,7 +28,7 @@ def csv_to_warehouse(
     """
     raw_root = fs.join(root, "raw")
     loaded = load_raw_tables(spark, csv_folder, raw_root, load_id or new_load_id(), manifest)
-    missing = [t for t in MODEL_INPUTS if not fs.exists(spark, fs.join(raw_root, t))]
+    missing = [t for t in MODEL_INPUTS if locate_raw_table(spark, raw_root, t) is None]
     if missing:
         raise FileNotFoundError(f"the export lacks tables the models need: {missing}")
     built = refresh_warehouse(spark, read_raw_tables(spark, raw_root), root, threads=threads)

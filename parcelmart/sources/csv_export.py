@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmart.sources import fs
-from parcelmart.sources.raw import RAW_TABLES
 from parcelmart.sources.tables import write_table
 
-# Raw table name -> file name in the export.
-DEFAULT_MANIFEST = {name: ("orders.csv" if name == "market_orders" else f"{name}.csv") for name in RAW_TABLES}
+# Tables of the marketplace export, in manifest order.
+EXPORT_TABLES = (
+    "orders", "order_items", "order_payments", "order_reviews", "customers", "sellers",
+    "products", "geolocation", "product_category_name_translation",
+)
+# Table name -> file name in the export folder.
+DEFAULT_MANIFEST = {name: f"{name}.csv" for name in EXPORT_TABLES}
 
 # Declared column types of each raw table.
 CSV_SCHEMAS = {
-    "market_orders": (
+    "orders": (
         "order_id string, customer_id string, order_status string, "
         "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
         "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "

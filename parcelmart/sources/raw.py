@@ -24,26 +24,40 @@ MODEL_INPUTS = (
 )
 
 
+# Other names a raw table may have: the export calls the orders table plainly ``orders``.
+ALIASES = {"market_orders": ("orders",)}
+
+
 def table_path(root: str, name: str) -> str:
     return join(root, f"{name}.parquet")
 
 
+def locate_raw_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder or file holding raw table ``name`` under ``root`` (a ``<name>.parquet`` table or the
+    current snapshot of a loaded table ``<name>``, under its own name or an alias), or None."""
+    for candidate in (name, *ALIASES.get(name, ())):
+        path = table_path(root, candidate)
+        if exists(spark, path):
+            return path
+        snapshot = current_snapshot(spark, join(root, candidate))
+        if snapshot is not None:
+            return snapshot
+    return None
+
+
 _schemas: dict[tuple[str, int], StructType] = {}
 _schemas_lock = threading.Lock()
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The raw table ``<root>/<name>.parquet``, or the table ``<root>/<name>`` written by a load.
+    """The raw table ``<root>/<name>.parquet``, or the table ``<root>/<name>`` written by a load
+    (see :func:`locate_raw_table`).
 
     Its schema is inferred from the Parquet footers on first read and reused
     while the table's modification time is unchanged, so repeated reports
     skip footer reads when planning.
     """
-    path = table_path(root, name)
-    if not exists(spark, path):
-        snapshot = current_snapshot(spark, join(root, name))
-        if snapshot is not None:
-            path = snapshot
+    path = locate_raw_table(spark, root, name) or table_path(root, name)
     key = (path, modification_time(spark, path) or 0)
     with _schemas_lock:
         schema = _schemas.get(key)

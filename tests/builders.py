@@ -1,4 +1,4 @@
-"""Small hand-built raw tables for unit tests."""
+"""Small hand-built raw tables for unit tests; every id, name and value in them is made up."""
 
 from __future__ import annotations
 
