@@ -89,7 +89,8 @@ def filter_documents(df: DataFrame, predicate: Column | None = None, cursor: Cur
     cond = conds[0]
     for c in conds[1:]:
         cond = cond & c
-    return df.where(F.coalesce(cond, F.lit(False)))
+    # A NULL predicate drops the row, and the plain predicate can reach the scan as a pushed filter.
+    return df.where(cond)
 
 
 def project_documents(
