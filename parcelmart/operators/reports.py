@@ -62,10 +62,10 @@ def top_risk_states(state_risk: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
         .select(
             F.col("customer_state").alias("State"),
-            round_half_even("total_revenue", 0).alias("Revenue"),
+            round_half_even("total_revenue", 0).alias("Total revenue"),
             F.col("total_orders").alias("Orders"),
             F.col("late_orders").alias("Late orders"),
-            round_half_even("late_revenue", 0).alias("Late revenue"),
+            round_half_even("late_revenue", 0).alias("Late-delivery revenue"),
             round_half_even(F.col("late_delivery_pct") * 100.0, 1).alias("Late delivery %"),
             round_half_even(F.col("late_revenue_pct") * 100.0, 1).alias("Late revenue %"),
         )

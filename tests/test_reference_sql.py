@@ -9,7 +9,7 @@ from tests.helpers import assert_rows_match, data_dir, duck_rows
 ORDERED = {
     "monthly_sales", "monthly_trend", "revenue_vs_risk", "satisfaction_report", "seller_shortlist",
     "top_sellers", "worst_shipping_sellers", "delivery_revenue_risk", "product_delivery",
-    "read_collection", "limit_documents", "cursor_order",
+    "read_collection", "limit_documents", "cursor_order", "top_risk_states",
 }
 
 
