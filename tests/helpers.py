@@ -41,7 +41,10 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        # A struct: compared field by field in declaration order, like a Spark Row.
+        return ("l", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, (bytes, bytearray)):
+        return ("v", bytes(v))
     return ("v", v)
 
 
