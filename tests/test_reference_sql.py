@@ -26,3 +26,14 @@ def test_job_matches_reference_sql(spark, name, dataset):
     cols, expected = duck_rows(reference_sql.BY_QUERY[name], root)
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     assert_rows_match(actual, expected, ordered=name in ORDERED, label=f"{name}@{dataset}")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_documents_to_raw_orders(spark, dataset):
+    root = data_dir(dataset)
+    df = jobs.collections_to_raw_tables(spark, root)
+    assert df.select("load_id").distinct().count() == 1
+    actual = df.drop("load_id").collect()
+    cols, expected = duck_rows(reference_sql.RAW_ORDERS_WITHOUT_LOAD_ID, root)
+    assert df.drop("load_id").columns == cols
+    assert_rows_match(actual, expected, label=f"collections_to_raw_tables@{dataset}")
