@@ -104,15 +104,26 @@ def merge_rows(
     (incoming keys are first made unique). With ``order_by`` the row with the
     greatest ordering wins among stored and incoming rows, so merging batches
     in any order, or merging one again, gives the same table.
+
+    Stored rows are split by semi and anti joins against the incoming keys:
+    only rows of touched keys meet the batch in the newest-row rollup, and a
+    batch much smaller than the table lets Spark broadcast its keys, so the
+    stored table is scanned but never shuffled.
     """
-    if order_by is not None:
-        both = updates if current is None else current.unionByName(updates.select(*current.columns))
-        return latest_per_key(both, key, order_by)
-    incoming = updates.dropDuplicates(list(key))
+    key = list(key)
+    if order_by is None:
+        incoming = updates.dropDuplicates(key)
+        if current is None:
+            return incoming
+        kept = current.join(incoming.select(*key), key, "left_anti").select(*current.columns)
+        return kept.unionByName(incoming.select(*current.columns))
     if current is None:
-        return incoming
-    kept = current.join(incoming.select(*key), list(key), "left_anti")
-    return kept.unionByName(incoming.select(*current.columns))
+        return latest_per_key(updates, key, order_by)
+    updates = updates.select(*current.columns)
+    keys = updates.select(*key).distinct()
+    untouched = current.join(keys, key, "left_anti").select(*current.columns)
+    touched = current.join(keys, key, "left_semi").select(*current.columns)
+    return untouched.unionByName(latest_per_key(touched.unionByName(updates), key, order_by))
 
 
 def write_table(

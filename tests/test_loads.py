@@ -82,3 +82,23 @@ def test_stopped_run_changes_nothing_and_next_run_resumes(spark, scratch):
     result = incremental_load(spark, offer, target, "t", ["_id"])
     assert result.cursor_before == t[0] and result.rows_added == 2
     assert sorted(r["_id"] for r in read_table(spark, target).collect()) == ["a", "b", "c"]
+
+
+def test_incremental_append_for_a_fixed_cursor(spark, scratch):
+    t = [dt.datetime(2018, 1, d) for d in range(1, 6)]
+    target = os.path.join(scratch, "inc")
+    incremental_load(spark, _df(spark, [("a", "x", 1, t[0], "1")]), target, "t", ["_id"], disposition="append")
+    offer = _df(spark, [("a", "x", 1, t[0], "1"), ("b", "x", 1, t[1], "1"), ("b", "x", 1, t[1], "1")])
+    r = incremental_load(spark, offer, target, "t", ["_id"], disposition="append")
+    assert r.rows_added == 1
+    assert sorted(x["_id"] for x in read_table(spark, target).collect()) == ["a", "b"]
+
+
+def test_merge_keeps_untouched_rows_without_regrouping(spark, scratch):
+    from parcelmart.sources.tables import merge_rows
+
+    current = _df(spark, [("a", "k1", 1, None, "1"), ("b", "k2", 1, None, "1"), ("b2", "k2", 1, None, "0")])
+    updates = _df(spark, [("c", "k2", 2, None, "2"), ("d", "k3", 3, None, "2")])
+    got = sorted(tuple(r) for r in merge_rows(current, updates, ["k"], [numeric_load_id(), F.col("_id")]).collect())
+    # Untouched stored rows pass through as they are, even repeated keys.
+    assert got == sorted([("a", "k1", 1, None, "1"), ("c", "k2", 2, None, "2"), ("d", "k3", 3, None, "2")])
