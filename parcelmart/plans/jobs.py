@@ -57,26 +57,32 @@ def _raw(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders: eight columns, lifecycle times renamed to ``*_at``, every landed row kept."""
     return staging.stg_orders(read_raw_table(spark, root, "market_orders"))
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order lines, seven columns, repeats kept."""
     return staging.stg_order_items(read_raw_table(spark, root, "order_items"))
 
 
 def stg_order_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Staged reviews, five columns; comment text dropped."""
     return staging.stg_order_reviews(read_raw_table(spark, root, "order_reviews"))
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers, five columns as landed."""
     return staging.stg_customers(read_raw_table(spark, root, "customers"))
 
 
 def stg_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sellers, four columns as landed."""
     return staging.stg_sellers(read_raw_table(spark, root, "sellers"))
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products with the English category name from the translation table."""
     raw = _raw(spark, root, "products", "product_category_name_translation")
     return staging.stg_products(raw["products"], raw["product_category_name_translation"])
 
@@ -85,6 +91,7 @@ def stg_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per order row: the five stage durations in fractional days."""
     d = durations_op(stg_orders(spark, root))
     return d.select(
         "order_id", "approval_delay_days", "seller_handling_days", "transit_days",
@@ -93,14 +100,17 @@ def delivery_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per order row: its delivery outcome against the estimate."""
     return status_op(stg_orders(spark, root)).select("order_id", "delivery_status")
 
 
 def order_delivery_stages(spark: SparkSession, root: str) -> DataFrame:
+    """The intermediate model: staged orders with durations and outcome."""
     return models.stages(_raw(spark, root, "market_orders"))
 
 
 def billable_weight_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: the band of the greater of actual and volumetric weight."""
     return read_raw_table(spark, root, "products").select("product_id", band_expr().alias("billable_weight_band"))
 
 
@@ -108,26 +118,32 @@ def billable_weight_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension, one row per customer id."""
     return core.dim_customer(read_raw_table(spark, root, "customers"))
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Seller dimension."""
     return core.dim_seller(read_raw_table(spark, root, "sellers"))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with the English category."""
     return stg_products(spark, root)
 
 
 def reviews_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per order id: mean review score and number of review rows."""
     return core.reviews_by_order(stg_order_reviews(spark, root))
 
 
 def items_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per order id: item rows, revenue (prices) and freight."""
     return core.items_by_order(stg_order_items(spark, root))
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact: stages per landed order row with item and review rollups."""
     return models.fact(_raw(spark, root, "market_orders", "order_items", "order_reviews"))
 
 
@@ -139,48 +155,58 @@ def _fact_raw(spark: SparkSession, root: str, *extra: str) -> dict[str, DataFram
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, freight and average order value per purchase month."""
     return marts.monthly_sales(models.fact(_fact_raw(spark, root)))
 
 
 def delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery KPIs per purchase month and customer state."""
     raw = _fact_raw(spark, root, "customers")
     return marts.delivery_kpis(models.fact(raw), models.customers(raw))
 
 
 def satisfaction_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Review score and delivery days per outcome, over scored orders."""
     return marts.satisfaction_by_delivery(models.fact(_fact_raw(spark, root)))
 
 
 def delivery_delay_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Days in approval, seller handling and transit over late orders, with shares."""
     return marts.delivery_delay_stages(models.fact(_fact_raw(spark, root)))
 
 
 def delivery_revenue_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per outcome in the ten highest-revenue states."""
     raw = _fact_raw(spark, root, "customers")
     return marts.delivery_revenue_risk(models.fact(raw), models.customers(raw))
 
 
 def delivery_sunburst(spark: SparkSession, root: str) -> DataFrame:
+    """Sunburst feed: as the revenue risk mart, with missing customers as a NULL state."""
     raw = _fact_raw(spark, root, "customers")
     return marts.delivery_sunburst(models.fact(raw), models.customers(raw))
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: volume, money, late hand-off and late delivery rates, mean days."""
     raw = _raw(spark, root, "market_orders", "order_items")
     return marts.seller_performance(models.items(raw), models.stages(raw))
 
 
 def seller_item_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: items by outcome and revenue of the orders it took part in."""
     raw = _fact_raw(spark, root, "sellers")
     return marts.seller_item_outcomes(models.items(raw), models.fact(raw), models.sellers(raw))
 
 
 def product_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Per English category and weight band: items, mean days and items by outcome."""
     raw = _fact_raw(spark, root, "products", "product_category_name_translation")
     return marts.product_delivery(models.items(raw), models.fact(raw), models.products(raw))
 
 
 def state_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state: revenue, orders, late orders and late revenue with shares."""
     raw = _fact_raw(spark, root, "customers")
     return marts.state_risk_summary(models.fact(raw), models.customers(raw))
 
@@ -201,38 +227,47 @@ def raw_to_delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue of the earliest 30 purchase months."""
     return reports.monthly_trend(monthly_sales(spark, root))
 
 
 def revenue_vs_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every state by revenue with its late-delivery rate as a percentage."""
     return reports.revenue_vs_risk(state_risk_summary(spark, root))
 
 
 def top_risk_states(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten states by revenue, rounded and labelled for display."""
     return reports.top_risk_states(state_risk_summary(spark, root))
 
 
 def outcome_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Sunburst rows with readable outcome labels."""
     return reports.outcome_labels(delivery_sunburst(spark, root))
 
 
 def revenue_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per state and per state and outcome, with shares of parents."""
     return reports.revenue_hierarchy(outcome_labels(spark, root))
 
 
 def satisfaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Satisfaction by outcome in display order, labelled and rounded."""
     return reports.satisfaction_report(satisfaction_by_delivery(spark, root))
 
 
 def seller_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 highest-revenue sellers with at least 20 orders."""
     return reports.seller_shortlist(seller_performance(spark, root))
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-revenue sellers of the shortlist, labelled."""
     return reports.top_sellers(seller_shortlist(spark, root))
 
 
 def worst_shipping_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten shortlisted sellers with the highest late hand-off rate."""
     return reports.worst_shipping_sellers(seller_shortlist(spark, root))
 
 
@@ -240,32 +275,39 @@ def worst_shipping_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows without a customer id (the check passes when empty)."""
     return quality.check_not_null(fact_orders(spark, root), "customer_id", carry=("order_id",))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids seen more than once in the fact, with counts."""
     return quality.check_unique(fact_orders(spark, root), "order_id")
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose customer id has no customer."""
     return quality.check_relationships(
         fact_orders(spark, root), "customer_id", dim_customer(spark, root), "customer_id", carry=("order_id",)
     )
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery outcomes outside the six accepted ones, with counts."""
     return quality.check_accepted_values(fact_orders(spark, root), "delivery_status", DELIVERY_STATUSES)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts and rates of the fact columns the delay analysis relies on."""
     return quality.null_profile(fact_orders(spark, root))
 
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest purchase and delivery times in the fact."""
     return quality.date_coverage(fact_orders(spark, root))
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the staged, core and reporting tables a run checks."""
     raw = _fact_raw(spark, root, "customers")
     fact = models.fact(raw)
     tables = {
@@ -308,10 +350,12 @@ PURCHASE = "order_purchase_timestamp"
 
 
 def normalize_document_types(spark: SparkSession, root: str) -> DataFrame:
+    """Order documents with every Extended JSON wrapper turned into a plain value."""
     return normalized_order_documents(_order_docs(spark, root))
 
 
 def read_with_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Order documents typed by a declared schema; misfits become NULL."""
     schema = (
         "_id string, order_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
         "order_delivered_customer_date timestamp_ntz, "
@@ -333,6 +377,7 @@ def read_collection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped, cancelled or unavailable orders purchased in the second half of 2017."""
     docs = normalize_document_types(spark, root)
     cursor = Cursor(PURCHASE, dt.datetime(2017, 6, 1), dt.datetime(2018, 1, 1), "max")
     pred = F.col("order_status").isin("shipped", "canceled", "unavailable")
@@ -340,6 +385,7 @@ def filter_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order documents without payments, landing time or note, key kept."""
     docs = normalize_document_types(spark, root)
     projected = project_documents(docs, exclude=("_id", "payments", "_landed", "note"), incremental=True)
     return projected.select("_id", "order_id", "customer_id", "order_status", *[
@@ -349,11 +395,13 @@ def project_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def limit_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 250 most recently purchased order documents."""
     docs = normalize_document_types(spark, root).select(*SCAN_COLUMNS)
     return limit_documents(docs.orderBy(*sort_columns(PURCHASE, "desc")), -250)
 
 
 def cursor_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order documents in a min-direction cursor window (Dec 2017 to Mar 2018)."""
     docs = normalize_document_types(spark, root).select(*SCAN_COLUMNS)
     return cursor_range(docs, PURCHASE, dt.datetime(2018, 3, 1), dt.datetime(2017, 12, 1), "min")
 
