@@ -50,7 +50,9 @@ class Cursor:
             raise ValueError("row_order must be None, 'asc' or 'desc'")
 
 
-def _literal(value: Any, like: DataFrame, column: str) -> Column:
+def typed_literal(value: Any, like: DataFrame, column: str) -> Column:
+    """``value`` as a literal of ``column``'s type; dates and times go through ISO text, so no
+    time zone (the Python process's or the session's) shifts them."""
     dtype = like.schema[column].dataType if column in like.columns else None
     if isinstance(value, (dt.datetime, dt.date)) and dtype is not None:
         return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()).cast(dtype)
@@ -63,15 +65,15 @@ def cursor_condition(df: DataFrame, cursor: Cursor) -> Column | None:
     if cursor.last is None:
         return None
     c = F.col(cursor.field)
-    last = _literal(cursor.last, df, cursor.field)
+    last = typed_literal(cursor.last, df, cursor.field)
     if cursor.direction == "max":
         cond = c >= last
         if cursor.end is not None:
-            cond = cond & (c < _literal(cursor.end, df, cursor.field))
+            cond = cond & (c < typed_literal(cursor.end, df, cursor.field))
     else:
         cond = c <= last
         if cursor.end is not None:
-            cond = cond & (c > _literal(cursor.end, df, cursor.field))
+            cond = cond & (c > typed_literal(cursor.end, df, cursor.field))
     return cond
 
 
