@@ -150,3 +150,10 @@ def test_relanded_order_counts_once_per_landed_row(spark):
     assert perf["late_delivery_order_count"] == 1 and perf["late_delivery_pct"] == 1.0
     outcome = marts.seller_item_outcomes(models.items(raw), models.fact(raw), models.sellers(raw)).collect()[0]
     assert (outcome["seller_item_count"], outcome["late_item_count"], str(outcome["seller_total_revenue"])) == (6, 6, "45.00")
+
+
+def test_delay_shares_null_when_stage_days_sum_to_zero(spark):
+    t = dt.datetime(2018, 1, 25)  # purchased, approved, handed over and delivered at once, after the estimate
+    raw = frames(spark, orders=[order("o1", purchased=t, approved=t, carrier=t, delivered=t)])
+    rows = marts.delivery_delay_stages(models.fact(raw)).collect()
+    assert [(r["total_days"], r["pct_of_delay"]) for r in rows] == [(0.0, None)] * 3
