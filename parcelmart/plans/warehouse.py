@@ -93,12 +93,11 @@ def read_core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, table_location(root, WAREHOUSE, name)) for name in CORE_TABLES}
 
 
-def build_marts(
-    spark: SparkSession, views: Mapping[str, DataFrame], root: str, threads: int = DEFAULT_THREADS
-) -> dict[str, int]:
+def mart_models(spark: SparkSession, views: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The marts, built from the written core tables (short lineage, the fact computed once)."""
     c = read_core(spark, root)
     fact, items = c["fact_orders"], views["stg_order_items"]
-    models = {
+    return {
         "mart_monthly_sales": marts.monthly_sales(fact),
         "mart_delivery_kpis": marts.delivery_kpis(fact, c["dim_customer"]),
         "mart_satisfaction_by_delivery": marts.satisfaction_by_delivery(fact),
@@ -110,7 +109,12 @@ def build_marts(
         "mart_seller_perf": marts.seller_item_outcomes(items, fact, c["dim_seller"]),
         "mart_pdt_delivery": marts.product_delivery(items, fact, c["dim_products"]),
     }
-    return write_all(models, lambda name: table_location(root, REPORTING, name), threads)
+
+
+def build_marts(
+    spark: SparkSession, views: Mapping[str, DataFrame], root: str, threads: int = DEFAULT_THREADS
+) -> dict[str, int]:
+    return write_all(mart_models(spark, views, root), lambda name: table_location(root, REPORTING, name), threads)
 
 
 def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -120,6 +124,17 @@ def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
+def store_report(spark: SparkSession, root: str, failures: Mapping[quality.Check, int]) -> DataFrame:
+    """Write the check results (one row per declared check) to ``<root>/audit/quality_report``."""
+    report = spark.createDataFrame(
+        [(c.model, c.column, c.test, failures[c], failures[c] == 0) for c in quality.DECLARED_CHECKS],
+        quality.REPORT_SCHEMA,
+    )
+    path = table_location(root, AUDIT, "quality_report")
+    write_table(report, path, "replace")
+    return read_table(spark, path)
+
+
 def run_checks(spark: SparkSession, root: str, threads: int = DEFAULT_THREADS) -> DataFrame:
     """Run the declared checks on the written tables and store the report; returns it.
 
@@ -127,14 +142,9 @@ def run_checks(spark: SparkSession, root: str, threads: int = DEFAULT_THREADS) -
     """
     tables = built_tables(spark, root)
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        counts = list(pool.map(lambda c: quality.count_failures(c, tables), quality.DECLARED_CHECKS))
-    report = spark.createDataFrame(
-        [(c.model, c.column, c.test, n, n == 0) for c, n in zip(quality.DECLARED_CHECKS, counts)],
-        quality.REPORT_SCHEMA,
-    )
-    path = table_location(root, AUDIT, "quality_report")
-    write_table(report, path, "replace")
-    return read_table(spark, path)
+        counts = dict(zip(quality.DECLARED_CHECKS,
+                          pool.map(lambda c: quality.count_failures(c, tables), quality.DECLARED_CHECKS)))
+    return store_report(spark, root, counts)
 
 
 def refresh_warehouse(
@@ -147,12 +157,31 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild every model from ``raw`` under ``root``; one row per written table with its rows.
 
-    Core tables are written first (concurrently), then the marts from them
-    (concurrently), then the declared checks run on what was written.
+    Core tables are written first (concurrently). Then the marts are built
+    from them while the checks on the core tables already run, and the checks
+    on the marts follow as each is written; all of it on one pool of
+    ``threads`` concurrent Spark jobs.
     """
     views = register_staging_views(raw, view_prefix)
     counts = [(WAREHOUSE, name, n) for name, n in build_core(spark, views, root, threads).items()]
-    counts += [(REPORTING, name, n) for name, n in build_marts(spark, views, root, threads).items()]
+    core = read_core(spark, root)
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        mart_jobs = {
+            name: pool.submit(write_counted, df, table_location(root, REPORTING, name))
+            for name, df in mart_models(spark, views, root).items()
+        }
+        check_jobs = {}
+        if checks:
+            for c in quality.DECLARED_CHECKS:
+                if c.model in core and (c.parent is None or c.parent in core):
+                    check_jobs[c] = pool.submit(quality.count_failures, c, core)
+        counts += [(REPORTING, name, job.result()) for name, job in mart_jobs.items()]
+        if checks:
+            tables = built_tables(spark, root)
+            for c in quality.DECLARED_CHECKS:
+                if c not in check_jobs:
+                    check_jobs[c] = pool.submit(quality.count_failures, c, tables)
+            failures = {c: job.result() for c, job in check_jobs.items()}
     if checks:
-        run_checks(spark, root, threads)
+        store_report(spark, root, failures)
     return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")
