@@ -35,3 +35,27 @@ def test_staging_views_are_registered(spark, scratch):
     refresh_warehouse(spark, raw, scratch, view_prefix="t_", checks=False)
     assert spark.table("t_int_order_delivery_stages").count() == raw["market_orders"].count()
     assert spark.table("t_stg_products").count() == raw["products"].count()
+
+
+def test_all_declared_checks_pass_on_clean_tables(spark, scratch):
+    import datetime as dt
+
+    from tests.builders import customer, frames, item, order
+
+    t0 = dt.datetime(2018, 1, 10)
+    raw = frames(
+        spark,
+        orders=[order("o1", customer_id="c1", approved=t0 + dt.timedelta(hours=5),
+                      carrier=t0 + dt.timedelta(days=2), delivered=dt.datetime(2018, 1, 25)),
+                order("o2", customer_id="c2", approved=t0, carrier=t0 + dt.timedelta(days=1),
+                      delivered=dt.datetime(2018, 1, 15))],
+        items=[item("o1", seller="A", product="p1"), item("o2", seller="B", product="p2")],
+        customers=[customer("c1", "SP"), customer("c2", "RJ")],
+        sellers=[("A", "01000", "x", "SP"), ("B", "02000", "y", "RJ")],
+        products=[("p1", "cama", 1, 1, 1, 100.0, 1.0, 1.0, 1.0), ("p2", "mesa", 1, 1, 1, 900.0, 1.0, 1.0, 1.0)],
+        translation=[("cama", "bed")],
+    )
+    refresh_warehouse(spark, raw, scratch)
+    report = read_table(spark, table_location(scratch, "audit", "quality_report")).collect()
+    assert len(report) == 23
+    assert [(r["model"], r["column_name"], r["test"]) for r in report if not r["passed"]] == []
