@@ -122,3 +122,17 @@ def test_positions_match_brute_force(spark):
     got = [(r["position"], r["_id"]) for r in with_position(df, C.sort_columns("t", "desc")).collect()]
     expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
     assert got == [(i + 1, r[1]) for i, r in enumerate(expected)]
+
+
+def test_read_collections_all_with_own_options(spark, scratch):
+    from parcelmart.sources.csv_export import land_documents
+
+    a = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k string, v int")
+    b = spark.createDataFrame([("p", 10.0)], "name string, w double")
+    land_documents({"alpha": a, "beta": b}, scratch)
+    opts = {"alpha": C.ScanOptions(predicate=F.col("v") >= 2, include=["k"], sort=[F.desc("v")], limit=1,
+                                   schema="_id string, k string, v int")}
+    got = C.read_collections(spark, scratch, None, opts)
+    assert sorted(got) == ["alpha", "beta"]
+    assert [tuple(r)[1:] for r in got["alpha"].collect()] == [("z",)]
+    assert got["beta"].count() == 1 and "_id" in got["beta"].columns
