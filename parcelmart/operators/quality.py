@@ -119,6 +119,55 @@ def count_failures(check: Check, tables: Mapping[str, DataFrame]) -> int:
     return failing_rows(check, tables).count()
 
 
+def column_failures(df: DataFrame, column: str, checks: Sequence[Check], parent: DataFrame | None = None) -> DataFrame:
+    """Failure counts of several checks on one column from a single pass: one row, one column per test.
+
+    The column is grouped once (``value, n``): unique failures are non-NULL
+    values with ``n > 1``, not_null failures the ``n`` of the NULL group,
+    accepted_values failures the distinct non-NULL values outside the list,
+    and relationships failures the ``n`` of non-NULL values that a left join
+    to the parent's distinct keys leaves unmatched.
+    """
+    key = F.col(column)
+    keyed = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    rel = next((c for c in checks if c.test == "relationships"), None)
+    if rel is not None:
+        parents = parent.select(F.col(rel.field).alias(column)).where(F.col(column).isNotNull()).distinct()
+        keyed = keyed.join(parents.withColumn("_found", F.lit(True)), column, "left")
+    metrics = []
+    for c in checks:
+        if c.test == "unique":
+            m = F.count_if(key.isNotNull() & (F.col("_n") > 1))
+        elif c.test == "not_null":
+            m = F.sum(F.when(key.isNull(), F.col("_n")).otherwise(F.lit(0)))
+        elif c.test == "accepted_values":
+            m = F.count_if(key.isNotNull() & ~key.isin(*c.values))
+        elif c.test == "relationships":
+            m = F.sum(F.when(key.isNotNull() & F.col("_found").isNull(), F.col("_n")).otherwise(F.lit(0)))
+        else:
+            raise ValueError(f"unknown test {c.test!r}")
+        metrics.append(F.coalesce(m, F.lit(0)).cast("long").alias(c.test))
+    return keyed.agg(*metrics)
+
+
+def count_column_failures(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> dict[Check, int]:
+    """Failure counts of checks that share one model and column, computed in one Spark job."""
+    first = checks[0]
+    rel = next((c for c in checks if c.test == "relationships"), None)
+    row = column_failures(
+        tables[first.model], first.column, checks, tables[rel.parent] if rel is not None else None
+    ).first()
+    return {c: int(row[c.test]) for c in checks}
+
+
+def group_by_column(checks: Sequence[Check]) -> list[list[Check]]:
+    """Checks grouped by (model, column), in declaration order."""
+    groups: dict[tuple[str, str], list[Check]] = {}
+    for c in checks:
+        groups.setdefault((c.model, c.column), []).append(c)
+    return list(groups.values())
+
+
 def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     return failing_rows(check, tables).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.model).alias("model"),

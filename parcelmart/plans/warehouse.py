@@ -141,9 +141,11 @@ def run_checks(spark: SparkSession, root: str, threads: int = DEFAULT_THREADS) -
     Each check is one small counting job; they run concurrently.
     """
     tables = built_tables(spark, root)
+    groups = quality.group_by_column(quality.DECLARED_CHECKS)
+    counts: dict[quality.Check, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        counts = dict(zip(quality.DECLARED_CHECKS,
-                          pool.map(lambda c: quality.count_failures(c, tables), quality.DECLARED_CHECKS)))
+        for part in pool.map(lambda g: quality.count_column_failures(g, tables), groups):
+            counts.update(part)
     return store_report(spark, root, counts)
 
 
@@ -159,8 +161,8 @@ def refresh_warehouse(
 
     Core tables are written first (concurrently). Then the marts are built
     from them while the checks on the core tables already run, and the checks
-    on the marts follow as each is written; all of it on one pool of
-    ``threads`` concurrent Spark jobs.
+    on the marts follow; all of it on one pool of ``threads`` concurrent
+    Spark jobs. Checks on the same column share one pass over it.
     """
     views = register_staging_views(raw, view_prefix)
     counts = [(WAREHOUSE, name, n) for name, n in build_core(spark, views, root, threads).items()]
@@ -170,18 +172,14 @@ def refresh_warehouse(
             name: pool.submit(write_counted, df, table_location(root, REPORTING, name))
             for name, df in mart_models(spark, views, root).items()
         }
-        check_jobs = {}
-        if checks:
-            for c in quality.DECLARED_CHECKS:
-                if c.model in core and (c.parent is None or c.parent in core):
-                    check_jobs[c] = pool.submit(quality.count_failures, c, core)
+        groups = quality.group_by_column(quality.DECLARED_CHECKS) if checks else []
+        on_core = [g for g in groups if all(c.model in core and (c.parent or c.model) in core for c in g)]
+        check_jobs = [pool.submit(quality.count_column_failures, g, core) for g in on_core]
         counts += [(REPORTING, name, job.result()) for name, job in mart_jobs.items()]
         if checks:
             tables = built_tables(spark, root)
-            for c in quality.DECLARED_CHECKS:
-                if c not in check_jobs:
-                    check_jobs[c] = pool.submit(quality.count_failures, c, tables)
-            failures = {c: job.result() for c, job in check_jobs.items()}
+            check_jobs += [pool.submit(quality.count_column_failures, g, tables) for g in groups if g not in on_core]
+            failures = {c: n for job in check_jobs for c, n in job.result().items()}
     if checks:
         store_report(spark, root, failures)
     return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")

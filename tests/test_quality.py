@@ -41,3 +41,16 @@ def test_null_profile_of_empty_table(spark):
     df = spark.createDataFrame([], "k string")
     prof = {r["metric"]: (r["count"], r["pct_of_total"]) for r in quality.null_profile(df, [("null_k", "k")]).collect()}
     assert prof == {"total_rows": (0, None), "null_k": (0, None)}
+
+
+def test_one_pass_column_checks_match_single_checks(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("z",), (None,), ("b",), ("B",)], "k string")
+    parent = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    tables = {"c": child, "p": parent}
+    checks = [quality.Check("c", "k", "unique"), quality.Check("c", "k", "not_null"),
+              quality.Check("c", "k", "relationships", "p", "k"),
+              quality.Check("c", "k", "accepted_values", values=("a", "b"))]
+    together = quality.count_column_failures(checks, tables)
+    alone = {c: quality.count_failures(c, tables) for c in checks}
+    assert together == alone == dict(zip(checks, [1, 1, 2, 2]))
+    assert quality.group_by_column(checks + [quality.Check("p", "k", "unique")])[1] == [quality.Check("p", "k", "unique")]
