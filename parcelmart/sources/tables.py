@@ -135,18 +135,24 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    sort_within: Sequence[str] = (),
 ) -> str:
     """Write ``df`` to the table at ``path``; returns the snapshot folder written.
 
     ``replace`` writes a new snapshot holding exactly ``df``; ``append`` adds
     ``df``'s rows to the current snapshot; ``merge`` upserts on ``key`` (see
     :func:`merge_rows`) into a new snapshot. ``fmt`` and ``options`` choose
-    the file format (Parquet by default) and its writer options.
+    the file format (Parquet by default) and its writer options;
+    ``partition_by`` lays files out in folders by value (pruned by readers'
+    filters) and ``sort_within`` sorts each file so its row-group statistics
+    let readers skip data.
     """
     if disposition not in DISPOSITIONS:
         raise ValueError(f"disposition must be one of {DISPOSITIONS}, not {disposition!r}")
     spark = df.sparkSession
     writer_options = dict(options or {})
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     if disposition == "append":
         target = current_snapshot(spark, path) or _next_snapshot(spark, path)
         df.write.mode("append").options(**writer_options).partitionBy(*partition_by).format(fmt).save(target)

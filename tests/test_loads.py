@@ -102,3 +102,13 @@ def test_merge_keeps_untouched_rows_without_regrouping(spark, scratch):
     got = sorted(tuple(r) for r in merge_rows(current, updates, ["k"], [numeric_load_id(), F.col("_id")]).collect())
     # Untouched stored rows pass through as they are, even repeated keys.
     assert got == sorted([("a", "k1", 1, None, "1"), ("c", "k2", 2, None, "2"), ("d", "k3", 3, None, "2")])
+
+
+def test_partitioned_sorted_write_reads_back(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = [(str(i), "k" + str(i % 3), i, None, str(i % 2)) for i in range(20)]
+    snap = write_table(_df(spark, rows), path, "replace", partition_by=["_load_id"], sort_within=["v"])
+    entries = [e for e in os.listdir(snap.removeprefix("file:")) if not e.startswith(".")]
+    assert sorted(entries) == ["_SUCCESS", "_load_id=0", "_load_id=1"]
+    back = read_table(spark, path)
+    assert back.count() == 20 and back.where("_load_id = '1'").count() == 10
