@@ -1,7 +1,9 @@
 """Thin access to the cluster file system through Spark's Hadoop configuration.
 
-Used only for metadata (existence, listing, small marker files), never for
-row data, so it works the same on local disk, HDFS or an object store.
+PySpark has no file-system API of its own, so this uses Hadoop's
+``FileSystem`` through the session's JVM gateway, as PySpark code commonly
+does. It serves only metadata (existence, listing, modification times),
+never row data, and works the same on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
