@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.operators.joins import DEFAULT_HOT_FRACTION, join_unique_sides
 from parcelmart.operators.staging import stg_customers, stg_products, stg_sellers
 
 # Money totals: wide enough for any sum of decimal(12,2) amounts.
@@ -75,19 +76,26 @@ FACT_COLUMNS = (
 )
 
 
-def fact_orders(stages: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_orders(
+    stages: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    hot_fraction: float | None = DEFAULT_HOT_FRACTION,
+) -> DataFrame:
     """One row per landed order row with item rollups (0 when absent) and review rollups (NULL).
 
     Items and reviews are aggregated to the order grain before joining, so the
     joins are one-to-one on ``order_id``; both aggregates come out hash
-    partitioned on ``order_id``, which the sort-merge joins reuse.
+    partitioned on ``order_id``, which the sort-merge joins reuse. An order
+    landed so many times that it holds ``hot_fraction`` of the rows joins its
+    rollups by broadcast instead (see :mod:`parcelmart.operators.joins`);
+    ``None`` turns that split off.
     """
     item_agg = items_by_order(items)
     review_agg = reviews_by_order(reviews)
     zero = F.lit(0).cast(MONEY)
     return (
-        stages.join(item_agg, "order_id", "left")
-        .join(review_agg, "order_id", "left")
+        join_unique_sides(stages, [item_agg, review_agg], "order_id", "left", hot_fraction)
         .withColumns({
             "item_count": F.coalesce("item_count", F.lit(0).cast("long")),
             "order_revenue": F.coalesce("order_revenue", zero),

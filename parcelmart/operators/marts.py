@@ -250,12 +250,20 @@ def _items_per_pair(items: DataFrame, other_key: str) -> DataFrame:
     return items.groupBy("order_id", other_key).agg(F.count(F.lit(1)).alias("items_in_order"))
 
 
-def _outcome_item_sums(status: str = "delivery_status", items: str = "items_in_order") -> list[Column]:
-    n = F.col(items)
+def _collapsed_fact(fact: DataFrame, *columns: str) -> DataFrame:
+    """Fact rows reduced to ``columns`` with landed copies of a row collapsed into ``copies``.
+
+    Partial aggregation folds any number of copies of an order before the
+    shuffle, so the join that follows never meets a hot order.
+    """
+    return fact.groupBy("order_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _outcome_item_sums(weight: Column, status: str = "delivery_status") -> list[Column]:
     return [
-        _sum_if(F.col(status) == "not_delivered", n).alias("not_delivered_item_count"),
-        _sum_if(is_on_time(status), n).alias("on_time_item_count"),
-        _sum_if(is_late(status), n).alias("late_item_count"),
+        _sum_if(F.col(status) == "not_delivered", weight).alias("not_delivered_item_count"),
+        _sum_if(is_on_time(status), weight).alias("on_time_item_count"),
+        _sum_if(is_late(status), weight).alias("late_item_count"),
     ]
 
 
@@ -263,17 +271,19 @@ def seller_item_outcomes(items: DataFrame, fact: DataFrame, sellers: DataFrame)
     """Per seller with city and state: items by outcome and the revenue of orders it took part in.
 
     Each (order, seller) pair carries its order's whole revenue, so an order
-    with two sellers credits both in full. Pairs are rolled up per seller
-    before the seller dimension is joined (seller ids are unique there), so
-    the join is one row per seller and a hot seller never skews it.
+    with two sellers credits both in full, once per landed row of the order.
+    Pairs are rolled up per seller before the seller dimension is joined
+    (seller ids are unique there), so the join is one row per seller and a
+    hot seller never skews it.
     """
     pairs = _items_per_pair(items, "seller_id").join(
-        fact.select("order_id", "delivery_status", "order_revenue"), "order_id", "inner"
+        _collapsed_fact(fact, "delivery_status", "order_revenue"), "order_id", "inner"
     )
+    weight = F.col("items_in_order") * F.col("copies")
     per_seller = pairs.groupBy("seller_id").agg(
-        F.sum("items_in_order").alias("seller_item_count"),
-        *_outcome_item_sums(),
-        F.sum("order_revenue").cast(MONEY).alias("seller_total_revenue"),
+        F.sum(weight).alias("seller_item_count"),
+        *_outcome_item_sums(weight),
+        F.sum(F.col("order_revenue") * F.col("copies")).cast(MONEY).alias("seller_total_revenue"),
     )
     return (
         per_seller.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "inner")
@@ -289,17 +299,20 @@ def seller_item_outcomes(items: DataFrame, fact: DataFrame, sellers: DataFrame)
 def product_delivery(items: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per (English category, billable weight band): items, mean days per pair, items by outcome.
 
-    (order, product) pairs are joined to the fact and rolled up per product
-    first; the product dimension (unique ids) then joins one row per product.
+    (order, product) pairs are joined to the fact (landed copies collapsed
+    to a count) and rolled up per product first; the product dimension
+    (unique ids) then joins one row per product.
     """
     pairs = _items_per_pair(items, "product_id").join(
-        fact.select("order_id", "delivery_status", "total_delivery_days"), "order_id", "inner"
+        _collapsed_fact(fact, "delivery_status", "total_delivery_days"), "order_id", "inner"
     )
+    copies = F.col("copies")
+    weight = F.col("items_in_order") * copies
     per_product = pairs.groupBy("product_id").agg(
-        F.sum("items_in_order").alias("items"),
-        F.sum(day_hours("total_delivery_days")).alias("hours"),
-        F.count("total_delivery_days").alias("timed"),
-        *_outcome_item_sums(),
+        F.sum(weight).alias("items"),
+        F.sum(day_hours("total_delivery_days") * copies).alias("hours"),
+        _sum_if(F.col("total_delivery_days").isNotNull(), copies).alias("timed"),
+        *_outcome_item_sums(weight),
     )
     banded = products.select(
         "product_id", "product_category_name_english", billable_weight_band().alias("billable_weight_band")

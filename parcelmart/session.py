@@ -14,12 +14,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even where that costs an extra shuffle: the fact's
+    # chained joins on order_id would otherwise keep a hot order (many landed copies) in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "parcelmart", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with UTC time, adaptive execution and skew-join splitting on."""
+    """A session with UTC time, adaptive execution and skew-join splitting on (settings in
+    ``conf`` win over these defaults)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
