@@ -30,3 +30,12 @@ def test_stream_dedups_across_batches_and_restarts(spark, scratch):
     land_order_stream(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     got = sorted(r["_id"] for r in read_landed_orders(spark, out).collect())
     assert got == ["a", "b", "c", "d"]
+
+
+def test_stream_with_rocksdb_state(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    _drop(src, "b1.txt", [_doc("a", 1), _doc("a", 1), _doc("b", 2)])
+    _drop(src, "b2.txt", [_doc("b", 2), _doc("c", 3)])
+    land_order_stream(spark, src, out, ckpt, max_files_per_trigger=1, rocksdb_state=True).awaitTermination()
+    assert sorted(r["_id"] for r in read_landed_orders(spark, out).collect()) == ["a", "b", "c"]
+    assert os.path.isdir(os.path.join(ckpt, "state"))
