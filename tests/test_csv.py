@@ -91,3 +91,15 @@ def test_collections_round_trip_to_raw_tables(spark, scratch):
     assert back.columns[0] == "_id" and back.columns[-1] == "_csv_load_id"
     got = sorted(tuple(r)[1:-1] for r in back.collect())
     assert got == sorted(tuple(r) for r in items.collect())
+
+
+def test_csv_to_warehouse_needs_every_model_input(spark, scratch):
+    import pytest
+
+    from parcelmart.plans.elt import csv_to_warehouse
+
+    src = os.path.join(scratch, "export")
+    os.makedirs(src)
+    _write(os.path.join(src, "sellers.csv"), "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01000,x,SP\n")
+    with pytest.raises(FileNotFoundError, match="market_orders"):
+        csv_to_warehouse(spark, src, os.path.join(scratch, "lake"))
