@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 
 # Keys with at least this share of the rows take the broadcast path (at most 1,000 keys).
 DEFAULT_HOT_FRACTION = 0.001
+# Session setting overriding that share; 0 turns the split off.
+HOT_FRACTION_SETTING = "spark.parcelmart.hotKeyFraction"
+
+
+def session_hot_fraction(spark) -> float | None:
+    """The hot-key share for this session: the setting when present (0 means off), else the default."""
+    value = spark.conf.get(HOT_FRACTION_SETTING, None)
+    if value is None:
+        return DEFAULT_HOT_FRACTION
+    fraction = float(value)
+    return fraction if fraction > 0 else None
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from parcelmart.operators import core, staging
 from parcelmart.operators.delivery import order_delivery_stages
+from parcelmart.operators.joins import session_hot_fraction
 
 Raw = Mapping[str, DataFrame]
 
@@ -17,10 +18,12 @@ def stages(raw: Raw) -> DataFrame:
 
 
 def fact(raw: Raw) -> DataFrame:
+    orders = raw["market_orders"]
     return core.fact_orders(
         stages(raw),
         staging.stg_order_items(raw["order_items"]),
         staging.stg_order_reviews(raw["order_reviews"]),
+        hot_fraction=session_hot_fraction(orders.sparkSession),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.operators import core, marts, quality, staging
 from parcelmart.operators.delivery import order_delivery_stages
+from parcelmart.operators.joins import session_hot_fraction
 from parcelmart.sources import fs
 from parcelmart.sources.tables import read_table, write_table
 
@@ -83,7 +84,8 @@ def build_core(
         "dim_products": views["stg_products"],
         "dim_date": core.dim_date(spark),
         "fact_orders": core.fact_orders(
-            views["int_order_delivery_stages"], views["stg_order_items"], views["stg_order_reviews"]
+            views["int_order_delivery_stages"], views["stg_order_items"], views["stg_order_reviews"],
+            hot_fraction=session_hot_fraction(spark),
         ),
     }
     return write_all(models, lambda name: table_location(root, WAREHOUSE, name), threads)

@@ -36,3 +36,19 @@ def test_hot_rows_join_by_broadcast(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2
     assert out.where(F.col("k") == "hot").count() == 60
+
+
+def test_session_setting_turns_the_split_off(spark):
+    from parcelmart.operators.joins import DEFAULT_HOT_FRACTION, HOT_FRACTION_SETTING, session_hot_fraction
+    from parcelmart.plans import models
+    from parcelmart.sources.raw import read_raw_tables
+    from tests.helpers import data_dir
+
+    assert session_hot_fraction(spark) == DEFAULT_HOT_FRACTION
+    spark.conf.set(HOT_FRACTION_SETTING, "0")
+    try:
+        assert session_hot_fraction(spark) is None
+        plan = models.fact(read_raw_tables(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftAnti" not in plan
+    finally:
+        spark.conf.unset(HOT_FRACTION_SETTING)
