@@ -41,3 +41,12 @@ def test_cursor_window_reaches_the_scan(spark, scratch):
     raw = spark.read.parquet(data_dir("sf0.001") + "/market_orders.parquet")
     assert "GreaterThanOrEqual(order_purchase_timestamp" in plan_text(
         filter_documents(raw, None, Cursor("order_purchase_timestamp", dt.datetime(2018, 1, 1))))
+
+
+def test_scans_read_only_needed_columns(spark):
+    plan = plan_text(jobs.delivery_delay_stages(spark, data_dir("sf0.001")))
+    assert "order_reviews.parquet" not in plan  # the review rollup is not needed, so it is not joined
+    schemas = [line for line in plan.splitlines() if "market_orders.parquet" in line]
+    assert schemas and all("customer_id" not in s and "order_status" not in s for s in schemas)
+    items = plan_text(jobs.items_by_order(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<order_id:string,price:decimal(12,2),freight_value:decimal(12,2)>" in items
