@@ -80,3 +80,25 @@ def test_latest_per_key_matches_brute_force(spark, rows):
         if k not in best or (o, v) > best[k][1:]:
             best[k] = (k, o, v)
     assert got == sorted(best.values())
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=30),
+       st.one_of(st.none(), st.integers(-5, 5)), st.one_of(st.none(), st.integers(-5, 5)),
+       st.sampled_from(["max", "min"]))
+def test_cursor_window_matches_brute_force(spark, values, last, end, direction):
+    from parcelmart.sources.collections import cursor_range
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x int")
+    got = sorted(r["i"] for r in cursor_range(df, "x", last, end, direction).collect())
+
+    def keep(x):
+        if last is None:
+            return True
+        if x is None:
+            return False
+        if direction == "max":
+            return x >= last and (end is None or x < end)
+        return x <= last and (end is None or x > end)
+
+    assert got == [i for i, v in enumerate(values) if keep(v)]
