@@ -27,19 +27,26 @@ def _snapshot_name(n: int) -> str:
     return f"{SNAPSHOT_PREFIX}{n:08d}"
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    out = []
-    for name in fs.list_names(spark, path, dirs_only=True):
-        if name.startswith(SNAPSHOT_PREFIX) and name[len(SNAPSHOT_PREFIX):].isdigit():
-            n = int(name[len(SNAPSHOT_PREFIX):])
-            out.append((n, fs.exists(spark, fs.join(path, name, COMMIT_MARKER))))
-    return sorted(out)
+def _snapshot_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the snapshot folders under ``path``, committed or not, ascending."""
+    names = fs.list_names(spark, path, dirs_only=True)
+    return sorted(
+        int(n[len(SNAPSHOT_PREFIX):]) for n in names
+        if n.startswith(SNAPSHOT_PREFIX) and n[len(SNAPSHOT_PREFIX):].isdigit()
+    )
 
 
 def current_snapshot(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed snapshot, or None for a table never written."""
-    committed = [n for n, ok in _snapshots(spark, path) if ok]
-    return fs.join(path, _snapshot_name(committed[-1])) if committed else None
+    """Folder of the newest committed snapshot, or None for a table never written.
+
+    Snapshots are checked from the newest down, so this costs one marker
+    lookup in the usual case however long the table's history is.
+    """
+    for n in reversed(_snapshot_numbers(spark, path)):
+        folder = fs.join(path, _snapshot_name(n))
+        if fs.exists(spark, fs.join(folder, COMMIT_MARKER)):
+            return folder
+    return None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -64,7 +71,7 @@ def read_table(
 
 
 def _next_snapshot(spark: SparkSession, path: str) -> str:
-    taken = [n for n, _ in _snapshots(spark, path)]
+    taken = _snapshot_numbers(spark, path)
     return fs.join(path, _snapshot_name((taken[-1] if taken else 0) + 1))
 
 
