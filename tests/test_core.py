@@ -56,3 +56,9 @@ def test_products_translation_exact_match(spark):
                  translation=[("cama", "bed")])
     got = {r["product_id"]: r["product_category_name_english"] for r in models.products(raw).collect()}
     assert got == {"p1": "bed", "p2": None, "p3": None}
+
+
+def test_dim_date_custom_and_empty_ranges(spark):
+    leap = core.dim_date(spark, "2016-02-28", "2016-03-02").collect()
+    assert [r["date_key"] for r in leap] == [dt.date(2016, 2, 28), dt.date(2016, 2, 29), dt.date(2016, 3, 1)]
+    assert core.dim_date(spark, "2019-01-01", "2019-01-01").count() == 0
