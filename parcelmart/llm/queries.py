@@ -8,13 +8,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.bpe import bpe_round_trip
+from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.secret_scan import scan_versions
-from parcelmart.llm.texts import read_table
+from parcelmart.llm.texts import bound_batches, read_table
 from parcelmart.session import work_folder
 
 
@@ -41,3 +42,17 @@ def bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document under the byte-level vocabulary of 50,000 merges."""
     vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     return bpe_round_trip(read_table(spark, root, "documents"), "doc_id", "text", vocabulary)
+
+
+def _fold(key: str, folds: int) -> Column:
+    """Fold of a row by the checksum of its key, the same in every run."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents of two folds in three."""
+    docs = read_table(spark, root, "documents")
+    held_out = _fold("doc_id", 3) == 1
+    filters = learn_languages(docs.where(~held_out), "doc_id", "text", "lang")
+    found = bound_batches(docs).select("doc_id", held_out.alias("held_out"), language_column(F.col("text"), filters).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
