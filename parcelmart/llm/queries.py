@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.bpe import bpe_round_trip
+from parcelmart.llm.decontamination import contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.near_duplicates import near_duplicate_groups
+from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
 from parcelmart.llm.texts import bound_batches, read_table
 from parcelmart.session import work_folder
 
+KEEP_QUALITY = 0.3
+
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (3-word shingles, 3 bits)."""
@@ -56,3 +60,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     filters = learn_languages(docs.where(~held_out), "doc_id", "text", "lang")
     found = bound_batches(docs).select("doc_id", held_out.alias("held_out"), language_column(F.col("text"), filters).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item with at most one edit in ten characters."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return contaminated(docs, "doc_id", "text", benchmark, "item_id", "text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds in five."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    net = learn_quality(docs, labels.where(_fold("doc_id", 5) != 0), "doc_id", "text", "quality")
+    scored = bound_batches(docs).select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), quality_column(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_QUALITY).cast("int"))
