@@ -18,6 +18,7 @@ from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
 from parcelmart.llm.texts import bound_batches, read_table
+from parcelmart.llm.warc import read_records, with_revisits, write_bundles
 from parcelmart.session import work_folder
 
 KEEP_QUALITY = 0.3
@@ -74,3 +75,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     net = learn_quality(docs, labels.where(_fold("doc_id", 5) != 0), "doc_id", "text", "quality")
     scored = bound_batches(docs).select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), quality_column(F.col("text"), net).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_QUALITY).cast("int"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC bundles, repeated payloads as revisits, and report what reads back."""
+    pages = with_revisits(read_table(spark, root, "pages").select("page_id", "url", "html"), "page_id", "html", least=1000)
+    folder = work_folder(spark, "archive")
+    index = write_bundles(
+        pages.select(F.col("page_id").cast("string").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload"), F.col("refers_to").cast("string")),
+        folder,
+    )
+    return read_records(index, folder).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long")
+    )
