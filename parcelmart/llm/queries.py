@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelmart.llm.bpe import bpe_round_trip
 from parcelmart.llm.decontamination import contaminated
 from parcelmart.llm.languages import language_column, learn_languages
+from parcelmart.llm.licenses import PHRASES, find_licenses
 from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
@@ -88,3 +89,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_records(index, folder).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long")
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses named in every document: phrases with their places, and notices found by similarity."""
+    found = find_licenses(read_table(spark, root, "documents"), "doc_id", "text")
+    places = F.concat(*[F.col(f"starts.{label}") for label in PHRASES])
+    named = F.array_compact(F.array(*[F.when(F.size(f"starts.{label}") > 0, F.lit(label)) for label in PHRASES]))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, "notices")).alias("labels"),
+        F.when(F.size(places) > 0, F.lit(1.0)).otherwise(F.col("containment")).alias("score"),
+    )
