@@ -12,10 +12,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,15 +141,36 @@ def contaminated(docs: DataFrame, key: str, text: str, benchmark: DataFrame, ite
     suffices; items of under ``LEAST`` characters, and null ones, match nothing. Items are searched
     in blocks of ``BLOCK``, each over all documents, so a benchmark of any size fits in memory.
     """
-    items = benchmark.where(F.col(item_text).isNotNull()).select(item, item_text)
-    blocks = max(1, -(-items.count() // BLOCK))
     schema = StructType([docs.schema[key], benchmark.schema[item]]).add("edits", "integer").add("length", "integer")
-    result = None
+    found = [
+        bound_batches(docs).select(key, text).mapInArrow(_search([r[0] for r in rows], [r[1] for r in rows], rate, schema), schema)
+        for rows in _blocks(benchmark, item, item_text)
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_contaminated(docs: DataFrame, text: str, benchmark: DataFrame, item_text: str, rate: float = 0.1) -> DataFrame:
+    """Rows of ``docs`` that hold no benchmark item (see :func:`contaminated`), columns as given."""
+    for rows in _blocks(benchmark, item_text, item_text):
+        docs = bound_batches(docs).where(~_holds_item([r[1] for r in rows], rate)(text))
+    return docs
+
+
+def _blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[list[Row]]:
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("text"))
+    blocks = max(1, -(-items.count() // BLOCK))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == block).collect()
-        found = bound_batches(docs).select(key, text).mapInArrow(_search([r[0] for r in rows], [r[1] for r in rows], rate, schema), schema)
-        result = found if result is None else result.unionByName(found)
-    return result
+        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+
+
+def _holds_item(texts: list[str], rate: float):
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = Items(texts, rate)
+        for documents in batches:
+            yield pd.Series([bool(index.matches(normalised(t))) for t in documents], dtype=bool)
+
+    return holds
 
 
 def _search(ids: list, texts: list[str], rate: float, schema: StructType):

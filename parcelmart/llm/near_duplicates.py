@@ -108,3 +108,14 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, words: int = 3,
     linked = firsts.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(linked.join(groups, "root").select("fp", "component_id"), "fp").select(key, "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, key: str, text: str, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``: that with the smallest ``key``.
+
+    Rows are told apart by a number of their own, so of rows with equal or null keys one stays as well.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_duplicate_groups(numbered.select(F.struct(key, "_row").alias("_key"), text), "_key", text, words, max_bits)
+    first = groups.where("_key._row = component_id._row").select("_key._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.bpe import bpe_round_trip
+from parcelmart.llm.context_mixing import score_texts
 from parcelmart.llm.decontamination import contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import PHRASES, find_licenses
@@ -103,3 +104,9 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         listed(named).alias("base_labels"), listed(F.concat(named, "notices")).alias("labels"),
         F.when(F.size(places) > 0, F.lit(1.0)).otherwise(F.col("containment")).alias("score"),
     )
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six folds in seven."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", _fold("doc_id", 7) == 2)
+    return score_texts(docs, "doc_id", "text", "held_out")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.texts import bound_batches
@@ -63,41 +63,75 @@ FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
 
-def scan_versions(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``versions`` without ``text`` and with ``blob`` and ``findings``, one row per given row.
+def _blob(text: str) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
-    ``ledger`` is a folder on shared storage; it is created on first use and only ever appended to.
-    ``findings`` holds ``kind, start, end`` in code points, end exclusive, ordered by start and then
-    by the order of ``rules``; it is empty for a null or empty text, which has the blob of the empty
-    text. Repeated rows stay. Columns named ``blob`` or ``findings`` are replaced.
+
+def update_ledger(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
+    """Scan the blobs of ``versions`` with the rules that haven't seen them, and append the results.
+
+    ``ledger`` is a folder on shared storage, created on first use. Each blob is scanned once however
+    many rows hold it; a null text counts as empty.
     """
     spark = versions.sparkSession
     names = [r.name for r in rules]
-    addressed = versions.withColumn("blob", F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
-    blobs = addressed.select("blob", F.coalesce(text, F.lit("")).alias("text"))
+    blobs = versions.select(_blob(text).alias("blob"), F.coalesce(text, F.lit("")).alias("text"))
     wanted = F.array(*map(F.lit, names))
     if fs.exists(spark, ledger):
         known = spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("rules").alias("rule"))
         known = known.where(F.col("rule").isin(names)).groupBy("blob").agg(F.collect_set("rule").alias("known"))
-        blobs = blobs.join(known, "blob", "left").withColumn("rules", F.array_except(wanted, F.coalesce("known", F.array())))
-        blobs = blobs.drop("known").where(F.size("rules") > 0)
+        lacking = F.array_except(wanted, F.coalesce("known", F.array().cast("array<string>")))
+        blobs = blobs.join(known, "blob", "left").withColumn("rules", lacking).drop("known").where(F.size("rules") > 0)
     else:
         blobs = blobs.withColumn("rules", wanted)
     unseen = bound_batches(blobs).groupBy("blob").agg(F.first("text").alias("text"), F.first("rules").alias("rules"))
-    scanned = unseen.mapInArrow(_scanner(rules), LEDGER)
-    scanned.write.mode("append").parquet(ledger)
-
-    found = spark.read.schema(LEDGER).parquet(ledger).select("blob", F.inline("findings"), "rules")
-    order = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("kind"))
-    current = F.exists("rules", lambda r: r.isin(names) & (F.substring_index(r, ":", 1) == F.col("kind")))
-    found = found.where(current).groupBy("blob").agg(
-        F.sort_array(F.collect_set(F.struct("start", order.alias("rank"), "end", "kind"))).alias("f")
+    unseen.mapInArrow(_scanner(rules), LEDGER).write.mode("append").parquet(ledger)
+
+
+def known_findings(spark: SparkSession, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob, findings`` for every blob in which a current rule has found something.
+
+    ``findings`` holds ``kind, start, end`` in code points, end exclusive, ordered by start and then
+    by the order of ``rules``.
+    """
+    found = spark.read.schema(LEDGER).parquet(ledger).where(F.size("findings") > 0).select("blob", "rules", F.inline("findings"))
+    version = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.name)])
+    rank = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("kind"))
+    found = found.where(F.array_contains("rules", version[F.col("kind")])).groupBy("blob").agg(
+        F.sort_array(F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("f")
     )
-    findings = F.transform("f", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    rows = addressed.drop(text, "findings").join(found.select("blob", findings.alias("findings")), "blob", "left")
+    return found.select("blob", F.transform("f", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("findings"))
+
+
+def scan_versions(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``versions`` without ``text`` and with ``findings`` (see :func:`known_findings`), row by row.
+
+    ``findings`` is empty where nothing was found. Repeated rows stay. Columns of ``versions`` named
+    ``blob`` or ``findings`` are dropped.
+    """
+    update_ledger(versions, text, ledger, rules)
+    rows = versions.drop("findings").withColumn("blob", _blob(text)).drop(text)
+    rows = rows.join(known_findings(versions.sparkSession, ledger, rules), "blob", "left").drop("blob")
     return rows.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 
 
+def redact_secrets(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULES, mark: str = "[REDACTED]") -> DataFrame:
+    """``versions`` with every finding in ``text`` replaced by ``mark``; findings that overlap by one.
+
+    All rows and columns stay, in their order; texts without findings are unchanged, nulls included.
+    """
+    update_ledger(versions, text, ledger, rules)
+    found = known_findings(versions.sparkSession, ledger, rules).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
+    rows = versions.withColumn("_blob", _blob(text)).join(found, "_blob", "left")
+    # From the first finding on: keep what lies between findings, and remember where the last one ended.
+    redacted = f"""aggregate(_findings, named_struct('done', '', 'at', 0),
+        (x, f) -> named_struct(
+            'done', if(f.start < x.at, x.done, concat(x.done, substring(`{text}`, x.at + 1, f.start - x.at), '{mark}')),
+            'at', greatest(x.at, f.end)),
+        x -> concat(x.done, substring(`{text}`, x.at + 1)))"""
+    return rows.withColumn(text, F.expr(f"if(_findings is null, `{text}`, {redacted})")).select(*versions.columns)
+
+
 def _scanner(rules: tuple[Rule, ...]):
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -116,19 +150,3 @@ def _scanner(rules: tuple[Rule, ...]):
 
     return scan
 
-
-def redact(text: str, findings: str, mark: str = "[REDACTED]"):
-    """SQL expression: ``text`` with every finding replaced by ``mark``; overlapping ones by one.
-
-    Works from the last finding to the first, so earlier positions stay valid.
-    """
-    return F.expr(f"""
-        aggregate(
-            reverse({findings}), named_struct('text', {text}, 'at', cast(2147483647 as int)),
-            (done, f) -> named_struct(
-                'text', concat(
-                    substring(done.text, 1, f.start), '{mark}',
-                    if(f.end > done.at, substring(done.text, done.at + 1 + length('{mark}')), substring(done.text, f.end + 1))
-                ),
-                'at', f.start),
-            done -> done.text)""")
