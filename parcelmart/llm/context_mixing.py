@@ -27,6 +27,7 @@ ORDERS = (1, 2, 3, 4)
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 LEVELS, STEPS = 3, 24
+PRIOR = 0.2
 _GAP = 4
 _PART = 4 << 20
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -92,9 +93,8 @@ class ContextMixer:
     refined: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-12, 12, STEPS + 1, dtype=np.float32), (8, 1)))
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray) -> ContextMixer:
-        seen = counts[-1].sum(axis=1)
-        stretched = np.log((counts[..., 1] + 0.2) / (counts[..., 0] + 0.2)).astype(np.float32)
+    def of_slots(cls, stretched: np.ndarray, seen: np.ndarray) -> ContextMixer:
+        """From the log odds of every slot, and the number of bits counted for the longest context."""
         return cls(stretched, (seen > 0).astype(np.uint8) + (seen > 8))
 
     def _mixed(self, place: int, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -151,10 +151,12 @@ def train_mixer(training: DataFrame, key: str, text: str, most: int = 300, longe
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "zeros", "ones"])
 
     counted = bound_batches(training).select(text).mapInArrow(count, "slot int, zeros long, ones long")
-    rows = counted.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()
-    counts = np.zeros((len(ORDERS) * SLOTS, 2))
-    counts[rows["slot"]] = rows[["zeros", "ones"]]
-    mixer = ContextMixer.of_counts(counts.reshape(len(ORDERS), SLOTS, 2))
+    odds = F.log((F.sum("ones") + PRIOR) / (F.sum("zeros") + PRIOR)).cast("float")
+    rows = counted.groupBy("slot").agg(odds.alias("odds"), F.least(F.sum("ones") + F.sum("zeros"), F.lit(9)).cast("byte").alias("seen")).toArrow()
+    slots = rows["slot"].to_numpy()
+    stretched, seen = np.zeros(len(ORDERS) * SLOTS, np.float32), np.zeros(len(ORDERS) * SLOTS, np.int8)
+    stretched[slots], seen[slots] = rows["odds"].to_numpy(), rows["seen"].to_numpy()
+    mixer = ContextMixer.of_slots(stretched.reshape(len(ORDERS), SLOTS), seen[-SLOTS:])
     share = min(1.0, most / max(1, training.count()))
     sample = training.where((F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000) & (F.length(text) <= longest))
     return mixer.learn([r[0].encode("utf-8", "replace") for r in sample.orderBy(key, text).select(text).collect()])
