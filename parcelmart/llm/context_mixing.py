@@ -24,12 +24,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from parcelmart.llm.texts import bound_batches, stored
 
 ORDERS = (1, 2, 3, 4)
-SLOT_BITS = 20
+SLOT_BITS = 19
 SLOTS = 1 << SLOT_BITS
 LEVELS, STEPS = 3, 24
 PRIOR = 0.2
 _GAP = 4
-_PART = 4 << 20
+_PART = 1 << 20
+_ROWS = 256
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -175,7 +176,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str, most: int =
     schema.add("n_tokens", "long").add("words", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch["text"]]
             tokens = [Counter(t.translate(_LOWER).split()) | Counter([b""]) for t in texts]
             ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
