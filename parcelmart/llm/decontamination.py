@@ -111,14 +111,15 @@ class Items:
         best: dict[int, tuple[int, int]] = {}
         for p, diagonal in self.regions(data):
             piece = self.pieces[p]
-            edits = banded_edits(piece.data, data, diagonal, 2 * (piece.edits + 1))
+            edits = banded_edits(piece.data, data, diagonal, 2 * (piece.edits + 1), piece.edits)
             if edits <= piece.edits:
                 best[piece.item] = min(best.get(piece.item, (edits, len(piece.data))), (edits, len(piece.data)))
         return best
 
 
-def banded_edits(item: bytes, data: bytes, diagonal: int, width: int) -> int:
-    """Fewest edits between ``item`` and any region of ``data``, on ``width`` diagonals from ``diagonal`` on."""
+def banded_edits(item: bytes, data: bytes, diagonal: int, width: int, most: int) -> int:
+    """Fewest edits between ``item`` and any region of ``data``, on ``width``
+    diagonals from ``diagonal`` on; once they exceed ``most``, any number above it."""
     n = len(item) + width
     region = np.full(n, -1, np.int16)
     low, high = max(0, diagonal), min(len(data), diagonal + n)
@@ -130,6 +131,8 @@ def banded_edits(item: bytes, data: bytes, diagonal: int, width: int) -> int:
         through = costs + (region[i : i + width] != c)
         through[:-1] = np.minimum(through[:-1], costs[1:] + 1)
         costs = np.minimum.accumulate(through - steps) + steps
+        if i % 8 == 7 and costs.min() > most:
+            break
     return int(costs.min())
 
 
