@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelmart.session import checkpoint_folder
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Adds ``name`` = 1..n in ``order`` without a global window.
@@ -15,6 +17,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     sequence, and checkpointed (so the tags are computed once); per-partition
     counts (one row per partition) give each partition's offset.
     """
+    checkpoint_folder(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
@@ -31,5 +34,5 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.coalesce("_before", F.lit(0)) + (F.col("_seq") - F.col("_first")) + 1)
         .drop("_part", "_seq", "_first", "_before")
-        .orderBy(name)
+        .sortWithinPartitions(name)  # the partitions themselves are in order already
     )

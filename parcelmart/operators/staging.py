@@ -62,11 +62,11 @@ def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with ``product_category_name_english`` from an exact-match lookup.
 
     The translation table is a fixed list of category names (tens of rows,
-    unique by name), so it is broadcast; the product side never shuffles.
+    unique by name), small enough for Spark to broadcast; the product side never shuffles.
     """
     names = translation.select("product_category_name", "product_category_name_english")
     return (
         products.select(*PRODUCT_COLUMNS)
-        .join(F.broadcast(names), "product_category_name", "left")
+        .join(names, "product_category_name", "left")
         .select(*PRODUCT_COLUMNS, "product_category_name_english")
     )

@@ -77,9 +77,19 @@ LOAD_ID_COLUMN = "_csv_load_id"
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The CSV at ``path``, its columns found by their header names.
+
+    With ``schema``, the result has the declared columns in declared order: a value that doesn't fit
+    its type, and a column that the file lacks, become NULL. Without, types are inferred.
+    """
     reader = spark.read.options(**CSV_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    found = reader.csv(path)
+    return found.select(*[
+        (F.col(f.name) if f.name in found.columns else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in declared
+    ])
 
 
 def read_csv_tables(

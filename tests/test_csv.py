@@ -2,6 +2,7 @@
 
 import os
 
+from parcelmart.sources.csv_export import read_csv_table
 from parcelmart.sources.collections import read_collection_files
 from parcelmart.sources.csv_export import land_documents, load_raw_tables, read_csv_tables
 from parcelmart.sources.tables import current_snapshot, read_table
@@ -103,3 +104,10 @@ def test_csv_to_warehouse_needs_every_model_input(spark, scratch):
     _write(os.path.join(src, "sellers.csv"), "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01000,x,SP\n")
     with pytest.raises(FileNotFoundError, match="market_orders"):
         csv_to_warehouse(spark, src, os.path.join(scratch, "lake"))
+
+
+def test_columns_are_found_by_header_name(spark, scratch):
+    with open(f"{scratch}/sellers.csv", "w", encoding="utf-8") as file:
+        file.write('city,seller_id,zip\n"  são paulo ",s1,01000\nrio,s2,x\n')
+    df = read_csv_table(spark, f"{scratch}/sellers.csv", "seller_id string, zip int, state string, city string")
+    assert [tuple(r) for r in df.collect()] == [("s1", 1000, None, "  são paulo "), ("s2", None, None, "rio")]
