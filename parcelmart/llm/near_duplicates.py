@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmart.llm.components import connected_components
-from parcelmart.llm.texts import bound_batches, stored
+from parcelmart.llm.texts import bound_batches, free_name, stored
 
 SEED = 42
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -115,7 +115,9 @@ def without_near_duplicates(docs: DataFrame, key: str, text: str, words: int = 3
 
     Rows are told apart by a number of their own, so of rows with equal or null keys one stays as well.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    groups = near_duplicate_groups(numbered.select(F.struct(key, "_row").alias("_key"), text), "_key", text, words, max_bits)
-    first = groups.where("_key._row = component_id._row").select("_key._row")
-    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    keyed = numbered.select(F.struct(F.col(key).alias("key"), F.col(row).alias("row")).alias("_key"), F.col(text).alias("_text"))
+    groups = near_duplicate_groups(keyed, "_key", "_text", words, max_bits)
+    first = groups.where("_key.row = component_id.row").select(F.col("_key.row").alias(row))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.texts import bound_batches
+from parcelmart.llm.texts import bound_batches, free_name
 from parcelmart.sources import fs
 
 
@@ -121,15 +121,16 @@ def redact_secrets(versions: DataFrame, text: str, ledger: str, rules: tuple[Rul
     All rows and columns stay, in their order; texts without findings are unchanged, nulls included.
     """
     update_ledger(versions, text, ledger, rules)
-    found = known_findings(versions.sparkSession, ledger, rules).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
-    rows = versions.withColumn("_blob", _blob(text)).join(found, "_blob", "left")
+    blob, spans = free_name(versions, "_blob"), free_name(versions, "_findings")
+    found = known_findings(versions.sparkSession, ledger, rules).toDF(blob, spans)
+    rows = versions.withColumn(blob, _blob(text)).join(found, blob, "left")
     # From the first finding on: keep what lies between findings, and remember where the last one ended.
-    redacted = f"""aggregate(_findings, named_struct('done', '', 'at', 0),
+    redacted = f"""aggregate({spans}, named_struct('done', '', 'at', 0),
         (x, f) -> named_struct(
             'done', if(f.start < x.at, x.done, concat(x.done, substring(`{text}`, x.at + 1, f.start - x.at), '{mark}')),
             'at', greatest(x.at, f.end)),
         x -> concat(x.done, substring(`{text}`, x.at + 1)))"""
-    return rows.withColumn(text, F.expr(f"if(_findings is null, `{text}`, {redacted})")).select(*versions.columns)
+    return rows.withColumn(text, F.expr(f"if({spans} is null, `{text}`, {redacted})")).select(*versions.columns)
 
 
 def _scanner(rules: tuple[Rule, ...]):
