@@ -3,10 +3,11 @@
 A sort-merge join sends every row of a key to one task, so a key holding a
 third of a table (an order landed many times, say) becomes one task doing a
 third of the work. Here keys holding at least ``fraction`` of the rows are
-found exactly with one count per key; at most ``1 / fraction`` keys can pass
-that bar, so the list is small by construction and is broadcast. Rows of
-those keys join the other sides by broadcast where they already sit; all
-other rows take the ordinary shuffled join. Every row goes to exactly one of
+found exactly with one count per key, before the join is planned; at most
+``1 / fraction`` keys can pass that bar, so the list is small by construction.
+Without hot keys the join is a plain one. Otherwise rows of those keys join the
+other sides by broadcast where they already sit; all other rows take the
+ordinary shuffled join. Every row goes to exactly one of
 the two paths, so the result is the same as one plain join.
 """
 
@@ -55,18 +56,18 @@ def join_unique_sides(
 ) -> DataFrame:
     """``big`` joined on ``key`` to each of ``sides`` in turn, each side holding at most one row per key.
 
-    With ``fraction`` None this is the plain chain of joins.
+    With ``fraction`` None this is the plain chain of joins, and no keys are counted.
     """
-    if fraction is None:
+    hot = [] if fraction is None else [r[0] for r in hot_keys(big, key, fraction).collect()]
+    if not hot:
         out = big
         for side in sides:
             out = out.join(side, key, how)
         return out
-    hot = F.broadcast(hot_keys(big, key, fraction))
-    cold = big.join(hot, key, "left_anti")
-    warm = big.join(hot, key, "left_semi")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    cold, warm = big.where(~is_hot), big.where(is_hot)
     for side in sides:
         cold = cold.join(side, key, how)
         # A side has at most one row per key, so its hot part has at most as many rows as there are hot keys.
-        warm = warm.join(F.broadcast(side.join(hot, key, "left_semi")), key, how)
+        warm = warm.join(F.broadcast(side.where(F.col(key).isin(hot))), key, how)
     return cold.unionByName(warm)

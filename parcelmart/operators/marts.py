@@ -97,7 +97,8 @@ def satisfaction_by_delivery(fact: DataFrame) -> DataFrame:
         .groupBy("delivery_status")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.avg("avg_review_score").alias("avg_review_score"),
+            # Summed as decimals: the order of the rows can't change the last digit.
+            (F.sum(F.col("avg_review_score").cast("decimal(20,17)")).cast("double") / F.count("avg_review_score")).alias("avg_review_score"),
             _mean_days("total_delivery_days").alias("avg_delivery_days"),
             _mean_days("delivery_delay_days").alias("avg_delivery_delay_days"),
         )

@@ -56,18 +56,18 @@ def revenue_hierarchy(labelled: DataFrame) -> DataFrame:
 
 
 def top_risk_states(state_risk: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` states by revenue with display names: money to 0 places, rates as % to 1 place."""
+    """Top ``k`` states by revenue: money to 0 places, rates as % to 1 place."""
     return (
         state_risk.orderBy(F.desc("total_revenue"), F.asc("customer_state"))
         .limit(k)
         .select(
-            F.col("customer_state").alias("State"),
-            round_half_even("total_revenue", 0).alias("Total revenue"),
-            F.col("total_orders").alias("Orders"),
-            F.col("late_orders").alias("Late orders"),
-            round_half_even("late_revenue", 0).alias("Late-delivery revenue"),
-            round_half_even(F.col("late_delivery_pct") * 100.0, 1).alias("Late delivery %"),
-            round_half_even(F.col("late_revenue_pct") * 100.0, 1).alias("Late revenue %"),
+            "customer_state",
+            round_half_even("total_revenue", 0).alias("revenue"),
+            F.col("total_orders").alias("orders"),
+            "late_orders",
+            round_half_even("late_revenue", 0).alias("late_revenue"),
+            round_half_even(F.col("late_delivery_pct") * 100.0, 1).alias("late_delivery_percent"),
+            round_half_even(F.col("late_revenue_pct") * 100.0, 1).alias("late_revenue_percent"),
         )
     )
 

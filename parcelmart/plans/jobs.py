@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.delivery import DELIVERY_STATUSES
 from parcelmart.functions.weight import billable_weight_band as band_expr
-from parcelmart.operators import core, marts, quality, reports, staging
+from parcelmart.operators import core, marts, payments, places, quality, reports, staging
 from parcelmart.operators.delivery import delivery_durations as durations_op
 from parcelmart.operators.delivery import delivery_status as status_op
 from parcelmart.operators.ranking import with_position
 from parcelmart.plans import models
+from parcelmart.plans.dashboard import dashboard_figures, refresh_dashboard
 from parcelmart.plans.loads import load_order_documents
 from parcelmart.plans.warehouse import (
     REPORTING,
@@ -154,6 +155,11 @@ def _fact_raw(spark: SparkSession, root: str, *extra: str) -> dict[str, DataFram
     return _raw(spark, root, "market_orders", "order_items", "order_reviews", *extra)
 
 
+def _stage_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact for jobs that read its stage columns alone."""
+    return models.fact(_fact_raw(spark, root), split_hot=False)
+
+
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue, freight and average order value per purchase month."""
     return marts.monthly_sales(models.fact(_fact_raw(spark, root)))
@@ -172,7 +178,7 @@ def satisfaction_by_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_delay_stages(spark: SparkSession, root: str) -> DataFrame:
     """Days in approval, seller handling and transit over late orders, with shares."""
-    return marts.delivery_delay_stages(models.fact(_fact_raw(spark, root)))
+    return marts.delivery_delay_stages(_stage_fact(spark, root))
 
 
 def delivery_revenue_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -271,29 +277,48 @@ def worst_shipping_sellers(spark: SparkSession, root: str) -> DataFrame:
     return reports.worst_shipping_sellers(seller_shortlist(spark, root))
 
 
+def dashboard_from_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the dashboard's marts under a fresh folder, then read every figure from them alone."""
+    out = work_folder(spark, "dashboard")
+    refresh_dashboard(spark, _fact_raw(spark, root, "customers"), out)
+    return dashboard_figures(spark, out)
+
+
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How customers pay, per purchase month, payment type and number of installments."""
+    raw = _raw(spark, root, "order_payments", "market_orders")
+    return payments.payment_mix(raw["order_payments"], raw["market_orders"])
+
+
+def geolocation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customer and seller zip prefixes with a geolocation point, overall and per state."""
+    raw = _raw(spark, root, "customers", "sellers", "geolocation")
+    return places.geolocation_coverage(raw["customers"], raw["sellers"], raw["geolocation"])
+
+
 # ---------------------------------------------------------------- quality and profiling
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a customer id (the check passes when empty)."""
-    return quality.check_not_null(fact_orders(spark, root), "customer_id", carry=("order_id",))
+    return quality.check_not_null(_stage_fact(spark, root), "customer_id", carry=("order_id",))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Order ids seen more than once in the fact, with counts."""
-    return quality.check_unique(fact_orders(spark, root), "order_id")
+    return quality.check_unique(_stage_fact(spark, root), "order_id")
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose customer id has no customer."""
     return quality.check_relationships(
-        fact_orders(spark, root), "customer_id", dim_customer(spark, root), "customer_id", carry=("order_id",)
+        _stage_fact(spark, root), "customer_id", dim_customer(spark, root), "customer_id", carry=("order_id",)
     )
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Delivery outcomes outside the six accepted ones, with counts."""
-    return quality.check_accepted_values(fact_orders(spark, root), "delivery_status", DELIVERY_STATUSES)
+    return quality.check_accepted_values(_stage_fact(spark, root), "delivery_status", DELIVERY_STATUSES)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -303,13 +328,15 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest purchase and delivery times in the fact."""
-    return quality.date_coverage(fact_orders(spark, root))
+    return quality.date_coverage(_stage_fact(spark, root))
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the staged, core and reporting tables a run checks."""
     raw = _fact_raw(spark, root, "customers")
-    fact = models.fact(raw)
+    fact_path = table_location(work_folder(spark, "row-counts"), WAREHOUSE, "fact_orders")
+    write_counted(models.fact(raw), fact_path)
+    fact = read_table(spark, fact_path)
     tables = {
         (WAREHOUSE, "stg_orders"): staging.stg_orders(raw["market_orders"]),
         (WAREHOUSE, "stg_order_items"): staging.stg_order_items(raw["order_items"]),
@@ -332,10 +359,19 @@ def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the warehouse, then report the declared checks run on the built tables."""
+    """Refresh the warehouse, then report the declared checks run on the built tables.
+
+    Marts go by the names of the jobs that build them.
+    """
     out = work_folder(spark, "warehouse")
     refresh_warehouse(spark, _raw(spark, root), out)
-    return read_table(spark, table_location(out, "audit", "quality_report"))
+    built_by = {
+        "mart_seller_performance": "seller_performance",
+        "mart_seller_perf": "seller_item_outcomes",
+        "mart_delivery_delay_stages": "delivery_delay_stages",
+    }
+    report = read_table(spark, table_location(out, "audit", "quality_report"))
+    return report.replace(built_by, subset=["model"]).replace("accepted_values", "accepted", subset=["test"])
 
 
 # ---------------------------------------------------------------- document collections

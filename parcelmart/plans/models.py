@@ -17,13 +17,14 @@ def stages(raw: Raw) -> DataFrame:
     return order_delivery_stages(staging.stg_orders(raw["market_orders"]))
 
 
-def fact(raw: Raw) -> DataFrame:
+def fact(raw: Raw, split_hot: bool = True) -> DataFrame:
+    """The order fact; without ``split_hot`` for jobs that use no item or review column, whose joins Spark drops."""
     orders = raw["market_orders"]
     return core.fact_orders(
         stages(raw),
         staging.stg_order_items(raw["order_items"]),
         staging.stg_order_reviews(raw["order_reviews"]),
-        hot_fraction=session_hot_fraction(orders.sparkSession),
+        hot_fraction=session_hot_fraction(orders.sparkSession) if split_hot else None,
     )
 
 

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from parcelmart.plans.loads import incremental_load, numeric_load_id, upsert_batches
+from parcelmart.plans.loads import column_report, incremental_load, load_collections_to_raw, numeric_load_id, upsert_batches
+from parcelmart.sources.csv_export import land_documents
 from parcelmart.sources.tables import current_snapshot, read_table, write_table
 
 ROWS = "_id string, k string, v long, t timestamp_ntz, _load_id string"
@@ -112,3 +113,24 @@ def test_partitioned_sorted_write_reads_back(spark, scratch):
     assert sorted(entries) == ["_SUCCESS", "_load_id=0", "_load_id=1"]
     back = read_table(spark, path)
     assert back.count() == 20 and back.where("_load_id = '1'").count() == 10
+
+
+def test_documents_without_a_cursor_value_load_once(spark, scratch):
+    target = os.path.join(scratch, "untimed")
+    day = dt.datetime(2018, 1, 2)
+    first = _df(spark, [("a", "x", 1, day, "1"), ("b", "x", 1, None, "1")])
+    assert incremental_load(spark, first, target, "t", ["_id"]).rows_added == 2
+    again = _df(spark, [("a", "x", 1, day, "1"), ("b", "x", 2, None, "1"), ("c", "x", 1, None, "1")])
+    for disposition, added in (("merge", 1), ("append", 0)):
+        assert incremental_load(spark, again, target, "t", ["_id"], disposition=disposition).rows_added == added
+    assert sorted((r["_id"], r["v"]) for r in read_table(spark, target).collect()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_collections_load_with_a_report_of_their_columns(spark, scratch):
+    rows = [(" a\nb", 1.5), ("", float("nan")), (None, None), (" a\nb", 2.5), ("007", 2.5)]
+    landing, raw = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
+    land_documents({"t": spark.createDataFrame(rows, "k string, v double")}, landing)
+    load_collections_to_raw(spark, landing, raw, {"t": "k string, v double"})
+    loaded = read_table(spark, os.path.join(raw, "t")).select("k", "v")
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted([(" a\nb", 1.5), (None, None), (None, None), (" a\nb", 2.5), ("007", 2.5)], key=repr)
+    assert sorted(map(tuple, column_report({"t": loaded}).collect())) == [("t", "k", "text", 3, 2), ("t", "v", "double", 3, 2)]

@@ -48,5 +48,5 @@ def test_top_risk_states_rounding(spark):
         "late_revenue decimal(38,2), late_delivery_pct double, late_revenue_pct double",
     )
     row = reports.top_risk_states(risk).collect()[0]
-    assert (row["Total revenue"], row["Late-delivery revenue"]) == (1000.0, 250.0)
-    assert (row["Late delivery %"], row["Late revenue %"]) == (30.0, 25.0)
+    assert (row["revenue"], row["late_revenue"]) == (1000.0, 250.0)
+    assert (row["late_delivery_percent"], row["late_revenue_percent"]) == (30.0, 25.0)
