@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     MapType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
     _parse_datatype_string,
 )
 
@@ -44,6 +49,7 @@ ORDER_FIELDS = (
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
 )
 
+_TIMES = (DateType, TimestampType, TimestampNTZType)
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -148,6 +154,46 @@ def normalize_document_types(df: DataFrame) -> DataFrame:
     return df.select(*[normalize_value(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
+# Wrappers whose payload is the plain value.
+_PAYLOADS = (
+    "$oid", "$numberInt", "$numberLong", "$numberDouble", "$numberDecimal", "$code", "$symbol", "$regex",
+    "$regularExpression.pattern",
+)
+
+
+def _variant_value(col: Column, target: DataType) -> Column:
+    """``col``, a JSON value of unknown type, as ``target``: a wrapper gives its payload, any other
+    object or list NULL."""
+    at = lambda path, kind: F.try_variant_get(col, "$" + "".join(f"['{p}']" for p in path.split(".") if p), kind)
+    seconds = at("$timestamp.t", "bigint")
+    time = F.coalesce(
+        utc_ntz_from_micros(_date_micros(at("$date", "string"), StringType())), utc_ntz_from_micros(seconds * 1_000_000)
+    )
+    octets = F.unbase64(F.coalesce(at("$binary.base64", "string"), at("$binary", "string")))
+    nested = F.schema_of_variant(col).rlike("^(OBJECT|ARRAY)")
+    plain = F.when(~nested, at("", "string"))
+    text = F.coalesce(*[at(path, "string") for path in _PAYLOADS], plain)
+    if isinstance(target, BinaryType):
+        return F.coalesce(octets, text.cast(target))
+    return F.coalesce(time.try_cast(target), text.try_cast(target)) if isinstance(target, _TIMES) else text.try_cast(target)
+
+
+def shape_of(declared: DataType, known: DataType | None = None) -> DataType:
+    """Shape to parse documents by so that every field of ``declared`` is read.
+
+    Fields of ``known`` keep their type there; the values of others may have any JSON type.
+    """
+    if isinstance(declared, StructType) and (known is None or isinstance(known, StructType)):
+        fields = {f.name: f.dataType for f in known.fields} if known else {}
+        if any(name.startswith("$") for name in fields):
+            return known
+        fields |= {f.name: shape_of(f.dataType, fields.get(f.name)) for f in declared.fields}
+        return StructType([StructField(name, kind) for name, kind in fields.items()])
+    if isinstance(declared, ArrayType) and (known is None or isinstance(known, ArrayType)):
+        return ArrayType(shape_of(declared.elementType, known.elementType if known else None))
+    return known or (declared if isinstance(declared, MapType) else VariantType())
+
+
 def conform_value(col: Column, source: DataType, target: DataType) -> Column:
     """Reshape ``col`` to ``target``: struct fields by name (missing ones NULL), lists element-wise,
     leaves by ``try_cast`` so a value that does not fit becomes NULL."""
@@ -165,8 +211,12 @@ def conform_value(col: Column, source: DataType, target: DataType) -> Column:
         if not isinstance(source, ArrayType):
             return F.lit(None).cast(target)
         return F.transform(col, lambda x: conform_value(x, source.elementType, target.elementType))
-    if isinstance(source, (StructType, ArrayType, MapType)):
+    if isinstance(target, MapType) and source == target:
+        return col
+    if isinstance(source, (StructType, ArrayType, MapType)) or isinstance(target, MapType):
         return F.lit(None).cast(target)
+    if isinstance(source, VariantType):
+        return _variant_value(col, target)
     return col.try_cast(target)
 
 
@@ -182,7 +232,11 @@ def conform_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def read_with_schema(docs: DataFrame, schema: StructType | str, shape: StructType | str = ORDER_DOCUMENT_SHAPE) -> DataFrame:
-    """Parse, normalise and type documents by a declared schema that overrides any projection."""
+    """Parse, normalise and type documents by a declared schema that overrides any projection.
+
+    ``shape`` says how known fields are stored; declared fields beyond it are found as well.
+    """
+    shape = shape_of(as_struct_type(schema), as_struct_type(shape))
     return conform_to_schema(normalize_document_types(parse_documents(docs, shape)), schema)
 
 

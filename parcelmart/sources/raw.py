@@ -55,10 +55,14 @@ def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Its schema is inferred from the Parquet footers on first read and reused
     while the table's modification time is unchanged, so repeated reports
-    skip footer reads when planning.
+    skip footer reads when planning. A store that reports no modification
+    time has its footers read every time.
     """
     path = locate_raw_table(spark, root, name) or table_path(root, name)
-    key = (path, modification_time(spark, path) or 0)
+    modified = modification_time(spark, path)
+    if not modified:
+        return spark.read.parquet(path)
+    key = (path, modified)
     with _schemas_lock:
         schema = _schemas.get(key)
     if schema is not None:

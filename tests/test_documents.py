@@ -1,6 +1,7 @@
 """Extended JSON normalisation and the collection scan operators."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,29 @@ def test_read_with_schema_nulls_misfits(spark, docs):
     assert rows["a5"]["payments"][0]["payment_value"] is None and rows["a5"]["extra"] is None
 
 
+def test_read_with_schema_finds_fields_of_any_shape(spark):
+    docs = spark.createDataFrame(
+        [(WRAPPED,), ('{"_id": {"$oid": "b"}, "amount": "7.25", "at": {"$date": {"$numberLong": "1515542400000"}}, "rule": [1], '
+                      '"lines": [{"ref": 5}, null], "seat": {"row": {"$numberInt": "3"}, "side": "left"}, "tags": {"a": 1}}',), ("{broken",), (None,)],
+        "doc string",
+    )
+    schema = ("_id string, amount decimal(12,2), at timestamp_ntz, seen timestamp_ntz, rule string, blob binary, fn string, "
+              "lines array<struct<ref: string>>, seat struct<row: int, side: string>, tags map<string, int>, payments array<struct<fee: int>>")
+    got = read_with_schema(docs, schema)
+    assert got.schema == spark.createDataFrame([], schema).schema
+    first, second, *rest = [r.asDict(recursive=True) for r in got.collect()]
+    day = dt.datetime(2018, 1, 10)
+    assert first == {
+        "_id": "5f1d7f3b9c1e4a0001a1b2c3", "amount": Decimal("10.50"), "at": day, "seen": day, "rule": "^late", "blob": b"\x01\x02",
+        "fn": "x", "lines": [{"ref": "5f1d7f3b9c1e4a0001a1b2c4"}], "seat": None, "tags": None, "payments": None,
+    }
+    assert second == {
+        "_id": "b", "amount": Decimal("7.25"), "at": day, "seen": None, "rule": None, "blob": None, "fn": None,
+        "lines": [{"ref": "5"}, None], "seat": {"row": 3, "side": "left"}, "tags": {"a": 1}, "payments": None,
+    }
+    assert len(rest) == 2 and all(v is None for r in rest for v in r.values())
+
+
 def test_filter_and_cursor_combine(spark, docs):
     norm = normalized_order_documents(docs)
     cur = C.Cursor("order_purchase_timestamp", dt.datetime(2017, 6, 1), dt.datetime(2018, 1, 10), "max")
