@@ -75,6 +75,17 @@ def register_staging_views(raw: Mapping[str, DataFrame], prefix: str = "") -> di
     return views
 
 
+def by_purchase_month(fact: DataFrame) -> DataFrame:
+    """``fact`` with the orders of a purchase month together and sorted by purchase time.
+
+    Files written so cover short periods, and readers of a period skip the rest by their statistics.
+    Spark splits a large month over several files and puts small ones into one.
+    """
+    month = F.trunc(F.to_date("order_purchase_at"), "month")
+    together = fact.withColumn("_purchase_month", month).hint("rebalance", "_purchase_month")
+    return together.drop("_purchase_month").sortWithinPartitions("order_purchase_at")
+
+
 def build_core(
     spark: SparkSession, views: Mapping[str, DataFrame], root: str, threads: int = DEFAULT_THREADS
 ) -> dict[str, int]:
@@ -83,10 +94,10 @@ def build_core(
         "dim_seller": core.dim_seller(views["stg_sellers"]),
         "dim_products": views["stg_products"],
         "dim_date": core.dim_date(spark),
-        "fact_orders": core.fact_orders(
+        "fact_orders": by_purchase_month(core.fact_orders(
             views["int_order_delivery_stages"], views["stg_order_items"], views["stg_order_reviews"],
             hot_fraction=session_hot_fraction(spark),
-        ),
+        )),
     }
     return write_all(models, lambda name: table_location(root, WAREHOUSE, name), threads)
 

@@ -1,6 +1,9 @@
 """The warehouse refresh writes every model, is repeatable, and runs the declared checks."""
 
-from parcelmart.plans.warehouse import CORE_TABLES, MART_TABLES, refresh_warehouse, table_location
+from pyspark.sql import functions as F
+
+from parcelmart.plans import models
+from parcelmart.plans.warehouse import CORE_TABLES, MART_TABLES, by_purchase_month, refresh_warehouse, table_location
 from parcelmart.sources.raw import read_raw_tables
 from parcelmart.sources.tables import read_table
 from tests.helpers import data_dir
@@ -30,6 +33,19 @@ def test_refresh_twice_gives_identical_tables(spark, scratch):
     assert report[("fact_orders", "order_id", "unique")] > 0
 
 
+def test_orders_of_a_month_lie_together_in_time_order(spark):
+    fact = models.fact(read_raw_tables(spark, data_dir("sf0.001")))
+    laid_out = by_purchase_month(fact)
+    assert laid_out.columns == fact.columns and laid_out.count() == fact.count()
+    places, last = {}, {}
+    for place, at in laid_out.select(F.spark_partition_id(), "order_purchase_at").collect():
+        if at is not None:
+            places.setdefault((at.year, at.month), set()).add(place)
+            assert last.get(place, at) <= at
+            last[place] = at
+    assert len(places) > 1 and all(len(p) == 1 for p in places.values())
+
+
 def test_staging_views_are_registered(spark, scratch):
     raw = read_raw_tables(spark, data_dir("sf0.001"))
     refresh_warehouse(spark, raw, scratch, view_prefix="t_", checks=False)
