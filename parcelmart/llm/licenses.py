@@ -1,7 +1,10 @@
 """License notices in documents, by an exact set-similarity join of text blocks and templates.
 
-A block (a line) holds a notice if it contains at least a given share of the template's distinct
-words. Words are ordered by how many documents hold them, rarest first. If a block holds ``least``
+A block holds a notice if it contains at least a given share of the template's distinct words. For a
+template of ``n`` words, blocks are runs of ``4 * n`` words that start every ``2 * n`` words, whatever
+the line breaks, so a notice lies whole in one block even with as many other words in between.
+
+Words are ordered by how many documents hold them, rarest first. If a block holds ``least``
 words of a template, the first ``size - least + 1`` words of both, in that order, have one in
 common, so only blocks with a rare template word are joined; sizes and the places of that word
 rule out most of these before the words are compared.
@@ -55,18 +58,26 @@ def _phrase_starts(phrase: str) -> str:
     return f"if(size(words) >= {len(parts)} and {needed}, {places}, cast(array() as array<int>))"
 
 
+def _blocks(length: int, words: list[str], least: int) -> str:
+    """SQL expression: blocks of ``words`` for templates of ``length`` words, each as those of ``words`` it holds."""
+    runs = f"transform(sequence(0, greatest(size(words) - 1, 0), {2 * length}), i -> slice(words, i + 1, {4 * length}))"
+    blocks = f"transform({runs}, run -> named_struct('length', {length}, 'block', array_intersect({_literal(words)}, run)))"
+    return f"filter({blocks}, b -> size(b.block) >= {least})"
+
+
 def find_licenses(
     docs: DataFrame, key: str, text: str, templates: Mapping[str, list[str]] = TEMPLATES, phrases: Mapping[str, str] = PHRASES, share: float = 0.9
 ) -> DataFrame:
     """Licenses named in each document.
 
     Returns for every row ``key``, ``n_words``, ``starts`` (per phrase label the word positions where
-    it stands), ``notices`` (labels of templates of which a line holds ``share`` of the words or more)
+    it stands), ``notices`` (labels of templates of which a block holds ``share`` of the words or more)
     and ``containment`` (the highest such share, else 0). A null text counts as empty. Repeated rows
     stay, each with its own result.
     """
     spark = docs.sparkSession
-    sets = [(label, sorted(set(re.findall(r"[a-z0-9]+", t.lower())))) for label, texts in templates.items() for t in texts]
+    split = [(label, re.findall(r"[a-z0-9]+", t.lower())) for label, texts in templates.items() for t in texts]
+    sets, lengths = [(label, sorted(set(words))) for label, words in split], [len(words) for _, words in split]
     least = [math.ceil(share * len(words) - 1e-9) for _, words in sets]
     vocabulary = sorted({w for _, words in sets for w in words})
     starts = F.expr("named_struct(" + ", ".join(f"'{k}', {_phrase_starts(p)}" for k, p in phrases.items()) + ")")
@@ -83,15 +94,17 @@ def find_licenses(
     ordered = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(ordered)}
     prefixes = []
-    for (label, words), n in zip(sets, least):
+    for (label, words), n, length in zip(sets, least, lengths):
         words = sorted(words, key=rank.get)
-        prefixes += [(w, i, label, words, n) for i, w in enumerate(words[: len(words) - n + 1])]
-    prefixes = spark.createDataFrame(prefixes, "word string, i int, label string, template array<string>, least int")
-
-    lines = read.where("text is not null").select("row", F.explode(F.split("text", "\n")).alias("line"))
-    blocks = lines.select("row", F.expr(f"array_intersect({_literal(ordered)}, {words_of('line')})").alias("block"))
-    first = blocks.where(F.size("block") >= min(least)).select("row", "block", F.posexplode("block").alias("j", "word"))
-    near = first.join(F.broadcast(prefixes), "word").where(
+        prefixes += [(length, w, i, label, words, n) for i, w in enumerate(words[: len(words) - n + 1])]
+    prefixes = spark.createDataFrame(prefixes, "length int, word string, i int, label string, template array<string>, least int")
+
+    of_length = {n: [i for i, length in enumerate(lengths) if length == n] for n in sorted(set(lengths))}
+    runs = [_blocks(n, [w for w in ordered if any(w in sets[i][1] for i in same)], min(least[i] for i in same)) for n, same in of_length.items()]
+    texts = read.where("text is not null").select("row", F.expr(words_of("text")).alias("words"))
+    blocks = texts.select("row", F.explode(F.expr(f"concat({', '.join(runs)})"))).select("row", "col.length", "col.block")
+    first = blocks.select("row", "length", "block", F.posexplode("block").alias("j", "word"))
+    near = first.join(F.broadcast(prefixes), ["length", "word"]).where(
         "size(block) >= least and j <= size(block) - least and least(size(template) - i, size(block) - j) >= least"
     )
     held = near.withColumn("held", F.size(F.array_intersect("template", "block"))).where("held >= least")

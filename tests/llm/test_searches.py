@@ -36,6 +36,19 @@ def test_license_notices_and_phrases(spark):
     assert find_licenses(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_license_notices_over_several_lines(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\r\n// License, v. 2.0. If a copy",
+    }
+    # At every distance from the start, so that every place in a block occurs.
+    rows = [(label, "word " * n + text + " word" * (60 - n)) for label, text in notices.items() for n in range(60)]
+    rows.append(("", (" word" * 80).join(notices["mpl-2"].split())))
+    found = find_licenses(spark.createDataFrame(rows, "label string, text string"), "label", "text").collect()
+    assert len(found) == 181 and all(r.notices == [r.label] * bool(r.label) for r in found)
+
+
 def test_languages_are_learned_and_told_apart(spark):
     texts = {"en": "the weather was fine and they went out", "de": "das wetter war schön und sie gingen hinaus"}
     labelled = spark.createDataFrame([(i, t, k) for i in range(5) for k, t in texts.items()] + [(9, None, "en"), (9, "x", None)], "id long, text string, lang string")
