@@ -26,14 +26,23 @@ from parcelmart.llm.texts import stored
 # Wording of common notices, by label.
 TEMPLATES = {
     "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "apache-2": ["Licensed under the Apache License, Version 2.0"],
+    "apache-2": [
+        "Licensed under the Apache License, Version 2.0",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3"],
+    "gpl": [
+        "This work is licensed under the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see",
+    ],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at"],
 }
 # Phrases that name a license wherever they stand.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+# Notices of these licenses differ from another's in the name only: its own name, and the names that rule it out if alone.
+NAMES = {"gpl": ("gnu general public license", [f"gnu {kind} general public license" for kind in ("lesser", "library", "affero")])}
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -102,12 +111,15 @@ def find_licenses(
     of_length = {n: [i for i, length in enumerate(lengths) if length == n] for n in sorted(set(lengths))}
     runs = [_blocks(n, [w for w in ordered if any(w in sets[i][1] for i in same)], min(least[i] for i in same)) for n, same in of_length.items()]
     texts = read.where("text is not null").select("row", F.expr(words_of("text")).alias("words"))
-    blocks = texts.select("row", F.explode(F.expr(f"concat({', '.join(runs)})"))).select("row", "col.length", "col.block")
-    first = blocks.select("row", "length", "block", F.posexplode("block").alias("j", "word"))
+    named = lambda name: f"size({_phrase_starts(name)}) > 0"
+    others = [f"if(not {named(own)} and ({' or '.join(map(named, names))}), '{label}', null)" for label, (own, names) in NAMES.items()]
+    texts = texts.withColumn("others", F.expr(f"array_compact(array({', '.join(others)}))"))
+    blocks = texts.select("row", "others", F.explode(F.expr(f"concat({', '.join(runs)})"))).select("row", "others", "col.length", "col.block")
+    first = blocks.select("row", "others", "length", "block", F.posexplode("block").alias("j", "word"))
     near = first.join(F.broadcast(prefixes), ["length", "word"]).where(
         "size(block) >= least and j <= size(block) - least and least(size(template) - i, size(block) - j) >= least"
     )
-    held = near.withColumn("held", F.size(F.array_intersect("template", "block"))).where("held >= least")
+    held = near.withColumn("held", F.size(F.array_intersect("template", "block"))).where("held >= least and not array_contains(others, label)")
     found = held.groupBy("row").agg(
         F.sort_array(F.collect_set("label")).alias("notices"), F.max(F.col("held") / F.size("template")).alias("containment")
     )

@@ -49,6 +49,17 @@ def test_license_notices_over_several_lines(spark):
     assert len(found) == 181 and all(r.notices == [r.label] * bool(r.label) for r in found)
 
 
+def test_standard_license_headers(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    apache = 'you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n'
+    rows = [("gpl", gnu.format("")), ("", gnu.format("Lesser ")), ("", gnu.format("Affero ")), ("apache-2", apache)]
+    found = find_licenses(spark.createDataFrame(rows, "label string, text string"), "label", "text").collect()
+    assert len(found) == 4 and all(r.notices == [r.label] * bool(r.label) for r in found)
+
+
 def test_languages_are_learned_and_told_apart(spark):
     texts = {"en": "the weather was fine and they went out", "de": "das wetter war schön und sie gingen hinaus"}
     labelled = spark.createDataFrame([(i, t, k) for i in range(5) for k, t in texts.items()] + [(9, None, "en"), (9, "x", None)], "id long, text string, lang string")
