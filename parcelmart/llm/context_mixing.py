@@ -1,10 +1,15 @@
 """Score texts with a bit-wise context-mixing language model.
 
-The next bit of a text is predicted from counts kept for hashed contexts of one to four bytes. The
-predictions are mixed in the logistic domain by weights that a gate selects (the place of the bit in
-its byte, and how well the longest context is known), and an adaptive map then corrects the mixed
-probability. The counts come from all training texts. Weights and map are learned online, bit by
-bit in text order; while texts are scored they are frozen, so a score doesn't depend on other texts.
+The next bit of a text is predicted from the counts of contexts of one to four bytes in all training
+texts. The predictions are mixed in the logistic domain by weights that a gate selects (the place of
+the bit in its byte, and how well the longest context is known), and an adaptive map then corrects the
+mixed probability. Weights and map learn from every bit of the text they score. Each text starts from
+the same values, so a score doesn't depend on other texts
+that are scored.
+
+The counts are a table of whole contexts that grows with the training texts. Texts are dealt to groups
+of similar length, and each group is joined to the counts of its own contexts. The texts of a group are
+read side by side, a bit of each at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +17,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +28,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from parcelmart.llm.texts import bound_batches, stored
 
 ORDERS = (1, 2, 3, 4)
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
-LEVELS, STEPS = 3, 24
-PRIOR = 0.2
+LEVELS, CELLS = 3, 25
+PRIOR, RATE = 0.2, 0.02
+GROUP_BYTES, GROUP_ROWS = 32 << 20, 2000
+# Four 32-bit numbers, one for each order, moved as one value.
+_FOUR = np.complex128
 _GAP = 4
 _PART = 1 << 20
-_ROWS = 256
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -61,109 +65,158 @@ def _windows(group: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndar
     keep = np.ones(lengths.sum(), bool)
     starts = np.cumsum(lengths) - lengths
     keep[(starts[:, None] + np.arange(_GAP)).ravel()] = False
-    return windows[np.flatnonzero(keep) - _GAP], np.repeat(owners, lengths - _GAP)
+    return _context_first(windows[np.flatnonzero(keep) - _GAP]), np.repeat(owners, lengths - _GAP)
 
 
-def _bits(windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For each of the eight bits of the last byte: its place, the bits, and the slot of every context."""
-    byte = windows >> np.uint64(32)
-    contexts = [((windows & np.uint64((1 << 32) - 1)) >> np.uint64(8 * (4 - k)) << np.uint64(8)) for k in ORDERS]
-    node = np.ones(len(windows), np.uint64)
-    for place in range(8):
-        bit = (byte >> np.uint64(7 - place)) & np.uint64(1)
-        yield place, bit, [((c | node) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS) for c in contexts]
-        node = node << np.uint64(1) | bit
+def _context_first(windows: np.ndarray) -> np.ndarray:
+    """Windows with the byte to predict lowest and the one before it highest, so those that end alike sort together."""
+    return (windows & np.uint64((1 << 32) - 1)) << np.uint64(8) | windows >> np.uint64(32)
 
 
-def count_bits(texts: Sequence[bytes], counts: np.ndarray) -> None:
-    """Add the bits of ``texts`` to ``counts[order, slot, bit]``; equal windows are counted once with their number."""
-    for windows, _ in _parts(texts):
-        found, times = np.unique(windows, return_counts=True)
-        for _, bit, slots in _bits(found):
-            for k, slot in enumerate(slots):
-                counts[k] += np.bincount(slot << np.uint64(1) | bit, times, 2 * SLOTS).reshape(SLOTS, 2)
+def _context(windows: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes before the one to predict, marked with their number."""
+    return windows >> np.uint64(8 * (5 - order)) | np.uint64(order << 32)
 
 
-@dataclass
-class ContextMixer:
-    """``stretched[order, slot]``: log odds of a set bit; ``level[slot]``: how often the longest context was seen."""
-
-    stretched: np.ndarray
-    level: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((8, LEVELS, len(ORDERS)), 0.4, np.float32))
-    refined: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-12, 12, STEPS + 1, dtype=np.float32), (8, 1)))
-
-    @classmethod
-    def of_slots(cls, stretched: np.ndarray, seen: np.ndarray) -> ContextMixer:
-        """From the log odds of every slot, and the number of bits counted for the longest context."""
-        return cls(stretched, (seen > 0).astype(np.uint8) + (seen > 8))
-
-    def _mixed(self, place: int, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        slots = [s.view(np.int64) for s in slots]
-        inputs = [t.take(s) for t, s in zip(self.stretched, slots)]
-        level = self.level.take(slots[-1])
-        mixed = np.clip(sum(x * w.take(level) for x, w in zip(inputs, self.weights[place].T)), -11.9, 11.9)
-        cell = ((mixed + 12) * (STEPS / 24) + 0.5).astype(np.intp)
-        return inputs, level, mixed, cell
-
-    def learn(self, texts: Sequence[bytes], batch: int = 2048, rate: float = 0.02) -> ContextMixer:
-        """Online gradient steps for the weights and the map over ``texts`` in their order."""
-        for windows, _ in _parts(texts):
-            for at in range(0, len(windows), batch):
-                for place, bit, slots in _bits(windows[at : at + batch]):
-                    inputs, level, mixed, cell = self._mixed(place, slots)
-                    error = bit - 1 / (1 + np.exp(-mixed))
-                    for g in range(LEVELS):
-                        if (here := level == g).any():
-                            self.weights[place, g] += [rate * (x[here] * error[here]).mean() for x in inputs]
-                    error = bit - 1 / (1 + np.exp(-self.refined[place][cell]))
-                    np.add.at(self.refined[place], cell, (rate * error).astype(np.float32))
-        return self
-
-    def bits(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Information in each text, its end included, in bits."""
-        total = np.zeros(len(texts))
-        for windows, owners in _parts(texts):
-            # Sorted with their positions (below 2 ** 24) in the low bits, equal windows come together.
-            order = np.sort(windows << np.uint64(24) | np.arange(len(windows), dtype=np.uint64))
-            first = np.diff(order >> np.uint64(24), prepend=np.uint64(1 << 41)) != 0
-            found = order[first] >> np.uint64(24)
-            cost = np.zeros(len(found), np.float32)
-            for place, bit, slots in _bits(found):
-                _, _, mixed, cell = self._mixed(place, slots)
-                odds = (mixed + self.refined[place].take(cell)) * np.float32(0.5)
-                cost += np.log1p(np.exp(np.where(bit == 1, -odds, odds)))
-            total += np.bincount(owners[order & np.uint64((1 << 24) - 1)], np.repeat(cost, np.diff(np.flatnonzero(first), append=len(order))), len(texts)) / math.log(2)
-        return total
-
-
-def train_mixer(training: DataFrame, key: str, text: str, most: int = 300, longest: int = 30_000) -> ContextMixer:
-    """Counts from every row of ``training``; weights and map from about ``most`` of its texts of up to
-    ``longest`` characters, chosen by the hash of their key. The counts have a fixed size."""
+def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
+
+
+def context_counts(training: DataFrame, text: str) -> DataFrame:
+    """``context, nexts``: for every context in ``training`` the bytes that follow it, each as ``256 * count + byte``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), SLOTS, 2))
         for batch in batches:
-            count_bits([(t.as_py() or "").encode("utf-8", "replace") for t in batch[0]], counts)
-        flat = counts.reshape(-1, 2)
-        used = np.flatnonzero(flat.any(axis=1))
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            columns = [part.astype(np.int32), *flat[part].T.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "zeros", "ones"])
-
-    counted = bound_batches(training).select(text).mapInArrow(count, "slot int, zeros long, ones long")
-    odds = F.log((F.sum("ones") + PRIOR) / (F.sum("zeros") + PRIOR)).cast("float")
-    rows = counted.groupBy("slot").agg(odds.alias("odds"), F.least(F.sum("ones") + F.sum("zeros"), F.lit(9)).cast("byte").alias("seen")).toArrow()
-    slots = rows["slot"].to_numpy()
-    stretched, seen = np.zeros(len(ORDERS) * SLOTS, np.float32), np.zeros(len(ORDERS) * SLOTS, np.int8)
-    stretched[slots], seen[slots] = rows["odds"].to_numpy(), rows["seen"].to_numpy()
-    mixer = ContextMixer.of_slots(stretched.reshape(len(ORDERS), SLOTS), seen[-SLOTS:])
-    share = min(1.0, most / max(1, training.count()))
-    sample = training.where((F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000) & (F.length(text) <= longest))
-    return mixer.learn([r[0].encode("utf-8", "replace") for r in sample.orderBy(key, text).select(text).collect()])
-
-
-def score_texts(docs: DataFrame, key: str, text: str, held_out: str, most: int = 300) -> DataFrame:
+            parts = [np.unique(w, return_counts=True) for w, _ in _parts([(t.as_py() or "").encode("utf-8", "replace") for t in batch[0]])]
+            if parts:
+                windows, times = _summed(*map(list, zip(*parts)))
+                for order in ORDERS:
+                    keys, n = _summed([_context(windows, order) << np.uint64(8) | windows & np.uint64(255)], [times])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    counted = bound_batches(training).select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.groupBy(F.shiftright("key", 8).alias("context")).agg(F.collect_list(F.expr("n * 256 + (key & 255)")).alias("nexts"))
+
+
+def asked_contexts(docs: DataFrame, group: str, text: str) -> DataFrame:
+    """``part, context``: every context in the texts of each group."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch[0].to_numpy().astype(np.uint64)
+            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch[1]]
+            found = [np.unique(groups[owners] << np.uint64(32) | windows >> np.uint64(8)) for windows, owners in _parts(texts)]
+            if found:
+                found = np.unique(np.concatenate(found))
+                for order in ORDERS:
+                    contexts = _context((found & np.uint64((1 << 32) - 1)) << np.uint64(8), order)
+                    part = found >> np.uint64(32)
+                    # Contexts of one group that end alike stand together.
+                    new = np.flatnonzero(np.diff(contexts, prepend=np.uint64(0)).astype(bool) | np.diff(part, prepend=np.uint64(1 << 40)).astype(bool))
+                    yield pa.RecordBatch.from_arrays([pa.array(part[new].astype(np.int32)), pa.array(contexts[new].view(np.int64))], ["part", "context"])
+
+    return bound_batches(docs).select(group, text).mapInArrow(ask, "part int, context long").distinct()
+
+
+class ContextMixer:
+    """Counts of contexts, and the weights and map that every text starts with."""
+
+    def __init__(self, contexts: np.ndarray, nexts: pa.ListArray, start: np.ndarray | None = None):
+        packed = nexts.flatten().to_numpy()
+        keys = np.repeat(contexts, nexts.value_lengths().to_numpy()) << 8 | packed & 255
+        order = np.argsort(keys)
+        self.keys = keys[order].astype(np.uint64)
+        self.before = np.concatenate([[0], np.cumsum(packed[order] >> 8)])
+        size = 8 * LEVELS * len(ORDERS)
+        if start is None:
+            start = np.concatenate([np.full(size, 0.4), np.tile(np.linspace(-12, 12, CELLS), 8)])
+        self.weights = start[:size].reshape(8, 1, LEVELS, len(ORDERS)).astype(np.float32)
+        self.map = start[size:].reshape(8, 1, CELLS).astype(np.float32)
+
+    def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each place of a bit and window: log odds by order, level of the longest context, and the bit."""
+        odds = np.empty((8, len(windows), len(ORDERS)), np.float32)
+        level = np.empty((8, len(windows)), np.int64)
+        bits = np.stack([windows >> np.uint64(7 - place) & np.uint64(1) for place in range(8)]).astype(bool)
+        for k, order in enumerate(ORDERS):
+            at = _context(windows, order) << np.uint64(8)
+            low, high = (self.before[np.searchsorted(self.keys, x)] for x in (at, at + np.uint64(256)))
+            for place, bit in enumerate(bits):
+                middle = at + np.uint64(128 >> place)
+                half = self.before[np.searchsorted(self.keys, middle)]
+                odds[place, :, k] = np.log((high - half + PRIOR) / (half - low + PRIOR))
+                if order == ORDERS[-1]:
+                    level[place] = (high > low).astype(int) + (high - low > 8)
+                at, low, high = np.where(bit, middle, at), np.where(bit, half, low), np.where(bit, high, half)
+        return odds, level, bits.astype(np.float32)
+
+    def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Information in each text, its end included, in bits; and the weights and map each ends with."""
+        order = np.array(sorted(range(len(texts)), key=lambda i: -len(texts[i])), np.int64)
+        lengths = np.array([len(texts[i]) + 1 for i in order])
+        data = b"".join(b"\0" * _GAP + texts[i] + b"\0" for i in order) + b"\0\0\0"
+        every = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
+        starts = np.cumsum(lengths + _GAP) - lengths - _GAP
+        weights = np.repeat(self.weights, len(texts), 1).reshape(8, -1).view(_FOUR)
+        maps = np.repeat(self.map.swapaxes(1, 2), len(texts), 2).reshape(8, -1)
+        ones, low, middle, half, rate = np.ones(len(ORDERS), np.float32), *np.array([-11.9, 12.5, 0.5, RATE], np.float32)
+        cost, rows, at = np.zeros(len(texts)), np.arange(len(texts)), 0
+        while at < lengths[0]:
+            active = int(np.searchsorted(-lengths, -at))
+            steps = min(int(lengths[0]) - at, max(1, _PART // active))
+            places = np.minimum(np.arange(at, at + steps)[:, None], lengths[:active] - 1) + starts[:active]
+            windows, ids = np.unique(_context_first(every[places] & np.uint64((1 << 40) - 1)), return_inverse=True)
+            odds, level, bits = self._inputs(windows)
+            # All that a byte needs stands together in memory.
+            odds = np.ascontiguousarray(odds.view(_FOUR)[..., 0].T)
+            level, bits = np.ascontiguousarray(level.T.astype(np.int8)), np.ascontiguousarray(bits.T.astype(np.int8))
+            for step, found in enumerate(ids.reshape(steps, active), at):
+                n = int(np.searchsorted(-lengths, -step))
+                found, row = found[:n], rows[:n]
+                inputs, chance = np.ascontiguousarray(odds.take(found, 0).T), np.ones(n)
+                gates, sets = level.take(found, 0).T + row * LEVELS, bits.take(found, 0).T.astype(np.float32)
+                for place in range(8):
+                    x, gate, bit = inputs[place].view(np.float32), gates[place], sets[place]
+                    w = weights[place].take(gate).view(np.float32)
+                    mixed = np.minimum(np.maximum((x * w).reshape(n, -1) @ ones, low), -low)
+                    cell = row + (mixed + middle).astype(np.int32) * len(texts)
+                    refined = maps[place].take(cell)
+                    chance += chance * np.exp((mixed + refined) * (half - bit))
+                    error = rate * (bit - 1 / (1 + np.exp(-mixed)))
+                    weights[place][gate] = (w + x * np.repeat(error, len(ORDERS))).view(_FOUR)
+                    maps[place][cell] = refined + rate * (bit - 1 / (1 + np.exp(-refined)))
+                cost[:n] += np.log(chance)
+            at += steps
+        weights = weights.view(np.float32).reshape(8, len(texts), -1).swapaxes(0, 1)
+        maps = maps.reshape(8, CELLS, len(texts)).transpose(2, 0, 1)
+        ends = np.concatenate([weights.reshape(len(texts), -1), maps.reshape(len(texts), -1)], 1)
+        back = np.argsort(order)
+        return cost[back] / math.log(2), ends[back]
+
+
+def in_groups(docs: DataFrame, key: str, text: str, group: str) -> DataFrame:
+    """``docs`` with a number ``group`` shared by texts of similar length, about ``GROUP_BYTES`` and ``GROUP_ROWS`` at most."""
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    kind = F.floor(F.log2(size + 1)).cast("int")
+    first, groups = 0, []
+    for k, n_bytes, n in docs.groupBy(kind).agg(F.sum(size), F.count("*")).collect():
+        count = max(-(-n_bytes // GROUP_BYTES), -(-n // GROUP_ROWS))
+        groups += [F.lit(k), F.array(F.lit(first), F.lit(count))]
+        first += count
+    if not groups:
+        return docs.withColumn(group, F.lit(0))
+    dealt = F.create_map(*groups)[kind]
+    return docs.withColumn(group, (dealt[0] + F.pmod(F.xxhash64(key, text), dealt[1])).cast("int"))
+
+
+def _mixer(counts: pa.Table, start: np.ndarray | None = None) -> ContextMixer:
+    counts = counts.combine_chunks()
+    nexts = counts["nexts"].combine_chunks()
+    return ContextMixer(counts["context"].to_numpy(), nexts if isinstance(nexts, pa.Array) else pa.concat_arrays(nexts.chunks), start)
+
+
+def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFrame:
     """Log probability of every text under the mixed model and under single words.
 
     ``held_out`` is a boolean column; both models learn from the rows where it is false. Returns
@@ -171,25 +224,28 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str, most: int =
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end; ``base_score``
     gives each the add-one share of its count. A null text counts as empty. Repeated rows stay.
     """
-    mixer = train_mixer(docs.where(~F.col(held_out)), key, text, most)
+    rows = docs.select(F.col(key).alias("key"), F.col(held_out).alias("held_out"), F.col(text).alias("text"))
+    rows = in_groups(rows, "key", "text", "part")
+    model = stored(context_counts(rows.where("not held_out"), "text"), "context-counts")
+    counts = stored(asked_contexts(rows, "part", "text").join(model, "context"), "asked-counts")
     schema = StructType([docs.schema[key]]).add("held_out", "boolean").add("row", "long").add("bits", "double").add("n_bytes", "long")
     schema.add("n_tokens", "long").add("words", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch["text"]]
-            tokens = [Counter(t.translate(_LOWER).split()) | Counter([b""]) for t in texts]
-            ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-            words = np.fromiter((xxhash.xxh64_intdigest(w) for c in tokens for w in c), np.uint64, ends[-1]).view(np.int64)
-            times = np.fromiter((n for c in tokens for n in c.values()), np.int32, ends[-1])
-            columns = [
-                batch["key"], batch["held_out"], batch["row"], pa.array(mixer.bits(texts)), pa.array([len(t) for t in texts], pa.int64()),
-                pa.array([c.total() for c in tokens], pa.int64()), pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, times),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    rows = docs.select(F.col(key).alias("key"), F.col(held_out).alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    texts = stored(bound_batches(rows).mapInArrow(read, schema), "scored-texts")
+    def read(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = [(t.as_py() or "").encode("utf-8", "replace") for t in rows["text"]]
+        tokens = [Counter(t.translate(_LOWER).split()) | Counter([b""]) for t in texts]
+        ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+        words = np.fromiter((xxhash.xxh64_intdigest(w) for c in tokens for w in c), np.uint64, ends[-1]).view(np.int64)
+        times = np.fromiter((n for c in tokens for n in c.values()), np.int32, ends[-1])
+        bits = _mixer(counts).read(texts)[0] if texts else np.zeros(0)
+        columns = [
+            rows["key"], rows["held_out"], rows["row"], pa.array(bits), pa.array([len(t) for t in texts], pa.int64()),
+            pa.array([c.total() for c in tokens], pa.int64()), pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, times),
+        ]
+        return pa.table(columns, schema.names)
+
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    texts = stored(rows.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(read, schema), "scored-texts")
     tokens = texts.select("row", "held_out", F.inline(F.arrays_zip("words", "times"))).toDF("row", "held_out", "word", "n")
     counts = stored(tokens.where("not held_out").groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()

@@ -1,8 +1,9 @@
 """Searches and models on rows made up here: nulls, empty texts, repeated rows, empty tables."""
 
 import math
+import random
 
-from parcelmart.llm.context_mixing import score_texts
+from parcelmart.llm.context_mixing import context_counts, score_texts
 from parcelmart.llm.decontamination import contaminated, without_contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import find_licenses
@@ -77,3 +78,13 @@ def test_base_score_counts_training_words(spark):
     got = sorted((r.id, r.n_tokens, r.n_known, r.base_score) for r in found)
     assert [g[:3] for g in got] == [e[:3] for e in expected]
     assert all(math.isclose(g[3], e[3]) for g, e in zip(got, expected)) and all(r.score < 0 for r in found)
+
+
+def test_every_context_has_its_own_count(spark):
+    r = random.Random(3)
+    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=3000)) for _ in range(200)]
+    counts = context_counts(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    expected = {("\0" * 4 + t)[i : i + 4] for t in texts for i in range(len(t) + 1)}
+    # More than a table of 2 ** 19 places would keep apart.
+    assert counts.where("context >> 32 = 4").count() == len(expected) > 2**19
+    assert counts.selectExpr("sum(aggregate(nexts, 0L, (a, x) -> a + (x >> 8)))").first()[0] == 4 * 200 * 3001
