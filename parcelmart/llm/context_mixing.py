@@ -4,7 +4,7 @@ The next bit of a text is predicted from the counts of contexts of one to four b
 texts. The predictions are mixed in the logistic domain by weights that a gate selects (the place of
 the bit in its byte, and how well the longest context is known), and an adaptive map then corrects the
 mixed probability. Weights and map learn from every bit of the text they score. Each text starts from
-the same values, so a score doesn't depend on other texts
+the same values, the mean of what all training texts end with, so a score doesn't depend on other texts
 that are scored.
 
 The counts are a table of whole contexts that grows with the training texts. Texts are dealt to groups
@@ -210,6 +210,22 @@ def in_groups(docs: DataFrame, key: str, text: str, group: str) -> DataFrame:
     return docs.withColumn(group, (dealt[0] + F.pmod(F.xxhash64(key, text), dealt[1])).cast("int"))
 
 
+def learned_start(training: DataFrame, counts: DataFrame) -> np.ndarray:
+    """Mean of the weights and maps that the texts of ``training`` (``part, text``) end with, by their length."""
+
+    def learn(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = [(t.as_py() or "").encode("utf-8", "replace") for t in texts["text"]]
+        if not texts:
+            return pa.table({"sums": pa.array([], pa.list_(pa.float64())), "n": pa.array([], pa.int64())})
+        sizes = np.array([len(t) + 1 for t in texts])
+        _, ends = _mixer(counts).read(texts)
+        return pa.table({"sums": pa.array([sizes @ ends.astype(float)], pa.list_(pa.float64())), "n": pa.array([sizes.sum()], pa.int64())})
+
+    ends = training.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(learn, "sums array<double>, n long")
+    means = ends.select("n", F.posexplode("sums")).groupBy("pos").agg(F.sum("col") / F.sum("n")).orderBy("pos").collect()
+    return np.array([r[1] for r in means]) if means else None
+
+
 def _mixer(counts: pa.Table, start: np.ndarray | None = None) -> ContextMixer:
     counts = counts.combine_chunks()
     nexts = counts["nexts"].combine_chunks()
@@ -228,6 +244,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFram
     rows = in_groups(rows, "key", "text", "part")
     model = stored(context_counts(rows.where("not held_out"), "text"), "context-counts")
     counts = stored(asked_contexts(rows, "part", "text").join(model, "context"), "asked-counts")
+    start = learned_start(rows.where("not held_out").select("part", "text"), counts)
     schema = StructType([docs.schema[key]]).add("held_out", "boolean").add("row", "long").add("bits", "double").add("n_bytes", "long")
     schema.add("n_tokens", "long").add("words", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
 
@@ -237,7 +254,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFram
         ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         words = np.fromiter((xxhash.xxh64_intdigest(w) for c in tokens for w in c), np.uint64, ends[-1]).view(np.int64)
         times = np.fromiter((n for c in tokens for n in c.values()), np.int32, ends[-1])
-        bits = _mixer(counts).read(texts)[0] if texts else np.zeros(0)
+        bits = _mixer(counts, start).read(texts)[0] if texts else np.zeros(0)
         columns = [
             rows["key"], rows["held_out"], rows["row"], pa.array(bits), pa.array([len(t) for t in texts], pa.int64()),
             pa.array([c.total() for c in tokens], pa.int64()), pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, times),

@@ -3,7 +3,10 @@
 import math
 import random
 
-from parcelmart.llm.context_mixing import context_counts, score_texts
+import numpy as np
+import pyarrow as pa
+
+from parcelmart.llm.context_mixing import ContextMixer, context_counts, score_texts
 from parcelmart.llm.decontamination import contaminated, without_contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import find_licenses
@@ -88,3 +91,38 @@ def test_every_context_has_its_own_count(spark):
     # More than a table of 2 ** 19 places would keep apart.
     assert counts.where("context >> 32 = 4").count() == len(expected) > 2**19
     assert counts.selectExpr("sum(aggregate(nexts, 0L, (a, x) -> a + (x >> 8)))").first()[0] == 4 * 200 * 3001
+
+
+def slow_bits(mixer, text):
+    """The same model, one bit after the other."""
+    count = dict(zip(mixer.keys.tolist(), np.diff(mixer.before).tolist()))
+    weights, maps, total = mixer.weights[:, 0].astype(float), mixer.map[:, 0].astype(float), 0
+    data = b"\0" * 4 + text + b"\0"
+    for i in range(4, len(data)):
+        low, width = 0, 256
+        for place in range(8):
+            width //= 2
+            x = []
+            for order in (1, 2, 3, 4):
+                at = (order << 32 | int.from_bytes(data[i - order : i], "little")) << 8
+                zeros, ones = (sum(count.get(at + b, 0) for b in range(s, s + width)) for s in (low, low + width))
+                x.append(math.log((ones + 0.2) / (zeros + 0.2)))
+            level = (zeros + ones > 0) + (zeros + ones > 8)
+            bit = data[i] >> (7 - place) & 1
+            mixed = min(max(weights[place, level] @ x, -11.9), 11.9)
+            cell = int(mixed + 12.5)
+            refined = maps[place, cell]
+            total += math.log2(1 + math.exp((mixed + refined) * (0.5 - bit)))
+            weights[place, level] += 0.02 * (bit - 1 / (1 + math.exp(-mixed))) * np.array(x)
+            maps[place, cell] += 0.02 * (bit - 1 / (1 + math.exp(-refined)))
+            low += bit * width
+    return total
+
+
+def test_weights_learn_from_every_bit_of_a_text(spark):
+    texts = [b"the cat sat on the mat. " * 20, b"", b"a dog", "ein schöner Tag ".encode() * 9]
+    rows = context_counts(spark.createDataFrame([(t.decode(),) for t in texts[:3]], "text string"), "text").collect()
+    mixer = ContextMixer(np.array([r.context for r in rows]), pa.array([r.nexts for r in rows]))
+    found, _ = mixer.read(texts)
+    assert np.allclose(found, [slow_bits(mixer, t) for t in texts], rtol=1e-3)
+    assert np.allclose(found[::-1], mixer.read(texts[::-1])[0], rtol=1e-5)
