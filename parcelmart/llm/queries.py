@@ -19,6 +19,7 @@ from parcelmart.llm.licenses import PHRASES, find_licenses
 from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
+from parcelmart.llm.sequence_files import encoded, in_key_order, read_sequences, write_sequences
 from parcelmart.llm.texts import bound_batches, read_table
 from parcelmart.llm.warc import read_records, with_revisits, write_bundles
 from parcelmart.session import work_folder
@@ -110,3 +111,16 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document, learned from six folds in seven."""
     docs = read_table(spark, root, "documents").withColumn("held_out", _fold("doc_id", 7) == 2)
     return score_texts(docs, "doc_id", "text", "held_out")
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of every document to record files in id order, and report what reads back.
+
+    Id 0 ends each document. ``start`` is the place of a document in the whole stream of ids.
+    """
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    docs, folder = read_table(spark, root, "documents").select("doc_id", "text"), work_folder(spark, "token-ids")
+    sequences = encoded(in_key_order(docs, "doc_id", "text"), "doc_id", "text", vocabulary, end_id=0)
+    return read_sequences(write_sequences(sequences, "key", "ids", folder), folder).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
