@@ -9,8 +9,9 @@ table of its own that names the file and place of every record.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,17 @@ def _slices(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(bounds, bounds[1:]) if a < b)
 
 
+def _filled(column: pa.Array, to_ids: Callable) -> Iterator[tuple[slice, list[bytes]]]:
+    """The ids of consecutive rows, ``SLICE_BYTES`` at a time."""
+    first, found, size = 0, [], 0
+    for at, value in enumerate(column, 1):
+        found.append(to_ids(value.as_py()))
+        size += len(found[-1])
+        if size >= SLICE_BYTES or at == len(column):
+            yield slice(first, at), found
+            first, found, size = at, [], 0
+
+
 def in_key_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``docs`` sorted by ``key`` over partitions of about ``TASK_BYTES`` of text.
 
@@ -131,60 +143,52 @@ def in_key_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     return placed.repartitionByRange(tasks, key, place).sortWithinPartitions(key, place).drop(place)
 
 
-def encoded(docs: DataFrame, key: str, text: str, tokenizer_json: str, end_id: int | None = None) -> DataFrame:
-    """``key`` (the column ``key``) and ``ids`` (little-endian unsigned 32-bit integers) of every text,
-    in the rows' order.
-
-    ``end_id`` is added to each sequence. A null text counts as empty.
-    """
+def text_to_ids(tokenizer_json: str, end_id: int | None = None) -> Callable[[str | None], bytes]:
+    """Function from a text to its token ids, closed by ``end_id``. A null text counts as empty."""
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
-    schema = StructType().add("key", docs.schema[key].dataType).add("ids", "binary")
+    return lambda text: loaded(tokenizer_json).encode(text or "") + end
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(tokenizer_json)
-        for batch in batches:
-            ids = [bpe.encode(value.as_py() or "") + end for value in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], schema.names)
-
-    return bound_batches(docs).select(key, text).mapInArrow(encode, schema)
 
-
-def write_sequences(sequences: DataFrame, key: str, ids: str, folder: str) -> DataFrame:
+def write_sequences(
+    rows: DataFrame, key: str, ids: str, folder: str, to_ids: Callable[[Any], bytes] = lambda ids: ids or b""
+) -> DataFrame:
     """Write the ids of every row, in the rows' order, and return the index.
 
+    ``ids`` is a column of little-endian unsigned 32-bit integers (null: none), or of anything that
+    ``to_ids`` turns into such, which it does while the files are written.
+
     The index holds ``key`` (the column ``key``), ``file``, ``offset`` (bytes), ``n_ids`` and ``start``:
-    the number of ids in all records before this one. Files sort by name as their rows do. ``folder`` must be new, on storage
-    that all executors share and that ``pyarrow`` can open. The index names only files of tasks that
-    ended well, so a task that runs twice does no harm. Null ids count as none.
+    the number of ids in all records before this one. Files sort by name as their rows do. ``folder``
+    must be new, on storage that all executors share and that ``pyarrow`` can open. The index names only
+    files of tasks that ended well, so a task that runs twice does no harm.
     """
     target = join(folder, "records")
-    fields = StructType().add("key", sequences.schema[key].dataType).add("file", "string").add("offset", "long").add("n_ids", "long").add("start", "long")
+    fields = StructType().add("key", rows.schema[key].dataType).add("file", "string").add("offset", "long").add("n_ids", "long").add("start", "long")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(target)
         task, number, out, offset, before = TaskContext.get().partitionId(), 0, None, 0, 0
         try:
             for batch in batches:
-                sizes = np.array([len(v.as_py() or b"") // 4 for v in batch[1]], np.int64)
-                for rows in _slices(sizes):
+                for part, found in _filled(batch[1], to_ids):
+                    some = np.array([len(f) // 4 for f in found])
                     if out is None or offset >= FILE_BYTES:
                         if out:
                             out.close()
                         store.create_dir(path, recursive=True)
                         name, offset, before = f"{task:08d}-{number:04d}-{uuid.uuid4().hex}.records", 0, 0
                         out, number = store.open_output_stream(f"{path}/{name}", compression=None), number + 1
-                    some, keys = sizes[rows], batch[0][rows]
-                    out.write(to_records(np.frombuffer(b"".join(v.as_py() or b"" for v in batch[1][rows]), "<u4"), some).tobytes())
+                    out.write(to_records(np.frombuffer(b"".join(found), "<u4"), some))
                     ends, ids_before = np.cumsum(4 * some + 16), np.cumsum(some) - some
                     columns = [offset + ends - 4 * some - 16, some, before + ids_before]
-                    yield pa.RecordBatch.from_arrays([keys, pa.array([name] * len(some)), *map(pa.array, columns)], fields.names)
+                    yield pa.RecordBatch.from_arrays([batch[0][part], pa.array([name] * len(some)), *map(pa.array, columns)], fields.names)
                     offset, before = offset + int(ends[-1]), before + int(some.sum())
         finally:
             if out:
                 out.close()
 
-    bound_batches(sequences).select(key, ids).mapInArrow(write, fields).write.parquet(join(folder, "index"))
-    return read_index(sequences.sparkSession, folder)
+    bound_batches(rows).select(key, ids).mapInArrow(write, fields).write.parquet(join(folder, "index"))
+    return read_index(rows.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

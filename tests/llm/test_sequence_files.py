@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from parcelmart.llm import queries
-from parcelmart.llm.sequence_files import encoded, from_records, in_key_order, masked_crc32c, read_index, read_sequences, to_records, write_sequences
+from parcelmart.llm.sequence_files import from_records, in_key_order, masked_crc32c, read_index, read_sequences, text_to_ids, to_records, write_sequences
 from parcelmart.session import work_folder
 
 
@@ -58,7 +58,7 @@ def test_files_hold_all_sequences_in_key_order(spark):
     rows += [(None, "null key", 0), (5 * 10**6, "long text " * 10_000, 0), *[(7, "same", 0)] * 40]
     docs = spark.createDataFrame(rows, "ids long, text string, offset long")
     ordered, folder = in_key_order(docs, "ids", "text"), work_folder(spark, "test-records")
-    index = write_sequences(encoded(ordered, "ids", "text", vocabulary, end_id=0), "key", "ids", folder)
+    index = write_sequences(ordered, "ids", "text", folder, text_to_ids(vocabulary, end_id=0))
     found = sorted(read_sequences(index, folder).collect(), key=lambda row: row.start)
 
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
