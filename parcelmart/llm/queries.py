@@ -19,7 +19,7 @@ from parcelmart.llm.licenses import PHRASES, find_licenses
 from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
-from parcelmart.llm.sequence_files import in_key_order, read_sequences, text_to_ids, write_sequences
+from parcelmart.llm.sequence_files import in_key_order, read_sequences, text_ids, write_sequences
 from parcelmart.llm.texts import bound_batches, read_table
 from parcelmart.llm.warc import read_records, with_revisits, write_bundles
 from parcelmart.session import work_folder
@@ -120,7 +120,7 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """
     vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     docs, folder = read_table(spark, root, "documents").select("doc_id", "text"), work_folder(spark, "token-ids")
-    index = write_sequences(in_key_order(docs, "doc_id", "text"), "doc_id", "text", folder, text_to_ids(vocabulary, end_id=0))
+    index = write_sequences(in_key_order(docs, "doc_id", "text"), "doc_id", "text", folder, text_ids(vocabulary, end_id=0), n_ids=50_257)
     return read_sequences(index, folder).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from parcelmart.llm import queries
-from parcelmart.llm.sequence_files import from_records, in_key_order, masked_crc32c, read_index, read_sequences, text_to_ids, to_records, write_sequences
+from parcelmart.llm.sequence_files import from_records, in_key_order, read_index, read_sequences, text_ids, to_records, write_sequences
 from parcelmart.session import work_folder
 
 
@@ -35,18 +35,18 @@ def parsed(data):
 
 def test_records_of_all_lengths():
     assert masked_bit_by_bit(b"123456789") == ((0xE3069283 >> 15 | 0xE3069283 << 17) + 0xA282EAD8) & 0xFFFFFFFF
-    sizes = np.array([0, 1, 2, 63, 64, 65, 0, 200, 3000, 0])
-    ids = np.random.default_rng(1).integers(0, 2**32, sizes.sum(), dtype=np.uint64).astype("<u4")
-    runs = [r.tobytes() for r in np.split(ids, np.cumsum(sizes)[:-1])]
-    assert masked_crc32c(ids, sizes).tolist() == [masked_bit_by_bit(r) for r in runs]
-    words = to_records(ids, sizes)
-    assert list(parsed(words.tobytes())) == runs and (from_records(words, sizes) == ids).all()
-    for place in (0, 2, 3, 200, len(words) - 1):
-        broken = words.copy()
-        broken[place] ^= 1
-        with pytest.raises(ValueError):
-            from_records(broken, sizes)
-    assert len(to_records(ids[:0], sizes[:0])) == 0
+    sizes = np.array([0, 1, 2, 3, 127, 128, 129, 0, 200, 3000, 0])
+    for width in (np.uint16, np.uint32):
+        ids = np.random.default_rng(1).integers(0, np.iinfo(width).max, sizes.sum(), dtype=width, endpoint=True)
+        runs = [r.tobytes() for r in np.split(ids, np.cumsum(sizes)[:-1])]
+        records = to_records(ids, sizes)
+        assert list(parsed(records.tobytes())) == runs and (from_records(records, sizes, width) == ids).all()
+        for place in (0, 4, 8, 200, len(records) - 1):
+            broken = records.copy()
+            broken[place] ^= 1
+            with pytest.raises(ValueError):
+                from_records(broken, sizes, width)
+        assert len(to_records(ids[:0], sizes[:0])) == 0
 
 
 def test_files_hold_all_sequences_in_key_order(spark):
@@ -58,15 +58,15 @@ def test_files_hold_all_sequences_in_key_order(spark):
     rows += [(None, "null key", 0), (5 * 10**6, "long text " * 10_000, 0), *[(7, "same", 0)] * 40]
     docs = spark.createDataFrame(rows, "ids long, text string, offset long")
     ordered, folder = in_key_order(docs, "ids", "text"), work_folder(spark, "test-records")
-    index = write_sequences(ordered, "ids", "text", folder, text_to_ids(vocabulary, end_id=0))
+    index = write_sequences(ordered, "ids", "text", folder, text_ids(vocabulary, end_id=0), n_ids=60_000)
     found = sorted(read_sequences(index, folder).collect(), key=lambda row: row.start)
 
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
-    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for _, t, _ in rows]
-    assert [(row.key, bytes(row.ids)) for row in found] == [(key, i) for (key, *_), i in zip(rows, ids)]
-    assert [row.start for row in found] == [sum(map(len, ids[:i])) // 4 for i in range(len(ids))]
+    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, 0], "<u2") for _, t, _ in rows]
+    assert [(row.key, bytes(row.ids)) for row in found] == [(key, i.astype("<u4").tobytes()) for (key, *_), i in zip(rows, ids)]
+    assert [row.start for row in found] == [sum(map(len, ids[:i])) for i in range(len(ids))]
     files = {f.path: bytes(f.content) for f in spark.read.format("binaryFile").load(f"{folder}/records").collect()}
-    assert [s for name in sorted(files) for s in parsed(files[name])] == ids
+    assert [s for name in sorted(files) for s in parsed(files[name])] == [i.tobytes() for i in ids]
 
     some = read_index(spark, folder).where("key % 2 = 1")
     shuffled = read_sequences(some, folder, seed=3).collect()
