@@ -3,12 +3,17 @@
 A sort-merge join sends every row of a key to one task, so a key holding a
 third of a table (an order landed many times, say) becomes one task doing a
 third of the work. Here keys holding at least ``fraction`` of the rows are
-found exactly with one count per key, before the join is planned; at most
-``1 / fraction`` keys can pass that bar, so the list is small by construction.
+found before the join is planned: every task keeps a bounded summary of its
+frequent keys, the summaries are merged, and only the candidates are counted,
+so no key but theirs is shuffled. At most ``1 / fraction`` keys can pass that
+bar, so the list is small by construction.
 Without hot keys the join is a plain one. Otherwise rows of those keys join the
 other sides by broadcast where they already sit; all other rows take the
 ordinary shuffled join. Every row goes to exactly one of
 the two paths, so the result is the same as one plain join.
+
+Finding hot keys reads the table once more, which pays where a join feeds a
+stored table. Ordinary queries leave it off.
 """
 
 from __future__ import annotations
@@ -24,27 +29,29 @@ DEFAULT_HOT_FRACTION = 0.001
 HOT_FRACTION_SETTING = "spark.parcelmart.hotKeyFraction"
 
 
-def session_hot_fraction(spark) -> float | None:
-    """The hot-key share for this session: the setting when present (0 means off), else the default."""
+def session_hot_fraction(spark, default: float | None = None) -> float | None:
+    """The hot-key share for this session: the setting when present (0 means off), else ``default``."""
     value = spark.conf.get(HOT_FRACTION_SETTING, None)
     if value is None:
-        return DEFAULT_HOT_FRACTION
+        return default
     fraction = float(value)
     return fraction if fraction > 0 else None
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """Non-NULL values of ``key`` held by at least ``fraction`` of ``df``'s rows (at most ``1/fraction``)."""
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be in (0, 1]")
+    """Non-NULL values of ``key`` held by at least ``fraction`` of ``df``'s rows (at most ``1/fraction``).
+
+    Frequent-item summaries may name keys that are not hot, never the reverse, so an exact count of the
+    candidates settles it. A ``fraction`` below 0.0002 is beyond what the summaries can tell.
+    """
+    if not 0.0002 <= fraction <= 1:
+        raise ValueError("fraction must be in [0.0002, 1]")
+    # Half the share, so that no hot key is near the summaries' limit.
+    seen = df.select(key).freqItems([key], fraction / 2).first()[0]
+    candidates = [k for k in seen if k is not None]
     total = df.select(F.count(F.lit(1))).scalar()
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= total * fraction)
-        .select(key)
-    )
+    counts = df.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= total * fraction).select(key)
 
 
 def join_unique_sides(

@@ -356,3 +356,20 @@ def state_risk_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
             "late_delivery_pct", "late_revenue_pct",
         )
     )
+
+
+def repeat_purchase_by_delivery(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many persons order again, per month and delivery outcome of their first order.
+
+    ``orders`` are delivery stages with one row per order id. A person is a ``customer_unique_id``; orders
+    of unknown customers are left out. A person's orders are summed up as their number and the earliest
+    one (ties: the smallest order id), which tasks can merge, however many one person has.
+    """
+    person = customers.select("customer_id", "customer_unique_id")
+    first = F.min(F.struct("order_purchase_at", "order_id", "delivery_status"))
+    persons = orders.join(person, "customer_id").groupBy("customer_unique_id").agg(first.alias("first"), F.count(F.lit(1)).alias("orders"))
+    month = F.trunc(F.to_date("first.order_purchase_at"), "month")
+    rates = persons.groupBy(month.alias("first_order_month"), F.col("first.delivery_status").alias("delivery_status")).agg(
+        F.count(F.lit(1)).alias("customer_count"), F.count_if(F.col("orders") > 1).alias("repeat_customer_count")
+    )
+    return rates.withColumn("repeat_pct", F.col("repeat_customer_count") / F.col("customer_count"))

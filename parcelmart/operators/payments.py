@@ -1,4 +1,4 @@
-"""How customers pay."""
+"""How customers pay, and whether that matches what was billed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.operators.core import MONEY
+from parcelmart.operators.lines import distinct_lines
 
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -29,3 +30,19 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
     total = F.sum("payment_value").over(Window.partitionBy("order_month"))
     return mix.withColumn("value_share", F.try_divide(F.col("payment_value").cast("double"), total.cast("double")))
+
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments don't add up to the price and freight of their lines, with the difference.
+
+    A line counts once however often it was landed, and a NULL price as 0. An order that has only lines,
+    or only payments, is always listed, with NULL for what is missing.
+    """
+    billed = distinct_lines(items).groupBy("order_id").agg(
+        F.sum(F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))).cast(MONEY).alias("billed_value")
+    )
+    paid = payments.groupBy("order_id").agg(F.sum(F.coalesce("payment_value", F.lit(0))).cast(MONEY).alias("paid_value"))
+    zero = F.lit(0).cast(MONEY)
+    return billed.join(paid, "order_id", "full").where(~F.col("billed_value").eqNullSafe(F.col("paid_value"))).withColumn(
+        "difference", (F.coalesce("paid_value", zero) - F.coalesce("billed_value", zero)).cast(MONEY)
+    )

@@ -1,4 +1,4 @@
-"""Distributed 1..n numbering of a sorted DataFrame."""
+"""Order statistics that need no task to hold a whole table or group: numbering and medians."""
 
 from __future__ import annotations
 
@@ -36,3 +36,27 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .drop("_part", "_seq", "_first", "_before")
         .sortWithinPartitions(name)  # the partitions themselves are in order already
     )
+
+
+def medians(df: DataFrame, key: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``key``; the mean of the two middle values for an even number.
+
+    NULL values don't count; a key that has no others is left out. Values are counted and sorted by range,
+    so a key with many of them lies in several partitions. The counts of its parts tell which of them
+    hold its middle, and only those are looked into.
+    """
+    checkpoint_folder(df.sparkSession)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Checkpointed, so that both uses see the same partitions.
+    dealt = counted.repartitionByRange(*key, value).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    # One row per key, and one more for each border between partitions.
+    parts = dealt.groupBy(*key, "_part").agg(F.sum("_n").alias("_in_part"))
+    whole = Window.partitionBy(*key)
+    before = F.coalesce(F.sum("_in_part").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = parts.select(*key, "_part", "_in_part", before.alias("_before"), F.sum("_in_part").over(whole).alias("_all"))
+    lower, upper = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = placed.where((F.col("_before") < upper) & (F.col("_before") + F.col("_in_part") >= lower)).drop("_in_part")
+    up_to = F.col("_before") + F.sum("_n").over(Window.partitionBy(*key, "_part").orderBy(value))
+    ranked = dealt.join(middle, [*key, "_part"]).withColumn("_up_to", up_to)
+    holds = lambda rank: F.max(F.when((F.col("_up_to") - F.col("_n") < rank) & (F.col("_up_to") >= rank), F.col(value)))
+    return ranked.groupBy(*key).agg(((holds(lower) + holds(upper)) / 2).alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.delivery import DELIVERY_STATUSES
 from parcelmart.functions.weight import billable_weight_band as band_expr
-from parcelmart.operators import core, marts, payments, places, quality, reports, staging
+from parcelmart.operators import core, lines, marts, payments, places, quality, reports, staging
 from parcelmart.operators.delivery import delivery_durations as durations_op
 from parcelmart.operators.delivery import delivery_status as status_op
 from parcelmart.operators.ranking import with_position
@@ -155,11 +155,6 @@ def _fact_raw(spark: SparkSession, root: str, *extra: str) -> dict[str, DataFram
     return _raw(spark, root, "market_orders", "order_items", "order_reviews", *extra)
 
 
-def _stage_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact for jobs that read its stage columns alone."""
-    return models.fact(_fact_raw(spark, root), split_hot=False)
-
-
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue, freight and average order value per purchase month."""
     return marts.monthly_sales(models.fact(_fact_raw(spark, root)))
@@ -178,7 +173,7 @@ def satisfaction_by_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_delay_stages(spark: SparkSession, root: str) -> DataFrame:
     """Days in approval, seller handling and transit over late orders, with shares."""
-    return marts.delivery_delay_stages(_stage_fact(spark, root))
+    return marts.delivery_delay_stages(fact_orders(spark, root))
 
 
 def delivery_revenue_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -296,29 +291,67 @@ def geolocation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return places.geolocation_coverage(raw["customers"], raw["sellers"], raw["geolocation"])
 
 
+def _stored(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """``df`` written as a warehouse table under a fresh folder and read back."""
+    path = table_location(work_folder(spark, table), WAREHOUSE, table)
+    write_counted(df, path)
+    return read_table(spark, path)
+
+
+def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The order line fact, stored: products, sellers, customers, outcome and money per line."""
+    raw = _raw(spark, root, "order_items", "market_orders")
+    return _stored(spark, "fact_order_items", lines.fact_order_items(raw["order_items"], models.current_orders(raw)))
+
+
+def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """The geolocation dimension, stored: one median point per zip prefix."""
+    return _stored(spark, "dim_geolocation", places.dim_geolocation(read_raw_table(spark, root, "geolocation")))
+
+
+def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Transit time, late share and freight of shipments per 100 km between seller and customer."""
+    raw = _raw(spark, root, "order_items", "market_orders", "customers", "sellers")
+    return lines.delivery_by_distance(
+        raw["order_items"], models.current_orders(raw), raw["customers"], raw["sellers"], dim_geolocation(spark, root)
+    )
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments differ from what their lines add up to."""
+    raw = _raw(spark, root, "order_items", "order_payments")
+    return payments.payment_reconciliation(raw["order_items"], raw["order_payments"])
+
+
+def repeat_purchase_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons who order again, per month and outcome of their first order."""
+    raw = _raw(spark, root, "market_orders", "customers")
+    return marts.repeat_purchase_by_delivery(models.current_orders(raw), models.customers(raw))
+
+
 # ---------------------------------------------------------------- quality and profiling
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a customer id (the check passes when empty)."""
-    return quality.check_not_null(_stage_fact(spark, root), "customer_id", carry=("order_id",))
+    return quality.check_not_null(fact_orders(spark, root), "customer_id", carry=("order_id",))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Order ids seen more than once in the fact, with counts."""
-    return quality.check_unique(_stage_fact(spark, root), "order_id")
+    return quality.check_unique(fact_orders(spark, root), "order_id")
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose customer id has no customer."""
     return quality.check_relationships(
-        _stage_fact(spark, root), "customer_id", dim_customer(spark, root), "customer_id", carry=("order_id",)
+        fact_orders(spark, root), "customer_id", dim_customer(spark, root), "customer_id", carry=("order_id",)
     )
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Delivery outcomes outside the six accepted ones, with counts."""
-    return quality.check_accepted_values(_stage_fact(spark, root), "delivery_status", DELIVERY_STATUSES)
+    return quality.check_accepted_values(fact_orders(spark, root), "delivery_status", DELIVERY_STATUSES)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +361,7 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest purchase and delivery times in the fact."""
-    return quality.date_coverage(_stage_fact(spark, root))
+    return quality.date_coverage(fact_orders(spark, root))
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelmart.operators import core, staging
 from parcelmart.operators.delivery import order_delivery_stages
 from parcelmart.operators.joins import session_hot_fraction
+from parcelmart.plans.loads import numeric_load_id
+from parcelmart.sources.tables import latest_per_key
 
 Raw = Mapping[str, DataFrame]
 
@@ -17,14 +20,20 @@ def stages(raw: Raw) -> DataFrame:
     return order_delivery_stages(staging.stg_orders(raw["market_orders"]))
 
 
-def fact(raw: Raw, split_hot: bool = True) -> DataFrame:
-    """The order fact; without ``split_hot`` for jobs that use no item or review column, whose joins Spark drops."""
+def current_orders(raw: Raw) -> DataFrame:
+    """Stages of one row per order id: the row that was landed last."""
+    landed = latest_per_key(raw["market_orders"], ["order_id"], [numeric_load_id(), F.col("_id")])
+    return order_delivery_stages(staging.stg_orders(landed))
+
+
+def fact(raw: Raw) -> DataFrame:
+    """The order fact. Hot orders are looked for only where the session sets a share for them."""
     orders = raw["market_orders"]
     return core.fact_orders(
         stages(raw),
         staging.stg_order_items(raw["order_items"]),
         staging.stg_order_reviews(raw["order_reviews"]),
-        hot_fraction=session_hot_fraction(orders.sparkSession) if split_hot else None,
+        hot_fraction=session_hot_fraction(orders.sparkSession),
     )
 
 

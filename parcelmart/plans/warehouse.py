@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.operators import core, marts, quality, staging
 from parcelmart.operators.delivery import order_delivery_stages
-from parcelmart.operators.joins import session_hot_fraction
+from parcelmart.operators.joins import DEFAULT_HOT_FRACTION, session_hot_fraction
 from parcelmart.sources import fs
 from parcelmart.sources.tables import read_table, write_table
 
@@ -96,7 +96,7 @@ def build_core(
         "dim_date": core.dim_date(spark),
         "fact_orders": by_purchase_month(core.fact_orders(
             views["int_order_delivery_stages"], views["stg_order_items"], views["stg_order_reviews"],
-            hot_fraction=session_hot_fraction(spark),
+            hot_fraction=session_hot_fraction(spark, DEFAULT_HOT_FRACTION),
         )),
     }
     return write_all(models, lambda name: table_location(root, WAREHOUSE, name), threads)

@@ -38,17 +38,38 @@ def test_hot_rows_join_by_broadcast(spark):
     assert out.where(F.col("k") == "hot").count() == 60
 
 
-def test_session_setting_turns_the_split_off(spark):
+def test_hot_keys_among_many(spark):
+    rows = spark.range(200_000, numPartitions=16).selectExpr(
+        "case when id % 3 = 0 then 'hot' when id % 500 = 1 then 'warm' when id % 7 = 0 then null else string(id) end k"
+    )
+    assert sorted(r["k"] for r in hot_keys(rows, "k", 0.001).collect()) == ["hot", "warm"]
+    assert [r["k"] for r in hot_keys(rows, "k", 0.01).collect()] == ["hot"]
+    assert hot_keys(rows.limit(0), "k").count() == 0
+
+
+def test_looking_for_hot_keys_shuffles_no_key(spark):
+    plan = spark.range(1000).selectExpr("string(id) k").freqItems(["k"], 0.001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SinglePartition" in plan
+
+
+def test_planning_the_fact_runs_no_job_unless_the_session_asks(spark):
     from parcelmart.operators.joins import DEFAULT_HOT_FRACTION, HOT_FRACTION_SETTING, session_hot_fraction
     from parcelmart.plans import models
     from parcelmart.sources.raw import read_raw_tables
     from tests.helpers import data_dir
 
-    assert session_hot_fraction(spark) == DEFAULT_HOT_FRACTION
-    spark.conf.set(HOT_FRACTION_SETTING, "0")
+    raw = read_raw_tables(spark, data_dir("sf0.001"))
+    sc = spark.sparkContext
+    sc.setJobGroup("fact-plan", "planning the fact")
     try:
-        assert session_hot_fraction(spark) is None
-        plan = models.fact(read_raw_tables(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
-        assert "LeftAnti" not in plan
+        models.fact(raw)
+        assert len(sc.statusTracker().getJobIdsForGroup("fact-plan")) == 0
+        assert session_hot_fraction(spark) is None and session_hot_fraction(spark, DEFAULT_HOT_FRACTION) == DEFAULT_HOT_FRACTION
+        spark.conf.set(HOT_FRACTION_SETTING, "0.01")
+        models.fact(raw)
+        assert len(sc.statusTracker().getJobIdsForGroup("fact-plan")) > 0
+        spark.conf.set(HOT_FRACTION_SETTING, "0")
+        assert session_hot_fraction(spark, DEFAULT_HOT_FRACTION) is None
     finally:
         spark.conf.unset(HOT_FRACTION_SETTING)
+        sc.setLocalProperty("spark.jobGroup.id", None)
