@@ -20,7 +20,7 @@ from parcelmart.operators import core, lines, marts, payments, places, quality,
 from parcelmart.operators.delivery import delivery_durations as durations_op
 from parcelmart.operators.delivery import delivery_status as status_op
 from parcelmart.operators.ranking import with_position
-from parcelmart.plans import models
+from parcelmart.plans import late_risk, models
 from parcelmart.plans.dashboard import dashboard_figures, refresh_dashboard
 from parcelmart.plans.loads import load_order_documents
 from parcelmart.plans.warehouse import (
@@ -329,6 +329,13 @@ def repeat_purchase_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     return marts.repeat_purchase_by_delivery(models.current_orders(raw), models.customers(raw))
 
 
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of arriving late for every order since July 2018, learned from what was known then."""
+    raw = _raw(spark, root, "market_orders", "order_items", "customers", "sellers")
+    orders = models.current_orders(raw)
+    return late_risk.late_delivery_risk(orders, raw["order_items"], raw["customers"], raw["sellers"], dt.datetime(2018, 7, 1))
+
+
 # ---------------------------------------------------------------- quality and profiling
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.plans.loads import column_report, incremental_load, load_collections_to_raw, numeric_load_id, upsert_batches
 from parcelmart.sources.csv_export import land_documents
+from parcelmart.sources.parts import read_buckets
 from parcelmart.sources.tables import current_snapshot, read_table, write_table
 
 ROWS = "_id string, k string, v long, t timestamp_ntz, _load_id string"
@@ -49,7 +50,7 @@ def test_upsert_newest_wins_in_any_order(spark, scratch):
     again = upsert_batches(spark, b1, p1, ["k"], order_by)
     expected = {"k1": "a", "k2": "e"}  # 100.5 > 99.9 numerically; ties on load id go to the greatest _id
     assert {r["k"]: r["_id"] for r in again.collect()} == expected
-    assert {r["k"]: r["_id"] for r in read_table(spark, p2).collect()} == expected
+    assert {r["k"]: r["_id"] for r in read_buckets(spark, p2).collect()} == expected
 
 
 def test_incremental_load_inclusive_bound_without_repeats(spark, scratch):
