@@ -20,7 +20,8 @@ from parcelmart.llm.near_duplicates import near_duplicate_groups
 from parcelmart.llm.quality import learn_quality, quality_column
 from parcelmart.llm.secret_scan import scan_versions
 from parcelmart.llm.sequence_files import in_key_order, read_sequences, text_ids, write_sequences
-from parcelmart.llm.texts import bound_batches, read_table
+from parcelmart.llm.texts import bound_batches, read_table, stored
+from parcelmart.llm.token_alignment import aligned_tokens, with_link_counts
 from parcelmart.llm.warc import read_records, with_revisits, write_bundles
 from parcelmart.session import work_folder
 
@@ -124,3 +125,14 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_sequences(index, folder).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual each link is."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    vocabulary, pieces = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    tokens = aligned_tokens(read_table(spark, root, "documents"), "doc_id", "text", vocabulary, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    kept = stored(tokens.select(F.col("key").alias("doc_id"), "n_a", "n_b", digest.alias("groups_sha256"), "link_a", "link_b"), "aligned-tokens")
+    # A group ends where two tokens end together, so there are as many groups as links.
+    return with_link_counts(kept).select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
