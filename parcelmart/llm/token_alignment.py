@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from parcelmart.llm.bpe import loaded
 from parcelmart.llm.texts import bound_batches
 
-SLICE_BYTES = 1 << 20
+SLICE_CHARS = 1 << 18
 
 
 class Csr(NamedTuple):
@@ -99,9 +100,6 @@ class Vocabulary:
         digits = np.array([str(i).rjust(width, "\0") for i in range(len(tokens))]).view(np.uint32).reshape(-1, width)
         self.digits = np.hstack([digits, np.zeros((len(tokens), 1), np.uint32)]).astype(np.uint8)
 
-    def spells(self, ids: list[int], data: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == data
-
 
 @lru_cache(maxsize=2)
 def _encoders(tokenizer_json: str, piece_model: bytes):
@@ -150,12 +148,12 @@ def aligned_tokens(docs: DataFrame, key: str, text: str, tokenizer_json: str, pi
         fields.add(field)
 
     def encode(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        bpe, a, pieces, b = _encoders(tokenizer_json, piece_model)
+        bpe, _, pieces, b = _encoders(tokenizer_json, piece_model)
         for value, others in zip(texts, pieces.encode([t or "" for t in texts], num_threads=1)):
             data = f" {value}".encode()
-            ids = bpe.encode_ordinary(f" {value}") if value else []
-            spelt = value and a.spells(ids, data) and b.spells(others, data)
-            yield (np.array(ids), np.array(others)) if spelt else (np.zeros(0, int), np.zeros(0, int))
+            # Byte-level ids always spell their text.
+            spelt = value and b"".join(map(b.tokens.__getitem__, others)) == data
+            yield (bpe.encode_to_numpy(data.decode(), disallowed_special=()), np.array(others)) if spelt else (np.zeros(0, int), np.zeros(0, int))
 
     def aligned(texts: list[str | None]) -> list[pa.Array]:
         _, a, _, b = _encoders(tokenizer_json, piece_model)
@@ -182,12 +180,11 @@ def aligned_tokens(docs: DataFrame, key: str, text: str, tokenizer_json: str, pi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch[1].to_pylist()
-            steps = np.cumsum([len(t or "") for t in texts]) // SLICE_BYTES
-            bounds = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(texts)]
+            steps = np.cumsum(pc.fill_null(pc.utf8_length(batch[1]), 0)) // SLICE_CHARS
+            bounds = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(steps)]
             for first, end in zip(bounds, bounds[1:]):
                 if first < end:
-                    yield pa.RecordBatch.from_arrays([batch[0][first:end], *aligned(texts[first:end])], fields.names)
+                    yield pa.RecordBatch.from_arrays([batch[0][first:end], *aligned(batch[1][first:end].to_pylist())], fields.names)
 
     return bound_batches(docs).select(key, text).mapInArrow(run, fields)
 
@@ -198,8 +195,19 @@ def linked_ids(aligned: DataFrame) -> DataFrame:
     One of two tokens that end together ends with the bytes of the other, so there are no more pairs than
     the vocabularies have bytes, however many texts there are.
     """
-    pairs = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("link"))
-    return pairs.groupBy(F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b")).agg(F.count(F.lit(1)).alias("count"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n = np.unique(_pairs(*batch.columns), return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (pairs >> 32, pairs & 0xFFFFFFFF, n))], ["a", "b", "count"])
+
+    counted = bound_batches(aligned).select("link_a", "link_b").mapInArrow(count, "a long, b long, count long")
+    return counted.groupBy("a", "b").agg(F.sum("count").alias("count"))
+
+
+def _pairs(link_a: pa.Array, link_b: pa.Array) -> np.ndarray:
+    """Both ids of every link as one number."""
+    return link_a.flatten().to_numpy().astype(np.int64) << 32 | link_b.flatten().to_numpy()
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
@@ -219,9 +227,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, count, best = table.value
         for batch in batches:
-            a, b = batch["link_a"], batch["link_b"]
-            pairs = (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy()
-            at, n = np.searchsorted(codes, pairs), a.value_lengths().to_numpy()
+            at, n = np.searchsorted(codes, _pairs(batch["link_a"], batch["link_b"])), batch["link_a"].value_lengths().to_numpy()
             ends = np.cumsum(n)
             total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[at])])[np.concatenate([[0], ends])])
             yield pa.RecordBatch.from_arrays([*[batch[f.name] for f in kept], *map(pa.array, (n.astype(np.int64), total(best), total(count)))], fields.names)
