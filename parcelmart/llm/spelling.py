@@ -130,14 +130,17 @@ class CountTrie:
         yield from zip(who[near].tolist(), found[near].tolist())
 
 
-def _cells(word: str) -> tuple[Column, Column]:
-    """The word's own cell, and all cells to visit so that of two near words at least one meets the other."""
-    groups = F.transform(F.split(word, ""), lambda c: F.ascii(c) % COARSE_GROUPS)
-    count = lambda group: F.size(F.filter(groups, lambda g: g == group))
-    counts = F.array(*map(count, range(COARSE_GROUPS)))
+def _cells(word: str, groups: int) -> tuple[Column, Column]:
+    """The word's own cell, and all cells to visit so that of two near words at least one meets the other.
+
+    A cell is the counts of the first ``groups`` coarse groups.
+    """
+    letters = F.transform(F.split(word, ""), lambda c: F.ascii(c) % COARSE_GROUPS)
+    count = lambda group: F.size(F.filter(letters, lambda g: g == group))
     steps = [{}, *[{i: -1} for i in range(COARSE_GROUPS)], *[{i: -1, j: 1} for i, j in combinations(range(COARSE_GROUPS), 2)]]
-    moved = lambda step: F.array(*[F.get("counts", F.lit(i)) + step.get(i, 0) for i in range(COARSE_GROUPS)])
-    return counts, F.filter(F.array(*map(moved, steps)), lambda cell: F.array_min(cell) >= 0)
+    moves = sorted({tuple(step.get(i, 0) for i in range(groups)) for step in steps})
+    moved = lambda move: F.array(*[F.get("counts", F.lit(i)) + by for i, by in enumerate(move)])
+    return F.array(*map(count, range(groups))), F.filter(F.array(*map(moved, moves)), lambda cell: F.array_min(cell) >= 0)
 
 
 def near_words(words: DataFrame, blocks: int) -> DataFrame:
@@ -146,7 +149,8 @@ def near_words(words: DataFrame, blocks: int) -> DataFrame:
     Returns ``word, near, near_n``. A word has at most a few pairs per letter, so none is hot. A task
     holds the words of one block at a time, and those that visit it pass by.
     """
-    counts, reach = _cells("word")
+    # Few groups keep near words in few blocks; more are needed for cells to be smaller than many blocks.
+    counts, reach = _cells("word", min(COARSE_GROUPS, 2 + int(math.log(blocks, 32))))
     block = lambda cell: F.pmod(F.xxhash64(cell), F.lit(blocks)).cast("int")
     placed = words.withColumn("counts", counts)
     held = placed.select(block(F.col("counts")).alias("block"), F.lit(False).alias("visits"), "word", "n")
@@ -161,6 +165,8 @@ def near_words(words: DataFrame, blocks: int) -> DataFrame:
             if waiting and known:
                 trie = trie or CountTrie(list(known))
                 pairs = [(waiting[i], counts[i], trie.words[j], known[trie.words[j]]) for i, j in trie.near(waiting)]
+                # Two words of this block find each other both ways.
+                pairs = [p for p in pairs if p[0] not in known or p[0] < p[2]]
                 if pairs:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], ["word", "n", "near", "near_n"])
             waiting.clear()
@@ -182,7 +188,7 @@ def near_words(words: DataFrame, blocks: int) -> DataFrame:
                     yield from found()
         yield from found()
 
-    dealt = held.unionByName(visits).repartition(blocks, "block").sortWithinPartitions("block", "visits")
+    dealt = held.unionByName(visits).repartitionById(blocks, "block").sortWithinPartitions("block", "visits")
     found = dealt.mapInArrow(search, "word string, n long, near string, near_n long")
     back = found.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return found.select("word", "near", "near_n").unionByName(back).distinct()
