@@ -126,3 +126,9 @@ def test_weights_learn_from_every_bit_of_a_text(spark):
     found, _ = mixer.read(texts)
     assert np.allclose(found, [slow_bits(mixer, t) for t in texts], rtol=1e-3)
     assert np.allclose(found[::-1], mixer.read(texts[::-1])[0], rtol=1e-5)
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    filters = learn_languages(spark.createDataFrame([(1, "plain words here", "en")], "id long, text string, lang string"), "id", "text", "lang")
+    asked = spark.createDataFrame([("½ ²",), ("٣ 7_",), ("½ plain words here",)], "text string")
+    assert [r.found.lang for r in asked.select(language_column(asked.text, filters).alias("found")).collect()] == ["und", "und", "en"]
