@@ -1,17 +1,17 @@
 """Find documents that contain benchmark items, exactly or with a few edits.
 
-If a region of a document can be turned into an item of ``m`` characters by ``e`` edits, the two
-share at least ``m + 1 - q * (e + 1)`` of the item's q-grams, all on diagonals at most ``e`` apart
-(the q-gram lemma). Shared q-grams are counted in overlapping bands of diagonals, so that every
-such region lies wholly in one band; bands that reach the bound are verified by an alignment
-restricted to the band.
+If a region of a document can be turned into an item by ``e`` edits, each edit spoils at most ``Q`` of
+the item's q-grams, so of any ``Q * e + k`` of them at least ``k`` are shared, all on diagonals at most
+``e`` apart (the q-gram lemma). The rarest q-grams of each item are taken, so an opening that many items
+have in common costs nothing. Shared q-grams are counted in overlapping bands of diagonals, so that every
+such region lies wholly in one band; bands that reach the bound are verified by alignments restricted
+to the band, all of a text's side by side.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from parcelmart.llm.texts import bound_batches
 
-Q = 8
+Q = 5
 PIECE = 400
-LEAST = 2 * Q
-BLOCK = 10_000
-_PART = 4 << 20
+# Above this rate a short item could lose all its q-grams to the edits it may have.
+MOST_EDITS = 0.1
+BLOCK_ITEMS, BLOCK_BYTES = 10_000, 4 << 20
+_PART, _HITS, _SIDE = 4 << 20, 4 << 20, 4096
 _GAP = re.compile(rb"[^a-z0-9\x80-\xff]+")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -39,43 +40,53 @@ def normalised(text: str | None) -> bytes:
 
 def q_grams(data: bytes) -> np.ndarray:
     """Every run of ``Q`` bytes as one integer."""
-    return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data, 0, (1,)) if len(data) >= Q else np.zeros(0, "<u8")
-
-
-@dataclass(frozen=True)
-class Piece:
-    """A whole item, or one of the equal parts of a long one."""
-
-    item: int
-    data: bytes
-    edits: int
-
-    @property
-    def bound(self) -> int:
-        return len(self.data) + 1 - Q * (self.edits + 1)
+    return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data + b"\0" * 8, 0, (1,)) & np.uint64((1 << 8 * Q) - 1)
 
 
 class Items:
-    """Index of the q-grams of benchmark items (pairs of position and text)."""
+    """Index of the rarest q-grams of benchmark items.
+
+    An item too short for a single edit is searched with a space on either side, so as whole words.
+    Items of over ``PIECE`` bytes are cut in equal parts, all of which must be found.
+    """
 
     def __init__(self, texts: list[str], rate: float):
-        self.pieces = []
+        if not 0 <= rate <= MOST_EDITS:
+            raise ValueError(f"rate must be in [0, {MOST_EDITS}]")
+        self.words, self.parts, self.lengths = {}, [], []
+        pieces, items, edits = [], [], []
         for item, text in enumerate(texts):
             data = normalised(text)
-            parts = max(1, -(-len(data) // PIECE))
-            for p in range(parts):
-                part = data[p * len(data) // parts : (p + 1) * len(data) // parts]
-                if len(part) >= LEAST:
-                    self.pieces.append(Piece(item, part, min(int(rate * len(part)), len(part) // Q - 1)))
-        grams = [q_grams(p.data) for p in self.pieces]
-        sizes = [len(g) for g in grams]
-        every = np.concatenate([*grams, np.zeros(0, "<u8")])
-        order = np.argsort(every, kind="stable")
-        self.piece = np.repeat(np.arange(len(sizes)), sizes)[order]
-        self.place = np.concatenate([*map(np.arange, sizes), np.zeros(0, np.int64)]).astype(np.int64)[order]
-        self.grams, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
-        self.bounds = np.array([p.bound for p in self.pieces], np.int64)
-        self.widths = np.array([p.edits + 1 for p in self.pieces], np.int64)
+            whole = data if int(rate * len(data)) else b" " + data + b" "
+            parts = -(-len(whole) // PIECE)
+            self.lengths.append(len(data))
+            self.parts.append(parts)
+            if len(whole) >= Q:
+                pieces += [whole[p * len(whole) // parts : (p + 1) * len(whole) // parts] for p in range(parts)]
+                items += [item] * parts
+                edits += [int(rate * len(data) / parts)] * parts
+            elif data:
+                # Two bytes at most, hence one word.
+                self.words.setdefault(data, []).append(item)
+        self.items, self.edits, self.sizes = (np.array(x, np.int64) for x in (items, edits, [len(p) for p in pieces]))
+        self.codes = np.full((len(pieces), max(self.sizes, default=0)), -2, np.int16)
+        for row, piece in zip(self.codes, pieces):
+            row[: len(piece)] = np.frombuffer(piece, np.uint8)
+        self._index([q_grams(p) for p in pieces])
+
+    def _index(self, grams: list[np.ndarray]) -> None:
+        sizes = np.array([len(g) for g in grams], np.int64)
+        every = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        piece = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        _, same, times = np.unique(every, return_inverse=True, return_counts=True)
+        sure = sizes - Q * self.edits
+        self.bounds = np.maximum(np.minimum(sure, 3), sure // 4)
+        rarest = np.lexsort((times[same], piece))
+        kept = rarest[place < (Q * self.edits + self.bounds)[piece]]
+        kept = kept[np.argsort(every[kept], kind="stable")]
+        self.piece, self.place = piece[kept], place[kept]
+        self.grams, self.first, self.times = np.unique(every[kept], return_index=True, return_counts=True)
         self.known = np.zeros(1 << 22, bool)
         self.known[self._slot(self.grams)] = True
 
@@ -83,66 +94,92 @@ class Items:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
-    def regions(self, data: bytes) -> Iterator[tuple[int, int]]:
-        """``piece, diagonal`` of each band of ``data`` that reaches its piece's bound; the band
-        spans twice the piece's width from that diagonal on."""
-        step = _PART - 4 * PIECE
-        for at in range(0, max(1, len(data) - Q + 1), step):
-            grams = q_grams(data[at : at + _PART])
+    def regions(self, data: bytes, start: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``pieces, diagonals`` of the bands of ``data`` that reach their piece's bound; each band spans
+        twice the piece's edits and two from that diagonal on. ``start`` is added to the diagonals.
+
+        Texts that are long, or share very many q-grams, are halved; the halves overlap by more than any region.
+        """
+        halves = len(data) > _PART
+        if not halves:
+            grams = q_grams(data)
             found = np.flatnonzero(self.known[self._slot(grams)])
             row = np.searchsorted(self.grams, grams[found])
             row[row == len(self.grams)] = 0
             same = self.grams[row] == grams[found] if len(self.grams) else np.zeros(len(found), bool)
             found, row = found[same], row[same]
             times = self.times[row]
-            hit = np.repeat(self.first[row], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            piece = self.piece[hit]
-            diagonal = np.repeat(found, times) - self.place[hit] + PIECE
-            band = diagonal // self.widths[piece]
-            keys = (piece << 32) | band
-            keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-            piece, band = keys >> 32, keys & 0xFFFFFFFF
-            reached = counts >= self.bounds[piece]
-            for p, b in zip(piece[reached].tolist(), band[reached].tolist()):
-                yield p, at + b * int(self.widths[p]) - PIECE
+            halves = times.sum() > _HITS and len(data) > 8 * PIECE
+        if halves:
+            middle = len(data) // 2
+            yield from self.regions(data[: middle + 2 * PIECE], start)
+            yield from self.regions(data[middle:], start + middle)
+            return
+        hit = np.repeat(self.first[row] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        piece = self.piece[hit]
+        band = (np.repeat(found, times) - self.place[hit] + 2 * PIECE) // (self.edits[piece] + 1)
+        keys = (piece << 32) | band
+        keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        piece, band = keys >> 32, keys & 0xFFFFFFFF
+        reached = counts >= self.bounds[piece]
+        piece, band = piece[reached], band[reached]
+        yield piece, band * (self.edits[piece] + 1) - 2 * PIECE + start
 
     def matches(self, data: bytes) -> dict[int, tuple[int, int]]:
-        """Per contained item the fewest edits of a piece, and that piece's length."""
-        best: dict[int, tuple[int, int]] = {}
-        for p, diagonal in self.regions(data):
-            piece = self.pieces[p]
-            edits = banded_edits(piece.data, data, diagonal, 2 * (piece.edits + 1), piece.edits)
-            if edits <= piece.edits:
-                best[piece.item] = min(best.get(piece.item, (edits, len(piece.data))), (edits, len(piece.data)))
-        return best
-
-
-def banded_edits(item: bytes, data: bytes, diagonal: int, width: int, most: int) -> int:
-    """Fewest edits between ``item`` and any region of ``data``, on ``width``
-    diagonals from ``diagonal`` on; once they exceed ``most``, any number above it."""
-    n = len(item) + width
-    region = np.full(n, -1, np.int16)
-    low, high = max(0, diagonal), min(len(data), diagonal + n)
-    if low < high:
-        region[low - diagonal : high - diagonal] = np.frombuffer(data, np.uint8, high - low, low)
-    steps = np.arange(width)
-    costs = np.zeros(width, np.int64)
-    for i, c in enumerate(item):
-        through = costs + (region[i : i + width] != c)
-        through[:-1] = np.minimum(through[:-1], costs[1:] + 1)
-        costs = np.minimum.accumulate(through - steps) + steps
-        if i % 8 == 7 and costs.min() > most:
-            break
-    return int(costs.min())
+        """Per contained item its fewest edits, added up over its parts, and its length."""
+        found = {i: (0, self.lengths[i]) for w in self.words.keys() & set(data.split(b" ") if self.words else ()) for i in self.words[w]}
+        data = b" " + data + b" "
+        best: dict[int, int] = {}
+        for pieces, diagonals in self.regions(data):
+            for most in np.unique(self.edits[pieces]).tolist():
+                alike = np.flatnonzero(self.edits[pieces] == most)
+                for at in range(0, len(alike), _SIDE):
+                    chosen = alike[at : at + _SIDE]
+                    p = pieces[chosen]
+                    edits = banded_edits(self.codes[p], self.sizes[p], data, diagonals[chosen], 2 * (most + 1), most)
+                    for i in np.flatnonzero(edits <= most).tolist():
+                        best[int(p[i])] = min(best.get(int(p[i]), most), int(edits[i]))
+        parts: dict[int, list[int]] = {}
+        for piece, edits in best.items():
+            parts.setdefault(int(self.items[piece]), []).append(edits)
+        return found | {i: (sum(e), self.lengths[i]) for i, e in parts.items() if len(e) == self.parts[i]}
+
+
+def banded_edits(pieces: np.ndarray, sizes: np.ndarray, data: bytes, diagonals: np.ndarray, width: int, most: int) -> np.ndarray:
+    """Fewest edits between each piece and any region of ``data`` on ``width`` diagonals from its own on.
+
+    ``pieces`` has one piece a row, of which the first ``sizes`` codes count. Above ``most``, any larger number.
+    """
+    longest = int(sizes.max())
+    places = diagonals[:, None] + np.arange(longest + width)
+    codes = np.frombuffer(data, np.uint8)
+    regions = np.where((places >= 0) & (places < len(codes)), codes[np.clip(places, 0, len(codes) - 1)], np.int16(-1))
+    rows, fewest = np.arange(len(sizes)), np.full(len(sizes), most + 1)
+    steps = np.arange(width, dtype=np.int16)
+    costs = np.zeros((len(sizes), width), np.int16)
+    for i in range(longest):
+        through = costs + (regions[:, i : i + width] != pieces[:, i : i + 1])
+        through[:, :-1] = np.minimum(through[:, :-1], costs[:, 1:] + 1)
+        costs = np.minimum.accumulate(through - steps, 1) + steps
+        ended = sizes == i + 1
+        if ended.any():
+            fewest[rows[ended]] = costs[ended].min(1)
+        if i % 8 == 7 or ended.any():
+            on = ~ended & (costs.min(1) <= most)
+            if not on.all():
+                rows, sizes, costs, regions, pieces = rows[on], sizes[on], costs[on], regions[on], pieces[on]
+            if not len(rows):
+                break
+    return fewest
 
 
 def contaminated(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str, rate: float = 0.1) -> DataFrame:
     """``key, item, edits, length`` for every document that holds a benchmark item.
 
-    An item matches a region with at most ``rate`` edits a character, after lower-casing and
-    dropping punctuation. Items of over ``PIECE`` characters are cut in equal parts, of which one
-    suffices; items of under ``LEAST`` characters, and null ones, match nothing. Items are searched
-    in blocks of ``BLOCK``, each over all documents, so a benchmark of any size fits in memory.
+    An item of any length is held if all of it is there with at most ``rate`` edits a character, after
+    lower-casing and dropping punctuation; without an edit to spare, it must stand as whole words. Edits may not gather in one part of an item of over ``PIECE``
+    bytes. Null items, and those without a letter or digit, match nothing; repeated ones count once. Items
+    are searched in blocks of bounded size, each over all documents, so a benchmark of any size fits in memory.
     """
     schema = StructType([docs.schema[key], benchmark.schema[item]]).add("edits", "integer").add("length", "integer")
     found = [
@@ -160,8 +197,9 @@ def without_contaminated(docs: DataFrame, text: str, benchmark: DataFrame, item_
 
 
 def _blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[list[Row]]:
-    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("text"))
-    blocks = max(1, -(-items.count() // BLOCK))
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("text")).distinct()
+    n, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-n // BLOCK_ITEMS), -(-n_bytes // BLOCK_BYTES))
     for block in range(blocks):
         yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from parcelmart.llm.context_mixing import ContextMixer, context_counts, score_texts
-from parcelmart.llm.decontamination import contaminated, without_contaminated
+from parcelmart.llm.decontamination import Items, contaminated, normalised, without_contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import find_licenses
 
@@ -27,6 +27,47 @@ def test_contaminated_texts_are_found_with_few_edits(spark):
     assert contaminated(docs, "doc_id", "text", items.limit(0), "item_id", "text").count() == 0
 
 
+def _fewest_edits(item: bytes, text: bytes) -> int:
+    """Between an item and any region of a text, by the full table of distances."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        before, row = row, [i]
+        for j, y in enumerate(text, 1):
+            row.append(min(before[j - 1] + (x != y), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_items_of_every_length_match_like_the_full_table_of_distances():
+    chance = random.Random(3)
+    letters = lambda most: "".join(chance.choices("abc de", k=chance.randint(0, most)))
+    for _ in range(600):
+        item = letters(70)
+        changed = list(item)
+        for _ in range(chance.randint(0, len(item) // 10 + 1)):
+            at = chance.randint(0, len(changed))
+            changed[at : at + chance.randint(0, 1)] = chance.choice(["", "z"])
+        text, data = normalised(f"{letters(40)} {''.join(changed)} {letters(40)}"), normalised(item)
+        # Without an edit to spare, an item must stand as whole words.
+        edits = _fewest_edits(data if len(data) >= 10 else b" " + data + b" ", b" " + text + b" ")
+        expected = {0: (edits, len(data))} if data and edits <= int(0.1 * len(data)) else {}
+        assert Items([item], 0.1).matches(text) == expected, item
+
+
+def test_short_and_long_items_and_shared_openings():
+    found = Items(["Two plus two?", "a", "ab", "..."], 0.1).matches(normalised("What is two plus two? ab"))
+    assert found == {0: (0, 12), 2: (0, 2)}
+    chance = random.Random(5)
+    words = lambda n: " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n))
+    long = words(300)
+    assert Items([long], 0.1).matches(normalised(f"x {long} y")) == {0: (0, 2099)}
+    assert Items([long], 0.1).matches(normalised(long[:1500])) == {}
+    # Counting the opening's q-grams for every item alone would give some 20 million places here.
+    opening = "Which of the following statements is true"
+    items = Items([f"{opening} {words(8)}" for _ in range(2000)] + [f"{opening} when it rains all day"], 0.1)
+    text = " ".join(f"{opening} {words(40)}" for _ in range(300)) + f" {opening} when it rains all day"
+    assert items.matches(normalised(text)) == {2000: (0, 63)}
+
+
 def test_license_notices_and_phrases(spark):
     rows = [
         (1, "a b\nReleased under the MIT License."), (1, "a b\nReleased under the MIT License."), (2, None), (3, "CC BY-NC cc by nc"),
