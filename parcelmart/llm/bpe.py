@@ -57,6 +57,7 @@ class ByteBpe:
         self.merger = tiktoken.Encoding("fragments", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
         self.splits = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.other_space = regex.compile(f"[{OTHER_SPACE}]")
+        self.other_space_bytes = regex.compile(b"|".join(c.encode() for c in OTHER_SPACE))
         self.memo: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -77,11 +78,14 @@ class ByteBpe:
 
     def fragments(self, text: str) -> list[bytes]:
         data = text.encode("utf-8", "replace")
-        if len(data) < 2 or self.other_space.search(text):
+        if len(data) < 2:
             return [data] if data else []
         codes = np.frombuffer(data, np.uint8)
         pairs = (codes[:-1].astype(np.uint16) << 8) | codes[1:]
         cuts = (np.flatnonzero(self.cut[pairs]) + 1).tolist()
+        if self.other_space.search(text):
+            after_space = {m.end() for m in self.other_space_bytes.finditer(data)}
+            cuts = [c for c in cuts if c not in after_space]
         return [data[a:b] for a, b in pairwise([0, *cuts, len(data)])]
 
     def _merge(self, fragment: bytes) -> bytes:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmart.llm.texts import stored
+from parcelmart.operators.joins import join_unique_sides
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def _tidy(edges: DataFrame) -> DataFrame:
 def _hang_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return _tidy(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    # The smallest node of a component may have most of all edges.
+    hung = join_unique_sides(both.where("b > a"), [least], "a", "inner")
+    return _tidy(hung.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:

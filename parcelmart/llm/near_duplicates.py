@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.llm.components import connected_components
 from parcelmart.llm.texts import bound_batches, free_name, stored
+from parcelmart.operators.joins import join_unique_sides
 
 SEED = 42
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -107,7 +108,8 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, words: int = 3,
     roots = connected_components(close_fingerprints(firsts, max_bits)).withColumnRenamed("node", "fp")
     linked = firsts.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(linked.join(groups, "root").select("fp", "component_id"), "fp").select(key, "fp", "component_id")
+    found = join_unique_sides(linked, [groups], "root", "inner").select("fp", "component_id")
+    return join_unique_sides(prints, [found], "fp", "inner").select(key, "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, key: str, text: str, words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.llm.texts import bound_batches, free_name
+from parcelmart.operators.joins import join_unique_sides
 from parcelmart.sources import fs
 
 
@@ -81,7 +82,7 @@ def update_ledger(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule
         known = spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("rules").alias("rule"))
         known = known.where(F.col("rule").isin(names)).groupBy("blob").agg(F.collect_set("rule").alias("known"))
         lacking = F.array_except(wanted, F.coalesce("known", F.array().cast("array<string>")))
-        blobs = blobs.join(known, "blob", "left").withColumn("rules", lacking).drop("known").where(F.size("rules") > 0)
+        blobs = join_unique_sides(blobs, [known], "blob").withColumn("rules", lacking).drop("known").where(F.size("rules") > 0)
     else:
         blobs = blobs.withColumn("rules", wanted)
     unseen = bound_batches(blobs).groupBy("blob").agg(F.first("text").alias("text"), F.first("rules").alias("rules"))
@@ -111,7 +112,7 @@ def scan_versions(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule
     """
     update_ledger(versions, text, ledger, rules)
     rows = versions.drop("findings").withColumn("blob", _blob(text)).drop(text)
-    rows = rows.join(known_findings(versions.sparkSession, ledger, rules), "blob", "left").drop("blob")
+    rows = join_unique_sides(rows, [known_findings(versions.sparkSession, ledger, rules)], "blob").drop("blob")
     return rows.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 
 
@@ -123,7 +124,7 @@ def redact_secrets(versions: DataFrame, text: str, ledger: str, rules: tuple[Rul
     update_ledger(versions, text, ledger, rules)
     blob, spans = free_name(versions, "_blob"), free_name(versions, "_findings")
     found = known_findings(versions.sparkSession, ledger, rules).toDF(blob, spans)
-    rows = versions.withColumn(blob, _blob(text)).join(found, blob, "left")
+    rows = join_unique_sides(versions.withColumn(blob, _blob(text)), [found], blob)
     # From the first finding on: keep what lies between findings, and remember where the last one ended.
     redacted = f"""aggregate({spans}, named_struct('done', '', 'at', 0),
         (x, f) -> named_struct(

@@ -22,11 +22,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmart.llm.texts import bound_batches
+from parcelmart.llm.texts import bound_batches, free_name
+from parcelmart.operators.joins import join_unique_sides
 from parcelmart.sources.fs import join
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+TASK_BYTES = 32 << 20
 INDEX = "record_id string, bundle string, frame_start long, frame_bytes long, offset long, length long"
 RECORD = "record_id string, record_type string, refers_to string, uri string, payload_bytes long, payload_digest string, payload binary"
 _URN = "urn:record:"
@@ -37,13 +39,15 @@ def with_revisits(pages: DataFrame, key: str, payload: str, least: int = 1000) -
     the largest key among them; null for the row with that key and for every other payload.
 
     Rows that share both that key and the payload all keep null. ``payload`` becomes binary, null as
-    empty. The groups are found on digests alone, one row a group and task.
+    empty. The groups are found on digests alone, one row a group and task. A payload that very many rows
+    share meets its group by broadcast, and short payloads are spread by their key, so no task gets them all.
     """
     pages = pages.withColumn(payload, F.coalesce(F.col(payload).cast("binary"), F.lit(b"")))
-    pages = pages.withColumn("_digest", F.when(F.length(payload) >= least, F.sha1(payload)))
-    shared = pages.where("_digest is not null").groupBy("_digest").agg(F.max(key).alias("refers_to"), F.count("*").alias("_n"))
-    shared = shared.where("_n > 1").drop("_n")
-    joined = pages.drop("refers_to").join(shared, "_digest", "left").drop("_digest")
+    digest, own = free_name(pages, "_digest"), F.concat(F.lit("#"), F.xxhash64(key))
+    pages = pages.withColumn(digest, F.when(F.length(payload) >= least, F.sha1(payload)).otherwise(own))
+    long = pages.where(F.length(payload) >= least)
+    shared = long.groupBy(digest).agg(F.max(key).alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    joined = join_unique_sides(pages.drop("refers_to"), [shared], digest).drop(digest)
     return joined.withColumn("refers_to", F.when(~F.col(key).eqNullSafe(F.col("refers_to")), F.col("refers_to")))
 
 
@@ -141,7 +145,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Records that ``index`` lists (all, or any selection of its rows), read frame by frame."""
     source = join(folder, "bundles")
     places = F.collect_list(F.struct("offset", "length")).alias("places")
-    frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(places)
+    # The index is small beside the records it names, so their bytes decide the number of tasks.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    frames = index.repartition(tasks, "bundle", "frame_start").groupBy("bundle", "frame_start", "frame_bytes").agg(places)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(source)
