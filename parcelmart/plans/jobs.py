@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.delivery import DELIVERY_STATUSES
 from parcelmart.functions.weight import billable_weight_band as band_expr
-from parcelmart.operators import core, lines, marts, payments, places, quality, reports, staging
+from parcelmart.operators import core, lines, marts, payments, places, quality, reports, service, staging
 from parcelmart.operators.delivery import delivery_durations as durations_op
 from parcelmart.operators.delivery import delivery_status as status_op
 from parcelmart.operators.ranking import with_position
@@ -336,6 +336,30 @@ def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
     return late_risk.late_delivery_risk(orders, raw["order_items"], raw["customers"], raw["sellers"], dt.datetime(2018, 7, 1))
 
 
+def delivery_promise_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Days within which 95% of shipments arrive between two states, beside what is promised."""
+    raw = _raw(spark, root, "order_items", "market_orders", "customers", "sellers")
+    return service.delivery_promise_by_route(raw["order_items"], models.current_orders(raw), raw["customers"], raw["sellers"])
+
+
+def seller_late_vs_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Late shipments of every seller beside what its routes and months let expect."""
+    raw = _raw(spark, root, "order_items", "market_orders", "customers", "sellers")
+    return service.seller_late_vs_expected(raw["order_items"], models.current_orders(raw), raw["customers"], raw["sellers"])
+
+
+def fulfilment_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open and overdue orders per stage at the end of every day from 2016 to 2018."""
+    return service.fulfilment_backlog(models.current_orders(_raw(spark, root, "market_orders")))
+
+
+def late_effect_on_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """How far late and failed deliveries lower review scores, against comparable punctual orders."""
+    raw = _raw(spark, root, "market_orders", "order_items", "order_reviews", "customers", "products")
+    reviews = core.reviews_by_order(raw["order_reviews"])
+    return service.late_effect_on_reviews(models.current_orders(raw), reviews, raw["order_items"], raw["customers"], raw["products"])
+
+
 # ---------------------------------------------------------------- quality and profiling
 
 

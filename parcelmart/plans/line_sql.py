@@ -71,10 +71,63 @@ SELECT date_trunc('month', purchased)::DATE AS first_order_month, delivery_statu
        count_if(n > 1) AS repeat_customer_count, count_if(n > 1) / count(*) AS repeat_pct
 FROM numbered WHERE place = 1 GROUP BY 1, 2"""
 
+_SHIPMENTS = """shipments AS (
+    SELECT o.*, seller_id, seller_state, customer_state, delivery_status LIKE 'late%' AS late, date_trunc('month', order_purchase_timestamp) AS month,
+           trunc(date_diff('second', order_purchase_timestamp, delivered) / 3600) / 24 AS days,
+           trunc(date_diff('second', order_purchase_timestamp, estimated) / 3600) / 24 AS promised
+    FROM (SELECT DISTINCT order_id, seller_id FROM order_items) JOIN orders o USING (order_id)
+    LEFT JOIN sellers USING (seller_id) LEFT JOIN customers USING (customer_id)
+)"""
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = f"""WITH {_ORDERS}, {_SHIPMENTS}
+SELECT seller_state, customer_state, count(*) AS shipment_count, ceil(quantile_disc(days, 0.95))::INT AS needed_days,
+       avg(promised) AS avg_promised_days, count_if(late) / count(*) AS late_pct
+FROM shipments WHERE days IS NOT NULL GROUP BY ALL"""
+
+SELLER_LATE_VS_EXPECTED_SQL = f"""WITH {_ORDERS}, {_SHIPMENTS}, peers AS (
+    SELECT seller_id, late, avg(late::INT) OVER (PARTITION BY seller_state, customer_state, month) AS share
+    FROM shipments WHERE delivered IS NOT NULL AND estimated IS NOT NULL
+)
+SELECT seller_id, count(*) AS shipment_count, count_if(late) AS late_count, sum(share) AS expected_late_count,
+       count_if(late) / nullif(sum(share), 0) AS late_ratio
+FROM peers GROUP BY seller_id"""
+
+FULFILMENT_BACKLOG_SQL = f"""WITH {_ORDERS}, days AS (
+    SELECT unnest(generate_series(DATE '2016-01-01', DATE '2018-12-31', INTERVAL 1 DAY)) AS day
+), open_orders AS (
+    SELECT day, estimated < day + INTERVAL 1 DAY AS overdue,
+           CASE WHEN order_delivered_carrier_date < day + INTERVAL 1 DAY THEN 'transit'
+                WHEN order_approved_at < day + INTERVAL 1 DAY THEN 'seller_handling' ELSE 'approval' END AS stage
+    FROM days JOIN orders ON order_purchase_timestamp < day + INTERVAL 1 DAY
+    WHERE (delivered IS NULL OR delivered >= day + INTERVAL 1 DAY)
+      AND NOT (delivered IS NULL AND coalesce(order_status IN ('delivered', 'canceled', 'unavailable'), false))
+)
+SELECT day::DATE AS backlog_date, s.stage, count(o.stage) AS order_count, coalesce(count_if(overdue), 0) AS overdue_count
+FROM days CROSS JOIN (VALUES ('approval'), ('seller_handling'), ('transit')) s(stage) LEFT JOIN open_orders o USING (day, stage)
+GROUP BY 1, 2"""
+
+LATE_EFFECT_ON_REVIEWS_SQL = f"""WITH {_ORDERS}, scores AS (
+    SELECT order_id, avg(review_score) AS score FROM order_reviews GROUP BY order_id HAVING score IS NOT NULL
+), firsts AS (
+    SELECT order_id, arg_min(product_id, order_item_id) AS product_id FROM order_items GROUP BY order_id
+), known AS (
+    SELECT delivery_status, score, avg(score) FILTER (delivery_status IN ('early', 'on_time'))
+               OVER (PARTITION BY date_trunc('month', order_purchase_timestamp), customer_state, product_category_name) AS other
+    FROM orders JOIN scores USING (order_id) LEFT JOIN firsts USING (order_id)
+    LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
+)
+SELECT delivery_status, count(*) AS order_count, count(other) AS matched_count, avg(score) FILTER (other IS NOT NULL) AS avg_review_score,
+       avg(other) AS comparable_score, avg(score) FILTER (other IS NOT NULL) - avg(other) AS score_effect
+FROM known WHERE delivery_status NOT IN ('early', 'on_time') GROUP BY delivery_status"""
+
 BY_QUERY = {
     "fact_order_items": FACT_ORDER_ITEMS_SQL,
     "dim_geolocation": DIM_GEOLOCATION_SQL,
     "delivery_by_distance": DELIVERY_BY_DISTANCE_SQL,
     "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
     "repeat_purchase_by_delivery": REPEAT_PURCHASE_BY_DELIVERY_SQL,
+    "delivery_promise_by_route": DELIVERY_PROMISE_BY_ROUTE_SQL,
+    "seller_late_vs_expected": SELLER_LATE_VS_EXPECTED_SQL,
+    "fulfilment_backlog": FULFILMENT_BACKLOG_SQL,
+    "late_effect_on_reviews": LATE_EFFECT_ON_REVIEWS_SQL,
 }
