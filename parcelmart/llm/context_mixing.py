@@ -3,13 +3,13 @@
 The next bit of a text is predicted from the counts of contexts of one to four bytes in all training
 texts. The predictions are mixed in the logistic domain by weights that a gate selects (the place of
 the bit in its byte, and how well the longest context is known), and an adaptive map then corrects the
-mixed probability. Weights and map learn from every bit of the text they score. Each text starts from
-the same values, the mean of what all training texts end with, so a score doesn't depend on other texts
-that are scored.
+mixed probability. Weights and map learn from every bit they score. They start every ``SEGMENT`` bytes of
+a text from the same values, the mean of what all training texts end with, so a score doesn't depend on
+other texts that are scored, and the segments of long texts are read side by side like short texts.
 
 The counts are a table of whole contexts that grows with the training texts. Texts are dealt to groups
-of similar length, and each group is joined to the counts of its own contexts. The texts of a group are
-read side by side, a bit of each at a time.
+of similar length, and each group is joined to the counts of its own contexts. The segments of a group are
+read side by side, a byte of each at a time.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from parcelmart.llm.texts import bound_batches, stored
 ORDERS = (1, 2, 3, 4)
 LEVELS, CELLS = 3, 25
 PRIOR, RATE = 0.2, 0.02
-GROUP_BYTES, GROUP_ROWS = 32 << 20, 2000
+SEGMENT = 4096
+GROUP_BYTES, GROUP_ROWS = 16 << 20, 8000
 # Four 32-bit numbers, one for each order, moved as one value.
 _FOUR = np.complex128
 _GAP = 4
@@ -88,7 +89,11 @@ def context_counts(training: DataFrame, text: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.unique(w, return_counts=True) for w, _ in _parts([(t.as_py() or "").encode("utf-8", "replace") for t in batch[0]])]
+            parts = []
+            for w, _ in _parts([(t.as_py() or "").encode("utf-8", "replace") for t in batch[0]]):
+                parts.append(np.unique(w, return_counts=True))
+                if len(parts) == 8:
+                    parts = [_summed(*map(list, zip(*parts)))]
             if parts:
                 windows, times = _summed(*map(list, zip(*parts)))
                 for order in ORDERS:
@@ -106,7 +111,11 @@ def asked_contexts(docs: DataFrame, group: str, text: str) -> DataFrame:
         for batch in batches:
             groups = batch[0].to_numpy().astype(np.uint64)
             texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch[1]]
-            found = [np.unique(groups[owners] << np.uint64(32) | windows >> np.uint64(8)) for windows, owners in _parts(texts)]
+            found = []
+            for windows, owners in _parts(texts):
+                found.append(np.unique(groups[owners] << np.uint64(32) | windows >> np.uint64(8)))
+                if len(found) == 8:
+                    found = [np.unique(np.concatenate(found))]
             if found:
                 found = np.unique(np.concatenate(found))
                 for order in ORDERS:
@@ -152,16 +161,36 @@ class ContextMixer:
         return odds, level, bits.astype(np.float32)
 
     def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Information in each text, its end included, in bits; and the weights and map each ends with."""
-        order = np.array(sorted(range(len(texts)), key=lambda i: -len(texts[i])), np.int64)
-        lengths = np.array([len(texts[i]) + 1 for i in order])
-        data = b"".join(b"\0" * _GAP + texts[i] + b"\0" for i in order) + b"\0\0\0"
-        every = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
+        """Information in each text, its end included, in bits; and the weights and map it ends with (the mean of its segments')."""
+        if not len(texts):
+            return np.zeros(0), np.zeros((0, self.weights.size + self.map.size))
+        segments, owners = [], []
+        for i, text in enumerate(texts):
+            whole = b"\0" * _GAP + text + b"\0"
+            for at in range(_GAP, len(whole), SEGMENT):
+                segments.append(whole[at - _GAP : at + SEGMENT])
+                owners.append(i)
+        order = np.array(sorted(range(len(segments)), key=lambda i: -len(segments[i])), np.int64)
+        owners = np.array(owners, np.int64)[order]
+        lengths = np.array([len(segments[i]) - _GAP for i in order])
+        costs, ends = self._side_by_side(b"".join(segments[i] for i in order), lengths)
+        size = np.bincount(owners, lengths, len(texts))
+        mean = np.zeros((len(texts), ends.shape[1]))
+        np.add.at(mean, owners, ends * (lengths / size[owners])[:, None])
+        return np.bincount(owners, costs, len(texts)) / math.log(2), mean
+
+    def _side_by_side(self, data: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost of each segment and what it ends with. Segments stand in ``data`` longest first, each after the bytes before it."""
+        every = np.ndarray((len(data) - _GAP,), "<u8", data + b"\0\0\0", 0, (1,))
         starts = np.cumsum(lengths + _GAP) - lengths - _GAP
-        weights = np.repeat(self.weights, len(texts), 1).reshape(8, -1).view(_FOUR)
-        maps = np.repeat(self.map.swapaxes(1, 2), len(texts), 2).reshape(8, -1)
-        ones, low, middle, half, rate = np.ones(len(ORDERS), np.float32), *np.array([-11.9, 12.5, 0.5, RATE], np.float32)
-        cost, rows, at = np.zeros(len(texts)), np.arange(len(texts)), 0
+        # The eight bits of a byte have weights and maps of their own, so they are treated in one step.
+        weights = np.tile(self.weights.reshape(-1), len(lengths)).view(_FOUR)
+        maps = np.tile(self.map.reshape(-1), len(lengths))
+        place = np.arange(8 * len(lengths))
+        gate_of, cell_of = place * LEVELS, place * CELLS
+        ones, eight = np.ones(len(ORDERS), np.float32), np.ones(8, np.float32)
+        low, middle, half, rate, one = np.array([-11.9, 12.5, 0.5, RATE, 1], np.float32)
+        cost, at = np.zeros(len(lengths)), 0
         while at < lengths[0]:
             active = int(np.searchsorted(-lengths, -at))
             steps = min(int(lengths[0]) - at, max(1, _PART // active))
@@ -170,29 +199,22 @@ class ContextMixer:
             odds, level, bits = self._inputs(windows)
             # All that a byte needs stands together in memory.
             odds = np.ascontiguousarray(odds.view(_FOUR)[..., 0].T)
-            level, bits = np.ascontiguousarray(level.T.astype(np.int8)), np.ascontiguousarray(bits.T.astype(np.int8))
+            level, bits = np.ascontiguousarray(level.T.astype(np.int8)), np.ascontiguousarray(bits.T)
             for step, found in enumerate(ids.reshape(steps, active), at):
                 n = int(np.searchsorted(-lengths, -step))
-                found, row = found[:n], rows[:n]
-                inputs, chance = np.ascontiguousarray(odds.take(found, 0).T), np.ones(n)
-                gates, sets = level.take(found, 0).T + row * LEVELS, bits.take(found, 0).T.astype(np.float32)
-                for place in range(8):
-                    x, gate, bit = inputs[place].view(np.float32), gates[place], sets[place]
-                    w = weights[place].take(gate).view(np.float32)
-                    mixed = np.minimum(np.maximum((x * w).reshape(n, -1) @ ones, low), -low)
-                    cell = row + (mixed + middle).astype(np.int32) * len(texts)
-                    refined = maps[place].take(cell)
-                    chance += chance * np.exp((mixed + refined) * (half - bit))
-                    error = rate * (bit - 1 / (1 + np.exp(-mixed)))
-                    weights[place][gate] = (w + x * np.repeat(error, len(ORDERS))).view(_FOUR)
-                    maps[place][cell] = refined + rate * (bit - 1 / (1 + np.exp(-refined)))
-                cost[:n] += np.log(chance)
+                found = found[:n]
+                x, bit = odds.take(found, 0).reshape(-1).view(np.float32), bits.take(found, 0).reshape(-1)
+                gate = gate_of[: 8 * n] + level.take(found, 0).reshape(-1)
+                w = weights.take(gate).view(np.float32)
+                mixed = np.minimum(np.maximum((x * w).reshape(-1, len(ORDERS)) @ ones, low), -low)
+                cell = cell_of[: 8 * n] + (mixed + middle).astype(np.int32)
+                refined = maps.take(cell)
+                cost[:n] += np.log(one + np.exp((mixed + refined) * (half - bit))).reshape(n, 8) @ eight
+                error = rate * (bit - one / (one + np.exp(-mixed)))
+                weights[gate] = (w + x * np.repeat(error, len(ORDERS))).view(_FOUR)
+                maps[cell] = refined + rate * (bit - one / (one + np.exp(-refined)))
             at += steps
-        weights = weights.view(np.float32).reshape(8, len(texts), -1).swapaxes(0, 1)
-        maps = maps.reshape(8, CELLS, len(texts)).transpose(2, 0, 1)
-        ends = np.concatenate([weights.reshape(len(texts), -1), maps.reshape(len(texts), -1)], 1)
-        back = np.argsort(order)
-        return cost[back] / math.log(2), ends[back]
+        return cost, np.concatenate([weights.view(np.float32).reshape(len(lengths), -1), maps.reshape(len(lengths), -1)], 1)
 
 
 def in_groups(docs: DataFrame, key: str, text: str, group: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from parcelmart.llm.context_mixing import ContextMixer, context_counts, score_texts
+from parcelmart.llm.context_mixing import SEGMENT, ContextMixer, context_counts, score_texts
 from parcelmart.llm.decontamination import Items, contaminated, normalised, without_contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import find_licenses
@@ -160,6 +160,16 @@ def slow_bits(mixer, text):
     return total
 
 
+def test_long_texts_are_read_in_segments(spark):
+    text = b"every good boy deserves fruit, " * 400
+    counts = context_counts(spark.createDataFrame([(text[:300].decode(),)], "text string"), "text").collect()
+    mixer = ContextMixer(np.array([r.context for r in counts]), pa.array([r.nexts for r in counts]))
+    (whole, short), ends = mixer.read([text, text[:SEGMENT]])
+    assert ends.shape == (2, mixer.weights.size + mixer.map.size)
+    # Alike from segment to segment but for the first bytes and the end, and every byte counts.
+    assert 2.5 * short < whole < 3.5 * short
+
+
 def test_weights_learn_from_every_bit_of_a_text(spark):
     texts = [b"the cat sat on the mat. " * 20, b"", b"a dog", "ein schöner Tag ".encode() * 9]
     rows = context_counts(spark.createDataFrame([(t.decode(),) for t in texts[:3]], "text string"), "text").collect()
