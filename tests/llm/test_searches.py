@@ -137,9 +137,11 @@ def test_every_context_has_its_own_count(spark):
 def slow_bits(mixer, text):
     """The same model, one bit after the other."""
     count = dict(zip(mixer.keys.tolist(), np.diff(mixer.before).tolist()))
-    weights, maps, total = mixer.weights[:, 0].astype(float), mixer.map[:, 0].astype(float), 0
+    total = 0
     data = b"\0" * 4 + text + b"\0"
     for i in range(4, len(data)):
+        if (i - 4) % SEGMENT == 0:
+            weights, maps = mixer.weights[:, 0].astype(float), mixer.map[:, 0].astype(float)
         low, width = 0, 256
         for place in range(8):
             width //= 2
@@ -160,18 +162,8 @@ def slow_bits(mixer, text):
     return total
 
 
-def test_long_texts_are_read_in_segments(spark):
-    text = b"every good boy deserves fruit, " * 400
-    counts = context_counts(spark.createDataFrame([(text[:300].decode(),)], "text string"), "text").collect()
-    mixer = ContextMixer(np.array([r.context for r in counts]), pa.array([r.nexts for r in counts]))
-    (whole, short), ends = mixer.read([text, text[:SEGMENT]])
-    assert ends.shape == (2, mixer.weights.size + mixer.map.size)
-    # Alike from segment to segment but for the first bytes and the end, and every byte counts.
-    assert 2.5 * short < whole < 3.5 * short
-
-
 def test_weights_learn_from_every_bit_of_a_text(spark):
-    texts = [b"the cat sat on the mat. " * 20, b"", b"a dog", "ein schöner Tag ".encode() * 9]
+    texts = [b"the cat sat on the mat. " * 20, b"", b"a dog", "ein schöner Tag ".encode() * 9, b"the cat sat on a dog. " * 200]
     rows = context_counts(spark.createDataFrame([(t.decode(),) for t in texts[:3]], "text string"), "text").collect()
     mixer = ContextMixer(np.array([r.context for r in rows]), pa.array([r.nexts for r in rows]))
     found, _ = mixer.read(texts)
