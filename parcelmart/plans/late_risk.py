@@ -79,11 +79,16 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
         return new.withColumn("late_probability", F.lit(base))
     traits = order_traits(orders, items, customers, sellers, now, base)
     codes = [f"{c}_code" for c in GIVEN]
-    steps = [
+    features = Pipeline(stages=[
         StringIndexer(inputCols=list(GIVEN), outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=[f"{c}_flags" for c in GIVEN], handleInvalid="keep"),
         VectorAssembler(inputCols=[*[f"{c}_flags" for c in GIVEN], "seller_share", "lines"], outputCol="features"),
-        LogisticRegression(regParam=0.001),
-    ]
-    model = Pipeline(stages=steps).fit(traits.join(known, "order_id"))
-    return model.transform(traits.join(new, "order_id", "left_semi")).select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    ])
+    known = traits.join(known, "order_id")
+    features = features.fit(known)
+    model = LogisticRegression(regParam=0.001).fit(features.transform(known))
+    # The model's own transform ships its training summary, and with it the session, which can't be
+    # serialized once a query was observed. Its coefficients say the same.
+    weighted = F.zip_with(vector_to_array("features"), F.array(*map(F.lit, model.coefficients.toArray().tolist())), lambda x, w: x * w)
+    odds = F.aggregate(weighted, F.lit(model.intercept), lambda total, x: total + x)
+    return features.transform(traits.join(new, "order_id", "left_semi")).select("order_id", (1 / (1 + F.exp(-odds))).alias("late_probability"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from parcelmart.plans import jobs, models
@@ -47,6 +48,17 @@ def test_unknown_parties_and_no_known_late_order(spark):
     assert set(rows) == {"new", "x"} and all(0 <= p <= 1 for p in rows.values())
 
 
+def test_scores_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    new = dt.datetime(2018, 7, 2)
+    orders = [b.order("old", delivered=b.T0), b.order("late", delivered=b.EST + dt.timedelta(1)), b.order("new", purchased=new)]
+    raw = b.frames(spark, orders=orders, items=[b.item("new"), b.item("late")])
+    (row,) = late_delivery_risk(models.current_orders(raw), raw["order_items"], raw["customers"], raw["sellers"], CUTOFF).collect()
+    assert row.order_id == "new" and 0 <= row.late_probability <= 1
+
+
 def test_seller_records_count_known_deliveries_once(spark):
     day = dt.datetime(2018, 6, 5)
     raw = b.frames(
