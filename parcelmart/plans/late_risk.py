@@ -11,6 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelmart.session import work_folder
+from parcelmart.sources.tables import read_table, write_table
+
 # A promised delivery time counts in bands of this many days, up to the last band.
 BAND_DAYS, LAST_BAND = 3, 20
 # A seller's late share is drawn towards the overall one as if this many more orders had been seen.
@@ -37,13 +40,20 @@ def seller_records(items: DataFrame, orders: DataFrame, cutoff: Column) -> DataF
     return months.groupBy("seller_id").agg(F.collect_list(F.struct("month", "n", "late")).alias("record"))
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, since a model reads its rows many times."""
+    folder = work_folder(df.sparkSession, name)
+    write_table(df, folder)
+    return read_table(df.sparkSession, folder, df.schema)
+
+
 def order_traits(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, cutoff: Column, base: float) -> DataFrame:
     """What is known of every order when it is placed: promised time, states, lines and its sellers' record.
 
     A record counts only months before the purchase. Of several sellers the one with the most late
-    deliveries decides, since an order is late as soon as one parcel is.
+    deliveries decides, since an order is late as soon as one parcel is. Other columns of ``orders`` stay.
     """
-    placed = orders.select("order_id", "customer_id", F.trunc(F.to_date("order_purchase_at"), "month").alias("placed_in"), F.floor(
+    placed = orders.select("*", F.trunc(F.to_date("order_purchase_at"), "month").alias("placed_in"), F.floor(
         F.least(F.date_diff("order_estimated_delivery_at", "order_purchase_at") / BAND_DAYS, F.lit(LAST_BAND))
     ).cast("string").alias("lead_band"))
     past = F.filter("record", lambda r: r["month"] < F.col("placed_in"))
@@ -51,11 +61,12 @@ def order_traits(orders: DataFrame, items: DataFrame, customers: DataFrame, sell
     share = (F.coalesce(total("late"), F.lit(0.0)) + PRIOR_ORDERS * base) / (F.coalesce(total("n"), F.lit(0.0)) + PRIOR_ORDERS)
     parties = sellers.select("seller_id", "seller_state").join(seller_records(items, orders, cutoff), "seller_id", "left")
     sent = items.groupBy("order_id", "seller_id").agg(F.count_distinct("order_item_id").alias("lines"))
-    by_order = sent.join(parties, "seller_id", "left").join(placed.select("order_id", "placed_in"), "order_id").groupBy("order_id").agg(
+    # Sellers come last: their records are long, and only the share drawn from them goes on to the order.
+    by_order = sent.join(placed.select("order_id", "placed_in"), "order_id").join(parties, "seller_id", "left").groupBy("order_id").agg(
         F.max(F.struct(share.alias("share"), "seller_state")).alias("worst"), F.sum("lines").alias("lines")
     )
     return placed.join(by_order, "order_id", "left").join(customers.select("customer_id", "customer_state"), "customer_id", "left").select(
-        "order_id", "lead_band", "customer_state", F.col("worst.seller_state").alias("seller_state"),
+        *orders.columns, "lead_band", "customer_state", F.col("worst.seller_state").alias("seller_state"),
         F.coalesce("worst.share", F.lit(base)).alias("seller_share"), F.least(F.coalesce("lines", F.lit(0)), F.lit(10)).cast("double").alias("lines"),
     )
 
@@ -70,25 +81,28 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
     """
     now = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     settled = F.col("order_estimated_delivery_at") < F.lit((cutoff - dt.timedelta(days=SETTLED_DAYS)).isoformat(sep=" ")).cast("timestamp_ntz")
-    known = orders.where((F.col("order_purchase_at") < now) & (F.col("order_delivered_customer_at") < now) & settled)
-    known = known.select("order_id", _is_late().alias("label"))
-    n, late = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    known = (F.col("order_purchase_at") < now) & (F.col("order_delivered_customer_at") < now) & settled
+    orders = _kept(orders.select(
+        "order_id", "customer_id", "order_purchase_at", "order_estimated_delivery_at", "order_delivered_customer_at", F.when(known, _is_late()).alias("label")
+    ), "placed-orders")
+    n, late = orders.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     base = (late + 1) / (n + 2)
-    new = orders.where(F.col("order_purchase_at") >= now).select("order_id")
+    is_new = F.col("order_purchase_at") >= now
     if late in (0, n):
-        return new.withColumn("late_probability", F.lit(base))
-    traits = order_traits(orders, items, customers, sellers, now, base)
+        return orders.where(is_new).select("order_id", F.lit(base).alias("late_probability"))
+    traits = order_traits(orders, items, customers, sellers, now, base).where(F.col("label").isNotNull() | is_new)
+    traits = _kept(traits.select("order_id", "label", is_new.alias("is_new"), *GIVEN, "seller_share", "lines"), "order-traits")
     codes = [f"{c}_code" for c in GIVEN]
     features = Pipeline(stages=[
         StringIndexer(inputCols=list(GIVEN), outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=[f"{c}_flags" for c in GIVEN], handleInvalid="keep"),
         VectorAssembler(inputCols=[*[f"{c}_flags" for c in GIVEN], "seller_share", "lines"], outputCol="features"),
     ])
-    known = traits.join(known, "order_id")
+    known = traits.where("label is not null").drop("order_id")
     features = features.fit(known)
     model = LogisticRegression(regParam=0.001).fit(features.transform(known))
     # The model's own transform ships its training summary, and with it the session, which can't be
     # serialized once a query was observed. Its coefficients say the same.
     weighted = F.zip_with(vector_to_array("features"), F.array(*map(F.lit, model.coefficients.toArray().tolist())), lambda x, w: x * w)
     odds = F.aggregate(weighted, F.lit(model.intercept), lambda total, x: total + x)
-    return features.transform(traits.join(new, "order_id", "left_semi")).select("order_id", (1 / (1 + F.exp(-odds))).alias("late_probability"))
+    return features.transform(traits.where("is_new")).select("order_id", (1 / (1 + F.exp(-odds))).alias("late_probability"))

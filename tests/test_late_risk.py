@@ -59,6 +59,22 @@ def test_scores_after_an_observed_query(spark):
     assert row.order_id == "new" and 0 <= row.late_probability <= 1
 
 
+def test_reads_orders_once(spark):
+    new = dt.datetime(2018, 7, 2)
+    orders = [b.order("old", delivered=b.T0), b.order("late", delivered=b.EST + dt.timedelta(1)), b.order("new", purchased=new)]
+    raw = b.frames(spark, orders=orders, items=[b.item("new"), b.item("late")])
+    given, reads = models.current_orders(raw), spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    given = spark.createDataFrame(given.rdd.mapPartitions(count), given.schema)
+    assert late_delivery_risk(given, raw["order_items"], raw["customers"], raw["sellers"], CUTOFF).count() == 1
+    assert reads.value == len(orders)
+
+
 def test_seller_records_count_known_deliveries_once(spark):
     day = dt.datetime(2018, 6, 5)
     raw = b.frames(
