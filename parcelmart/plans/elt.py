@@ -52,7 +52,7 @@ def export_to_checked_warehouse(spark: SparkSession, csv_folder: str, root: str,
     ``table_name``, ``row_count``, ``revenue`` (NULL for tables without money) and ``failed_checks``.
     """
     landing, raw_root = fs.join(root, "landing"), fs.join(root, "raw")
-    land_documents(read_csv_tables(spark, csv_folder), landing)
+    land_documents(read_csv_tables(spark, csv_folder), landing, compression="gzip")
     load_collections_to_raw(spark, landing, raw_root)
     refresh_warehouse(spark, read_raw_tables(spark, raw_root), root, threads=threads)
     written = {("landing", name): read_collection_files(spark, landing, name, ddl) for name, ddl in CSV_SCHEMAS.items()}

@@ -149,7 +149,7 @@ JSON_WRITE_OPTIONS = {
 }
 
 
-def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> DataFrame:
+def land_documents(tables: Mapping[str, DataFrame], collections_root: str, compression: str = "none") -> DataFrame:
     """Replace each collection ``collections_root/<name>`` with one JSON document per row.
 
     A collection is a snapshot table in JSON Lines (see
@@ -160,7 +160,8 @@ def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> Da
     nulls, timestamps with microseconds) and a document key ``_id``: the
     row's own ``_id`` when the table has one (as an export of a document
     store does), else a new unique id. An empty input still clears the
-    collection. Returns documents written per collection.
+    collection. ``compression`` is a codec for the files, such as ``gzip``: documents repeat their field
+    names, so plain text takes several times the space. Returns documents written per collection.
     """
     counts, spark = [], None
     for name, df in tables.items():
@@ -168,7 +169,7 @@ def land_documents(tables: Mapping[str, DataFrame], collections_root: str) -> Da
         obs = Observation()
         keyed = df if "_id" in df.columns else df.select(object_id().alias("_id"), *df.columns)
         docs = keyed.observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_table(docs, fs.join(collections_root, name), "replace", fmt="json", options=JSON_WRITE_OPTIONS)
+        write_table(docs, fs.join(collections_root, name), "replace", fmt="json", options={**JSON_WRITE_OPTIONS, "compression": compression})
         counts.append((name, int(obs.get["rows"])))
     if spark is None:
         raise ValueError("no tables to land")

@@ -111,3 +111,12 @@ def test_columns_are_found_by_header_name(spark, scratch):
         file.write('city,seller_id,zip\n"  são paulo ",s1,01000\nrio,s2,x\n')
     df = read_csv_table(spark, f"{scratch}/sellers.csv", "seller_id string, zip int, state string, city string")
     assert [tuple(r) for r in df.collect()] == [("s1", 1000, None, "  são paulo "), ("s2", None, None, "rio")]
+
+
+def test_compressed_documents_take_less_space_than_their_text(spark, scratch):
+    rows = spark.range(3000).selectExpr("string(id) customer_id", "'sao paulo' customer_city", "'SP' customer_state")
+    land_documents({"customers": rows}, scratch, compression="gzip")
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(scratch) for name in names if name.startswith("part-")]
+    text = sum(len(r[0]) + 1 for r in spark.read.text(files).collect())
+    assert text > 3000 * 60 and sum(map(os.path.getsize, files)) * 3 < text
+    assert read_collection_files(spark, scratch, "customers", rows.schema).exceptAll(rows).isEmpty()
