@@ -20,17 +20,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from parcelmart.llm.texts import bound_batches, stored
 
 ORDERS = (1, 2, 3, 4)
 LEVELS, CELLS = 3, 25
 PRIOR, RATE = 0.2, 0.02
-SEGMENT = 4096
+# Bytes of a segment, and how many segments are read side by side.
+SEGMENT, WIDTH = 4096, 750
 GROUP_BYTES, GROUP_ROWS = 16 << 20, 8000
 # Four 32-bit numbers, one for each order, moved as one value.
 _FOUR = np.complex128
@@ -59,7 +61,7 @@ def _parts(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield _windows(group, owners)
 
 
-def _windows(group: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _windows(group: list[bytes], owners: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     data = b"".join(group) + b"\0\0\0"
     windows = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)) & np.uint64((1 << 40) - 1)
     lengths = np.array([len(g) for g in group])
@@ -69,6 +71,12 @@ def _windows(group: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndar
     return _context_first(windows[np.flatnonzero(keep) - _GAP]), np.repeat(owners, lengths - _GAP)
 
 
+def _segment(text: bytes, at: int) -> bytes:
+    """The segment of a text, with its end, that starts at ``at``; and the bytes before it."""
+    before = text[max(at - _GAP, 0) : at].rjust(_GAP, b"\0")
+    return before + text[at : at + SEGMENT] + b"\0" * (len(text) < at + SEGMENT)
+
+
 def _context_first(windows: np.ndarray) -> np.ndarray:
     """Windows with the byte to predict lowest and the one before it highest, so those that end alike sort together."""
     return (windows & np.uint64((1 << 32) - 1)) << np.uint64(8) | windows >> np.uint64(32)
@@ -79,7 +87,7 @@ def _context(windows: np.ndarray, order: int) -> np.ndarray:
     return windows >> np.uint64(8 * (5 - order)) | np.uint64(order << 32)
 
 
-def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: Sequence[np.ndarray], times: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     return found, np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
 
@@ -104,28 +112,35 @@ def context_counts(training: DataFrame, text: str) -> DataFrame:
     return counted.groupBy(F.shiftright("key", 8).alias("context")).agg(F.collect_list(F.expr("n * 256 + (key & 255)")).alias("nexts"))
 
 
-def asked_contexts(docs: DataFrame, group: str, text: str) -> DataFrame:
-    """``part, context``: every context in the texts of each group."""
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of a text, A-Z lower-cased, and how often each occurs; one end included."""
+    found = Counter(text.translate(_LOWER).split())
+    found[b""] = 1
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64), np.fromiter(found.values(), np.int64, len(found))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch[0].to_numpy().astype(np.uint64)
-            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch[1]]
-            found = []
-            for windows, owners in _parts(texts):
-                found.append(np.unique(groups[owners] << np.uint64(32) | windows >> np.uint64(8)))
-                if len(found) == 8:
-                    found = [np.unique(np.concatenate(found))]
-            if found:
-                found = np.unique(np.concatenate(found))
-                for order in ORDERS:
-                    contexts = _context((found & np.uint64((1 << 32) - 1)) << np.uint64(8), order)
-                    part = found >> np.uint64(32)
-                    # Contexts of one group that end alike stand together.
-                    new = np.flatnonzero(np.diff(contexts, prepend=np.uint64(0)).astype(bool) | np.diff(part, prepend=np.uint64(1 << 40)).astype(bool))
-                    yield pa.RecordBatch.from_arrays([pa.array(part[new].astype(np.int32)), pa.array(contexts[new].view(np.int64))], ["part", "context"])
 
-    return bound_batches(docs).select(group, text).mapInArrow(ask, "part int, context long").distinct()
+def asked_counts(docs: DataFrame) -> DataFrame:
+    """``part, key, n`` of ``docs`` (``part, held_out, text``): what the texts of each group have to look up.
+
+    Every context is listed once a group, without ``n``; every word once, with its times in the texts to learn from.
+    """
+
+    def ask(docs: pa.Table) -> pa.Table:
+        texts = [(t.as_py() or "").encode("utf-8", "replace") for t in docs["text"]]
+        found = []
+        for windows, _ in _parts(texts):
+            found.append(np.unique(windows >> np.uint64(8)))
+            if len(found) == 8:
+                found = [np.unique(np.concatenate(found))]
+        found = np.unique(np.concatenate(found)) << np.uint64(8)
+        contexts = np.concatenate([np.unique(_context(found, order)) for order in ORDERS]).view(np.int64)
+        words, times = zip(*map(_words, texts))
+        words, times = _summed(words, [n * (held is False) for n, held in zip(times, docs["held_out"].to_pylist())])
+        keys = pa.array(np.concatenate([contexts, words]))
+        return pa.table({"part": pa.repeat(docs["part"][0], len(keys)), "key": keys, "n": pa.concat_arrays([pa.nulls(len(contexts), pa.int64()), pa.array(times)])})
+
+    # Texts are brought together first: far fewer keys are then listed than from texts of all groups mixed.
+    return docs.select("part", "held_out", "text").groupBy("part").applyInArrow(ask, "part int, key long, n long")
 
 
 class ContextMixer:
@@ -143,78 +158,92 @@ class ContextMixer:
         self.weights = start[:size].reshape(8, 1, LEVELS, len(ORDERS)).astype(np.float32)
         self.map = start[size:].reshape(8, 1, CELLS).astype(np.float32)
 
-    def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each place of a bit and window: log odds by order, level of the longest context, and the bit."""
-        odds = np.empty((8, len(windows), len(ORDERS)), np.float32)
-        level = np.empty((8, len(windows)), np.int64)
-        bits = np.stack([windows >> np.uint64(7 - place) & np.uint64(1) for place in range(8)]).astype(bool)
+    def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each window and place of a bit: log odds by order, and level of the longest context."""
+        odds = np.empty((len(windows), 8, len(ORDERS)), np.float32)
         for k, order in enumerate(ORDERS):
-            at = _context(windows, order) << np.uint64(8)
+            # Short contexts are shared by many windows, so each is looked up once.
+            pairs, shared = np.unique(_context(windows, order) << np.uint64(8) | windows & np.uint64(255), return_inverse=True)
+            found, level = np.empty((len(pairs), 8), np.float32), np.empty((len(pairs), 8), np.int8)
+            at = pairs & ~np.uint64(255)
             low, high = (self.before[np.searchsorted(self.keys, x)] for x in (at, at + np.uint64(256)))
-            for place, bit in enumerate(bits):
+            for place in range(8):
+                bit = (pairs >> np.uint64(7 - place) & np.uint64(1)).astype(bool)
                 middle = at + np.uint64(128 >> place)
                 half = self.before[np.searchsorted(self.keys, middle)]
-                odds[place, :, k] = np.log((high - half + PRIOR) / (half - low + PRIOR))
-                if order == ORDERS[-1]:
-                    level[place] = (high > low).astype(int) + (high - low > 8)
+                found[:, place] = np.log((high - half + PRIOR) / (half - low + PRIOR))
+                level[:, place] = (high > low).astype(int) + (high - low > 8)
                 at, low, high = np.where(bit, middle, at), np.where(bit, half, low), np.where(bit, high, half)
-        return odds, level, bits.astype(np.float32)
+            odds[:, :, k] = found[shared]
+        return odds, level[shared]
 
     def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Information in each text, its end included, in bits; and the weights and map it ends with (the mean of its segments')."""
-        if not len(texts):
-            return np.zeros(0), np.zeros((0, self.weights.size + self.map.size))
-        segments, owners = [], []
-        for i, text in enumerate(texts):
-            whole = b"\0" * _GAP + text + b"\0"
-            for at in range(_GAP, len(whole), SEGMENT):
-                segments.append(whole[at - _GAP : at + SEGMENT])
-                owners.append(i)
-        order = np.array(sorted(range(len(segments)), key=lambda i: -len(segments[i])), np.int64)
-        owners = np.array(owners, np.int64)[order]
-        lengths = np.array([len(segments[i]) - _GAP for i in order])
-        costs, ends = self._side_by_side(b"".join(segments[i] for i in order), lengths)
-        size = np.bincount(owners, lengths, len(texts))
-        mean = np.zeros((len(texts), ends.shape[1]))
-        np.add.at(mean, owners, ends * (lengths / size[owners])[:, None])
-        return np.bincount(owners, costs, len(texts)) / math.log(2), mean
-
-    def _side_by_side(self, data: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cost of each segment and what it ends with. Segments stand in ``data`` longest first, each after the bytes before it."""
-        every = np.ndarray((len(data) - _GAP,), "<u8", data + b"\0\0\0", 0, (1,))
-        starts = np.cumsum(lengths + _GAP) - lengths - _GAP
+        bits, mean = np.zeros(len(texts)), np.zeros((len(texts), self.weights.size + self.map.size))
+        segments = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text) + 1, SEGMENT)]
+        segments.sort(key=lambda s: -min(len(texts[s[0]]) + 1 - s[1], SEGMENT))
+        for first in range(0, len(segments), WIDTH):
+            owners = [i for i, _ in segments[first : first + WIDTH]]
+            data = [_segment(texts[i], at) for i, at in segments[first : first + WIDTH]]
+            costs, ends = self._side_by_side(data)
+            share = np.array([(len(d) - _GAP) / (len(texts[i]) + 1) for i, d in zip(owners, data)])
+            np.add.at(bits, owners, costs / math.log(2))
+            np.add.at(mean, owners, ends * share[:, None])
+        return bits, mean
+
+    def _side_by_side(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Cost of each segment and what it ends with. Segments stand longest first, each after the bytes before it."""
+        n_all = len(segments)
+        few = (segments[at : at + 100] for at in range(0, n_all, 100))
+        coded = pa.chunked_array([_windows(s, range(len(s)))[0] for s in few]).dictionary_encode().combine_chunks()
+        windows = coded.dictionary.to_numpy()
+        if len(windows) > _PART // 2 and n_all > 1:
+            halves = [self._side_by_side(half) for half in (segments[: n_all // 2], segments[n_all // 2 :])]
+            return tuple(map(np.concatenate, zip(*halves)))
+        lengths = np.array([len(s) - _GAP for s in segments])
+        steps = np.arange(lengths[0])
+        ids = np.zeros((n_all, len(steps)), np.int32)
+        ids[steps < lengths[:, None]] = coded.indices.to_numpy()
+        ids = np.ascontiguousarray(ids.T)
+        odds, level = self._inputs(windows)
+        odds = odds.reshape(len(windows), -1)
+        # Few pairs of a byte and its levels exist, so their table stays in the processor's cache.
+        kinds, kind = np.unique(level @ LEVELS ** np.arange(8) << 8 | (windows & np.uint64(255)).astype(np.int64), return_inverse=True)
+        kind = kind.astype(np.int32)
+        bits = (kinds[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
         # The eight bits of a byte have weights and maps of their own, so they are treated in one step.
-        weights = np.tile(self.weights.reshape(-1), len(lengths)).view(_FOUR)
-        maps = np.tile(self.map.reshape(-1), len(lengths))
-        place = np.arange(8 * len(lengths))
-        gate_of, cell_of = place * LEVELS, place * CELLS
+        # Those of all segments stand together for each level and cell.
+        size = 8 * n_all
+        gates = (kinds[:, None] >> 8) // LEVELS ** np.arange(8) % LEVELS * size
+        weights = np.repeat(self.weights.transpose(2, 1, 0, 3), n_all, 1).reshape(-1).view(_FOUR)
+        maps = np.repeat(self.map.transpose(2, 1, 0), n_all, 1).reshape(-1)
+        place = np.arange(size)
         ones, eight = np.ones(len(ORDERS), np.float32), np.ones(8, np.float32)
         low, middle, half, rate, one = np.array([-11.9, 12.5, 0.5, RATE, 1], np.float32)
-        cost, at = np.zeros(len(lengths)), 0
-        while at < lengths[0]:
-            active = int(np.searchsorted(-lengths, -at))
-            steps = min(int(lengths[0]) - at, max(1, _PART // active))
-            places = np.minimum(np.arange(at, at + steps)[:, None], lengths[:active] - 1) + starts[:active]
-            windows, ids = np.unique(_context_first(every[places] & np.uint64((1 << 40) - 1)), return_inverse=True)
-            odds, level, bits = self._inputs(windows)
-            # All that a byte needs stands together in memory.
-            odds = np.ascontiguousarray(odds.view(_FOUR)[..., 0].T)
-            level, bits = np.ascontiguousarray(level.T.astype(np.int8)), np.ascontiguousarray(bits.T)
-            for step, found in enumerate(ids.reshape(steps, active), at):
-                n = int(np.searchsorted(-lengths, -step))
-                found = found[:n]
-                x, bit = odds.take(found, 0).reshape(-1).view(np.float32), bits.take(found, 0).reshape(-1)
-                gate = gate_of[: 8 * n] + level.take(found, 0).reshape(-1)
-                w = weights.take(gate).view(np.float32)
-                mixed = np.minimum(np.maximum((x * w).reshape(-1, len(ORDERS)) @ ones, low), -low)
-                cell = cell_of[: 8 * n] + (mixed + middle).astype(np.int32)
-                refined = maps.take(cell)
-                cost[:n] += np.log(one + np.exp((mixed + refined) * (half - bit))).reshape(n, 8) @ eight
-                error = rate * (bit - one / (one + np.exp(-mixed)))
-                weights[gate] = (w + x * np.repeat(error, len(ORDERS))).view(_FOUR)
-                maps[cell] = refined + rate * (bit - one / (one + np.exp(-refined)))
-            at += steps
-        return cost, np.concatenate([weights.view(np.float32).reshape(len(lengths), -1), maps.reshape(len(lengths), -1)], 1)
+        cost, product = np.zeros(n_all), np.ones(size, np.float32)
+        for step, n in enumerate(np.searchsorted(-lengths, -steps).tolist()):
+            found = ids[step, :n]
+            x, alike = odds.take(found, 0).reshape(-1), kind.take(found)
+            bit, gate = bits.take(alike, 0).reshape(-1), gates.take(alike, 0).reshape(-1)
+            gate += place[: 8 * n]
+            w = weights.take(gate).view(np.float32)
+            mixed = ((x * w).reshape(-1, len(ORDERS)) @ ones).clip(low, -low)
+            cell = (mixed + middle).astype(np.int32) * np.int64(size)
+            cell += place[: 8 * n]
+            refined = maps.take(cell)
+            product[: 8 * n] *= one + np.exp((mixed + refined) * (half - bit))
+            if step % 4 == 3:
+                # Four factors stay far below the largest number, and one logarithm does for all.
+                cost += np.log(product).reshape(-1, 8) @ eight
+                product.fill(1)
+            x *= np.repeat(rate * (bit - one / (one + np.exp(-mixed))), len(ORDERS))
+            x += w
+            weights[gate] = x.view(_FOUR)
+            maps[cell] = refined + rate * (bit - one / (one + np.exp(-refined)))
+        cost += np.log(product).reshape(-1, 8) @ eight
+        weights = weights.view(np.float32).reshape(LEVELS, n_all, 8, len(ORDERS)).transpose(1, 2, 0, 3)
+        maps = maps.reshape(CELLS, n_all, 8).transpose(1, 2, 0)
+        return cost, np.concatenate([weights.reshape(n_all, -1), maps.reshape(n_all, -1)], 1)
 
 
 def in_groups(docs: DataFrame, key: str, text: str, group: str) -> DataFrame:
@@ -265,38 +294,32 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFram
     rows = docs.select(F.col(key).alias("key"), F.col(held_out).alias("held_out"), F.col(text).alias("text"))
     rows = in_groups(rows, "key", "text", "part")
     model = stored(context_counts(rows.where("not held_out"), "text"), "context-counts")
-    counts = stored(asked_contexts(rows, "part", "text").join(model, "context"), "asked-counts")
+    asked = stored(asked_counts(rows), "asked-keys")
+    counts = stored(asked.where("n is null").select("part", F.col("key").alias("context")).join(model, "context"), "asked-counts")
     start = learned_start(rows.where("not held_out").select("part", "text"), counts)
-    schema = StructType([docs.schema[key]]).add("held_out", "boolean").add("row", "long").add("bits", "double").add("n_bytes", "long")
-    schema.add("n_tokens", "long").add("words", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
+    asked = asked.where("n is not null")
+    words = stored(asked.groupBy("key").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    words = asked.join(words, "key").select("part", F.col("key").alias("context"), F.array("c").alias("nexts"), F.lit(True).alias("is_word"))
+    counts = counts.withColumn("is_word", F.lit(False)).unionByName(words)
+    schema = StructType([docs.schema[key]]).add("held_out", "boolean").add("n_tokens", "long").add("n_known", "long")
+    schema.add("train_tokens", "long").add("base_score", "double").add("score", "double").add("bits_per_byte", "double")
 
     def read(rows: pa.Table, counts: pa.Table) -> pa.Table:
         texts = [(t.as_py() or "").encode("utf-8", "replace") for t in rows["text"]]
-        tokens = [Counter(t.translate(_LOWER).split()) | Counter([b""]) for t in texts]
-        ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-        words = np.fromiter((xxhash.xxh64_intdigest(w) for c in tokens for w in c), np.uint64, ends[-1]).view(np.int64)
-        times = np.fromiter((n for c in tokens for n in c.values()), np.int32, ends[-1])
-        bits = _mixer(counts, start).read(texts)[0] if texts else np.zeros(0)
+        known = counts.filter(counts["is_word"]).sort_by("context")
+        known, times = known["context"].to_numpy(), np.append(pc.list_flatten(known["nexts"]).to_numpy(), 0)
+        base = np.zeros((len(texts), 3))
+        for i, text in enumerate(texts):
+            words, n = _words(text)
+            at = np.searchsorted(known, words)
+            c = np.where(known.take(at, mode="clip") == words, times[at], 0) if len(known) else np.zeros(len(words))
+            base[i] = n.sum(), n[c > 0].sum(), n @ np.log10((c + 1) / (total + distinct + 1))
+        bits = _mixer(counts.filter(pc.invert(counts["is_word"])), start).read(texts)[0]
         columns = [
-            rows["key"], rows["held_out"], rows["row"], pa.array(bits), pa.array([len(t) for t in texts], pa.int64()),
-            pa.array([c.total() for c in tokens], pa.int64()), pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, times),
+            rows["key"], rows["held_out"], base[:, 0].astype(np.int64), base[:, 1].astype(np.int64), np.full(len(texts), total), base[:, 2],
+            -bits * math.log10(2), bits / np.array([max(len(t), 1) for t in texts], float),
         ]
         return pa.table(columns, schema.names)
 
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    texts = stored(rows.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(read, schema), "scored-texts")
-    tokens = texts.select("row", "held_out", F.inline(F.arrays_zip("words", "times"))).toDF("row", "held_out", "word", "n")
-    counts = stored(tokens.where("not held_out").groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    # At most 5,000 words can each make up a five-thousandth of all tokens; the rest are spread evenly.
-    frequent = F.broadcast(counts.where(F.col("c") * 5000 >= total))
-    looked_up = tokens.drop("held_out").join(frequent, "word", "left")
-    rare = looked_up.where("c is null").drop("c").join(counts.where(F.col("c") * 5000 < total), "word", "left")
-    share = F.col("n") * F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    sums = looked_up.where("c is not null").unionByName(rare).groupBy("row").agg(
-        F.sum(share).alias("base_score"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known")
-    )
-    return texts.drop("words", "times").join(sums, "row").select(
-        key, "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-        (-F.col("bits") * math.log10(2)).alias("score"), (F.col("bits") / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
-    )
+    return stored(rows.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(read, schema), "scored-texts")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,23 @@ def test_weights_learn_from_every_bit_of_a_text(spark):
     assert np.allclose(found[::-1], mixer.read(texts[::-1])[0], rtol=1e-5)
 
 
+def test_memory_is_bounded_however_varied_texts_are():
+    letters = np.random.default_rng(5).integers(33, 127, (300, 4000), np.uint8)
+    mixer = ContextMixer(np.zeros(0, np.int64), pa.array([], pa.list_(pa.int64())))
+    tracemalloc.start()
+    bits, _ = mixer.read([row.tobytes() for row in letters])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (bits > 0).all() and peak < 256 << 20
+
+
+def test_texts_are_scored_without_any_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b", True), (2, None, True)], "id long, text string, held boolean")
+    found = score_texts(docs, "id", "text", "held").collect()
+    assert sorted((r.id, r.n_tokens, r.n_known, r.train_tokens) for r in found) == [(1, 3, 0, 0), (2, 1, 0, 0)]
+    assert all(r.score < 0 for r in found) and score_texts(docs.limit(0), "id", "text", "held").count() == 0
+
+
 def test_signs_that_are_no_letters_have_no_language(spark):
     filters = learn_languages(spark.createDataFrame([(1, "plain words here", "en")], "id long, text string, lang string"), "id", "text", "lang")
     asked = spark.createDataFrame([("½ ²",), ("٣ 7_",), ("½ plain words here",)], "text string")
