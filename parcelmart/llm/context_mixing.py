@@ -220,7 +220,7 @@ class ContextMixer:
         place = np.arange(size)
         ones, eight = np.ones(len(ORDERS), np.float32), np.ones(8, np.float32)
         low, middle, half, rate, one = np.array([-11.9, 12.5, 0.5, RATE, 1], np.float32)
-        cost, product = np.zeros(n_all), np.ones(size, np.float32)
+        cost = np.zeros(n_all)
         for step, n in enumerate(np.searchsorted(-lengths, -steps).tolist()):
             found = ids[step, :n]
             x, alike = odds.take(found, 0).reshape(-1), kind.take(found)
@@ -231,16 +231,11 @@ class ContextMixer:
             cell = (mixed + middle).astype(np.int32) * np.int64(size)
             cell += place[: 8 * n]
             refined = maps.take(cell)
-            product[: 8 * n] *= one + np.exp((mixed + refined) * (half - bit))
-            if step % 4 == 3:
-                # Four factors stay far below the largest number, and one logarithm does for all.
-                cost += np.log(product).reshape(-1, 8) @ eight
-                product.fill(1)
+            cost[:n] += np.log(one + np.exp((mixed + refined) * (half - bit))).reshape(n, 8) @ eight
             x *= np.repeat(rate * (bit - one / (one + np.exp(-mixed))), len(ORDERS))
             x += w
             weights[gate] = x.view(_FOUR)
             maps[cell] = refined + rate * (bit - one / (one + np.exp(-refined)))
-        cost += np.log(product).reshape(-1, 8) @ eight
         weights = weights.view(np.float32).reshape(LEVELS, n_all, 8, len(ORDERS)).transpose(1, 2, 0, 3)
         maps = maps.reshape(CELLS, n_all, 8).transpose(1, 2, 0)
         return cost, np.concatenate([weights.reshape(n_all, -1), maps.reshape(n_all, -1)], 1)
