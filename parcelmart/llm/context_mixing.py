@@ -15,14 +15,13 @@ read side by side, a byte of each at a time.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +37,6 @@ GROUP_BYTES, GROUP_ROWS = 16 << 20, 8000
 _FOUR = np.complex128
 _GAP = 4
 _PART = 1 << 20
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def _parts(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,11 +110,36 @@ def context_counts(training: DataFrame, text: str) -> DataFrame:
     return counted.groupBy(F.shiftright("key", 8).alias("context")).agg(F.collect_list(F.expr("n * 256 + (key & 255)")).alias("nexts"))
 
 
-def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct words of a text, A-Z lower-cased, and how often each occurs; one end included."""
-    found = Counter(text.translate(_LOWER).split())
-    found[b""] = 1
-    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64), np.fromiter(found.values(), np.int64, len(found))
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct tokens of ``texts``; and for every token which of them it is, and its text.
+
+    Tokens are words, A-Z lower-cased, and one end for each text.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))).combine_chunks()
+    words, owners = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
+    real = pc.greater(pc.binary_length(words), 0)
+    coded = words.filter(real).dictionary_encode()
+    distinct = [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
+    which = np.append(coded.indices.to_numpy(), np.full(len(texts), len(distinct) - 1))
+    return hashes, which, np.append(owners[real.to_numpy(zero_copy_only=False)], np.arange(len(texts)))
+
+
+def _times(which: np.ndarray, owners: np.ndarray, held_out: pa.ChunkedArray, distinct: int) -> np.ndarray:
+    """How often each distinct token occurs in the texts to learn from."""
+    learned = pc.fill_null(pc.invert(held_out), False).to_numpy()
+    return np.bincount(which[learned[owners]], minlength=distinct)
+
+
+def _word_sums(rows: pa.Table, shared: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Tokens, known tokens and sum of log shares of each text, given the counts of words that other groups hold too."""
+    words, which, owners = _tokens(rows["text"])
+    times = _times(which, owners, rows["held_out"], len(words))
+    if len(shared):
+        order = np.argsort(words)
+        times[order[np.searchsorted(words, shared, sorter=order)]] = counts
+    known, shares = times > 0, np.log10((times + 1) / size)
+    return np.stack([np.bincount(owners, each, len(rows)) for each in (None, known[which], shares[which])], 1)
 
 
 def asked_counts(docs: DataFrame) -> DataFrame:
@@ -134,8 +157,8 @@ def asked_counts(docs: DataFrame) -> DataFrame:
                 found = [np.unique(np.concatenate(found))]
         found = np.unique(np.concatenate(found)) << np.uint64(8)
         contexts = np.concatenate([np.unique(_context(found, order)) for order in ORDERS]).view(np.int64)
-        words, times = zip(*map(_words, texts))
-        words, times = _summed(words, [n * (held is False) for n, held in zip(times, docs["held_out"].to_pylist())])
+        words, which, owners = _tokens(docs["text"])
+        times = _times(which, owners, docs["held_out"], len(words))
         keys = pa.array(np.concatenate([contexts, words]))
         return pa.table({"part": pa.repeat(docs["part"][0], len(keys)), "key": keys, "n": pa.concat_arrays([pa.nulls(len(contexts), pa.int64()), pa.array(times)])})
 
@@ -143,6 +166,50 @@ def asked_counts(docs: DataFrame) -> DataFrame:
     return docs.select("part", "held_out", "text").groupBy("part").applyInArrow(ask, "part int, key long, n long")
 
 
+def word_counts(asked: DataFrame) -> tuple[DataFrame, int, int]:
+    """``part, key, c`` for the words of ``asked`` that other groups hold too; how many tokens there are to learn from, and how many kinds.
+
+    Most words occur in one group alone, which knows their counts itself.
+    """
+    everywhere = Window.partitionBy("key")
+    found = asked.select("part", "key", "n", F.sum("n").over(everywhere).alias("c"), F.min("part").over(everywhere).alias("first"))
+    seen = Observation()
+    found = found.observe(seen, F.sum("n").alias("total"), F.count_if(F.expr("part = first and c > 0")).alias("distinct"))
+    words = stored(found.where("c > n").select("part", "key", "c"), "word-counts")
+    return words, seen.get["total"] or 0, seen.get["distinct"]
+
+
+def _numbered(segments: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Lengths of segments, which of their windows stands at each step of each, and these windows.
+
+    Segments stand longest first, each after the bytes before it. Those with too many windows are cut in parts.
+    """
+    few = (segments[at : at + 100] for at in range(0, len(segments), 100))
+    coded = pa.chunked_array([_windows(s, range(len(s)))[0] for s in few]).dictionary_encode().combine_chunks()
+    windows = coded.dictionary.to_numpy()
+    if len(windows) > _PART // 2 and len(segments) > 1:
+        half = len(segments) // 2
+        del coded, windows
+        return _numbered(segments[:half]) + _numbered(segments[half:])
+    lengths = np.array([len(s) - _GAP for s in segments])
+    ids = np.zeros((len(segments), lengths[0]), np.int32)
+    ids[np.arange(lengths[0]) < lengths[:, None]] = coded.indices.to_numpy()
+    return [(lengths, np.ascontiguousarray(ids.T), windows)]
+
+
+def _joined(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Numbered parts in runs of at most four, whose windows are still few enough to look up together."""
+    run, n_windows = [], 0
+    for part in parts:
+        if run and (len(run) == 4 or n_windows + len(part[2]) > _PART // 2):
+            yield run
+            run, n_windows = [], 0
+        run.append(part)
+        n_windows += len(part[2])
+    if run:
+        yield run
+
+
 class ContextMixer:
     """Counts of contexts, and the weights and map that every text starts with."""
 
@@ -177,65 +244,94 @@ class ContextMixer:
             odds[:, :, k] = found[shared]
         return odds, level[shared]
 
-    def read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Information in each text, its end included, in bits; and the weights and map it ends with (the mean of its segments')."""
+    def read(self, texts: Sequence[bytes], score: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Information in each text, its end included, in bits; and the weights and map it ends with (the mean of its segments').
+
+        Without ``score`` the information isn't worked out, and is 0.
+        """
         bits, mean = np.zeros(len(texts)), np.zeros((len(texts), self.weights.size + self.map.size))
         segments = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text) + 1, SEGMENT)]
         segments.sort(key=lambda s: -min(len(texts[s[0]]) + 1 - s[1], SEGMENT))
-        for first in range(0, len(segments), WIDTH):
-            owners = [i for i, _ in segments[first : first + WIDTH]]
-            data = [_segment(texts[i], at) for i, at in segments[first : first + WIDTH]]
-            costs, ends = self._side_by_side(data)
-            share = np.array([(len(d) - _GAP) / (len(texts[i]) + 1) for i, d in zip(owners, data)])
-            np.add.at(bits, owners, costs / math.log(2))
-            np.add.at(mean, owners, ends * share[:, None])
+        owners = np.array([i for i, _ in segments])
+        numbered = (
+            part for first in range(0, len(segments), WIDTH)
+            for part in _numbered([_segment(texts[i], at) for i, at in segments[first : first + WIDTH]])
+        )
+        for parts in _joined(numbered):
+            # Segments share most of their windows, so these are looked up once for several parts.
+            windows, places = np.unique(np.concatenate([w for *_, w in parts]), return_inverse=True)
+            odds, level = self._inputs(windows)
+            codes, nexts = (level @ LEVELS ** np.arange(8)).astype(np.int16), windows.astype(np.uint8)
+            for lengths, ids, known in parts:
+                ids, places = places[: len(known)].astype(np.int32).take(ids), places[len(known) :]
+                costs, ends = self._side_by_side(lengths, ids, odds.reshape(len(odds), -1), codes.take(ids), nexts.take(ids), score)
+                mine, owners = owners[: len(lengths)], owners[len(lengths) :]
+                np.add.at(bits, mine, costs / math.log(2))
+                np.add.at(mean, mine, ends * np.array([n / (len(texts[i]) + 1) for i, n in zip(mine, lengths)])[:, None])
         return bits, mean
 
-    def _side_by_side(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Cost of each segment and what it ends with. Segments stand longest first, each after the bytes before it."""
-        n_all = len(segments)
-        few = (segments[at : at + 100] for at in range(0, n_all, 100))
-        coded = pa.chunked_array([_windows(s, range(len(s)))[0] for s in few]).dictionary_encode().combine_chunks()
-        windows = coded.dictionary.to_numpy()
-        if len(windows) > _PART // 2 and n_all > 1:
-            halves = [self._side_by_side(half) for half in (segments[: n_all // 2], segments[n_all // 2 :])]
-            return tuple(map(np.concatenate, zip(*halves)))
-        lengths = np.array([len(s) - _GAP for s in segments])
-        steps = np.arange(lengths[0])
-        ids = np.zeros((n_all, len(steps)), np.int32)
-        ids[steps < lengths[:, None]] = coded.indices.to_numpy()
-        ids = np.ascontiguousarray(ids.T)
-        odds, level = self._inputs(windows)
-        odds = odds.reshape(len(windows), -1)
-        # Few pairs of a byte and its levels exist, so their table stays in the processor's cache.
-        kinds, kind = np.unique(level @ LEVELS ** np.arange(8) << 8 | (windows & np.uint64(255)).astype(np.int64), return_inverse=True)
-        kind = kind.astype(np.int32)
-        bits = (kinds[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
+    def _side_by_side(
+        self, lengths: np.ndarray, ids: np.ndarray, odds: np.ndarray, codes: np.ndarray, nexts: np.ndarray, score: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cost of each segment and what it ends with. Segments stand longest first.
+
+        ``ids``, ``codes`` and ``nexts`` hold for each step and segment the row of ``odds``, the levels and the byte.
+        """
+        n_all = len(lengths)
         # The eight bits of a byte have weights and maps of their own, so they are treated in one step.
         # Those of all segments stand together for each level and cell.
         size = 8 * n_all
-        gates = (kinds[:, None] >> 8) // LEVELS ** np.arange(8) % LEVELS * size
         weights = np.repeat(self.weights.transpose(2, 1, 0, 3), n_all, 1).reshape(-1).view(_FOUR)
         maps = np.repeat(self.map.transpose(2, 1, 0), n_all, 1).reshape(-1)
-        place = np.arange(size)
+        place = np.arange(size, dtype=np.int32)
+        slots = np.arange(size).reshape(n_all, 8)
+        levels = np.arange(LEVELS**8)[:, None] // LEVELS ** np.arange(8) % LEVELS * size
+        # Levels seldom change from byte to byte, so the weights in use are held apart until they do.
+        held, now = weights[:size].reshape(n_all, 8).copy(), np.zeros(n_all, np.int16)
+        bits_of = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
         ones, eight = np.ones(len(ORDERS), np.float32), np.ones(8, np.float32)
-        low, middle, half, rate, one = np.array([-11.9, 12.5, 0.5, RATE, 1], np.float32)
+        low, high, middle, half, rate, one = np.array([-11.9, 11.9, 12.5, 0.5, RATE, 1], np.float32)
+        # Gives a number of each bit to all its orders, much faster than ``np.repeat``.
+        spread = np.kron(np.eye(8), np.ones(len(ORDERS))).astype(np.float32)
+        # All steps write to the same arrays, which stay in the processor's cache. ``clip`` spares a check of the indices.
+        inputs, products = np.empty((2, n_all, 8 * len(ORDERS)), np.float32)
+        next_bits, errors, mixes, refinements = np.empty((4, n_all, 8), np.float32)
+        cells, cell_at = np.empty(size, np.int32), np.empty(size, np.int64)
+
+        def correction(odds: np.ndarray, bit: np.ndarray, out: np.ndarray) -> np.ndarray:
+            """``rate * (bit - one / (one + np.exp(-odds)))``"""
+            np.exp(np.negative(odds, out), out)
+            np.divide(one, np.add(out, one, out), out)
+            return np.multiply(np.subtract(bit, out, out), rate, out)
+
         cost = np.zeros(n_all)
-        for step, n in enumerate(np.searchsorted(-lengths, -steps).tolist()):
-            found = ids[step, :n]
-            x, alike = odds.take(found, 0).reshape(-1), kind.take(found)
-            bit, gate = bits.take(alike, 0).reshape(-1), gates.take(alike, 0).reshape(-1)
-            gate += place[: 8 * n]
-            w = weights.take(gate).view(np.float32)
-            mixed = ((x * w).reshape(-1, len(ORDERS)) @ ones).clip(low, -low)
-            cell = (mixed + middle).astype(np.int32) * np.int64(size)
+        for step, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+            x, w, product = inputs[:n], held[:n].view(np.float32), products[:n]
+            bit, error, mixed, refined = next_bits[:n], errors[:n], mixes[:n], refinements[:n]
+            code = codes[step, :n]
+            changed = np.flatnonzero(code != now[:n])
+            if len(changed):
+                weights[levels[now[changed]] + slots[changed]] = held[changed]
+                now[changed] = code[changed]
+                held[changed] = weights[levels[now[changed]] + slots[changed]]
+            odds.take(ids[step, :n], 0, x, "clip")
+            bits_of.take(nexts[step, :n], 0, bit, "clip")
+            np.matmul(np.multiply(x, w, product).reshape(-1, len(ORDERS)), ones, mixed.reshape(-1))
+            np.minimum(np.maximum(mixed, low, mixed), high, mixed)
+            cell, at = cells[: 8 * n], cell_at[: 8 * n]
+            cell[:] = np.add(mixed, middle, error).reshape(-1)
+            cell *= size
             cell += place[: 8 * n]
-            refined = maps.take(cell)
-            cost[:n] += np.log(one + np.exp((mixed + refined) * (half - bit))).reshape(n, 8) @ eight
-            x *= np.repeat(rate * (bit - one / (one + np.exp(-mixed))), len(ORDERS))
-            x += w
-            weights[gate] = x.view(_FOUR)
-            maps[cell] = refined + rate * (bit - one / (one + np.exp(-refined)))
+            at[:] = cell
+            maps.take(at, 0, refined.reshape(-1), "clip")
+            if score:
+                np.multiply(np.add(mixed, refined, error), half - bit, error)
+                cost[:n] += np.log(np.add(np.exp(error, error), one, error), error) @ eight
+            x *= np.matmul(correction(mixed, bit, error), spread, product)
+            w += x
+            refined += correction(refined, bit, error)
+            maps[at] = refined.reshape(-1)
+        weights[levels[now] + slots] = held
         weights = weights.view(np.float32).reshape(LEVELS, n_all, 8, len(ORDERS)).transpose(1, 2, 0, 3)
         maps = maps.reshape(CELLS, n_all, 8).transpose(1, 2, 0)
         return cost, np.concatenate([weights.reshape(n_all, -1), maps.reshape(n_all, -1)], 1)
@@ -264,7 +360,7 @@ def learned_start(training: DataFrame, counts: DataFrame) -> np.ndarray:
         if not texts:
             return pa.table({"sums": pa.array([], pa.list_(pa.float64())), "n": pa.array([], pa.int64())})
         sizes = np.array([len(t) + 1 for t in texts])
-        _, ends = _mixer(counts).read(texts)
+        _, ends = _mixer(counts).read(texts, score=False)
         return pa.table({"sums": pa.array([sizes @ ends.astype(float)], pa.list_(pa.float64())), "n": pa.array([sizes.sum()], pa.int64())})
 
     ends = training.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(learn, "sums array<double>, n long")
@@ -292,24 +388,16 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFram
     asked = stored(asked_counts(rows), "asked-keys")
     counts = stored(asked.where("n is null").select("part", F.col("key").alias("context")).join(model, "context"), "asked-counts")
     start = learned_start(rows.where("not held_out").select("part", "text"), counts)
-    asked = asked.where("n is not null")
-    words = stored(asked.groupBy("key").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    words = asked.join(words, "key").select("part", F.col("key").alias("context"), F.array("c").alias("nexts"), F.lit(True).alias("is_word"))
+    words, total, distinct = word_counts(asked.where("n is not null"))
+    words = words.select("part", F.col("key").alias("context"), F.array("c").alias("nexts"), F.lit(True).alias("is_word"))
     counts = counts.withColumn("is_word", F.lit(False)).unionByName(words)
     schema = StructType([docs.schema[key]]).add("held_out", "boolean").add("n_tokens", "long").add("n_known", "long")
     schema.add("train_tokens", "long").add("base_score", "double").add("score", "double").add("bits_per_byte", "double")
 
     def read(rows: pa.Table, counts: pa.Table) -> pa.Table:
         texts = [(t.as_py() or "").encode("utf-8", "replace") for t in rows["text"]]
-        known = counts.filter(counts["is_word"]).sort_by("context")
-        known, times = known["context"].to_numpy(), np.append(pc.list_flatten(known["nexts"]).to_numpy(), 0)
-        base = np.zeros((len(texts), 3))
-        for i, text in enumerate(texts):
-            words, n = _words(text)
-            at = np.searchsorted(known, words)
-            c = np.where(known.take(at, mode="clip") == words, times[at], 0) if len(known) else np.zeros(len(words))
-            base[i] = n.sum(), n[c > 0].sum(), n @ np.log10((c + 1) / (total + distinct + 1))
+        words = counts.filter(counts["is_word"])
+        base = _word_sums(rows, words["context"].to_numpy(), pc.list_flatten(words["nexts"]).to_numpy(), total + distinct + 1)
         bits = _mixer(counts.filter(pc.invert(counts["is_word"])), start).read(texts)[0]
         columns = [
             rows["key"], rows["held_out"], base[:, 0].astype(np.int64), base[:, 1].astype(np.int64), np.full(len(texts), total), base[:, 2],

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from parcelmart.llm.context_mixing import SEGMENT, ContextMixer, context_counts, score_texts
+from parcelmart.llm.context_mixing import SEGMENT, WIDTH, ContextMixer, context_counts, score_texts, word_counts
 from parcelmart.llm.decontamination import Items, contaminated, normalised, without_contaminated
 from parcelmart.llm.languages import language_column, learn_languages
 from parcelmart.llm.licenses import find_licenses
@@ -182,6 +182,23 @@ def test_memory_is_bounded_however_varied_texts_are():
     assert (bits > 0).all() and peak < 256 << 20
 
 
+def test_windows_of_many_texts_are_looked_up_once(monkeypatch):
+    mixer = ContextMixer(np.zeros(0, np.int64), pa.array([], pa.list_(pa.int64())))
+    looked_up, inputs = [], mixer._inputs
+    monkeypatch.setattr(mixer, "_inputs", lambda windows: looked_up.extend(windows.tolist()) or inputs(windows))
+    texts = [b"one text after the other"] * (3 * WIDTH)
+    bits, ends = mixer.read(texts)
+    assert len(looked_up) == len(set(looked_up)) == 25 and np.ptp(bits) == 0 < bits[0]
+    unscored, same_ends = mixer.read(texts, score=False)
+    assert not unscored.any() and (same_ends == ends).all()
+
+
+def test_only_words_that_other_groups_hold_get_their_counts_back(spark):
+    asked = spark.createDataFrame([(0, 7, 2), (1, 7, 1), (2, 7, 0), (0, 8, 5), (1, 9, 0)], "part int, key long, n long")
+    words, total, distinct = word_counts(asked)
+    assert sorted(map(tuple, words.collect())) == [(0, 7, 3), (1, 7, 3), (2, 7, 3)] and (total, distinct) == (8, 2)
+
+
 def test_texts_are_scored_without_any_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, True)], "id long, text string, held boolean")
     found = score_texts(docs, "id", "text", "held").collect()
