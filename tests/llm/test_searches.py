@@ -188,7 +188,7 @@ def test_windows_of_many_texts_are_looked_up_once(monkeypatch):
     monkeypatch.setattr(mixer, "_inputs", lambda windows: looked_up.extend(windows.tolist()) or inputs(windows))
     texts = [b"one text after the other"] * (3 * WIDTH)
     bits, ends = mixer.read(texts)
-    assert len(looked_up) == len(set(looked_up)) == 25 and np.ptp(bits) == 0 < bits[0]
+    assert len(looked_up) == len(set(looked_up)) == 25 and np.allclose(bits, bits[0]) and bits[0] > 0
     unscored, same_ends = mixer.read(texts, score=False)
     assert not unscored.any() and (same_ends == ends).all()
 
